@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from vinledger.plans import catalog as cat
 from vinledger.plans import ledger as led
 from vinledger.plans import logs
+from vinledger.plans import pipeline as pipe
 from vinledger.plans import positions as pos
 from vinledger.plans import quotes as qt
 from vinledger.plans import reports as rep
 from vinledger.plans import trades as tr
+from vinledger.session import work_dir
 from vinledger.sources.tables import Tables
 
 
@@ -298,3 +300,29 @@ def mark_to_market_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fifo_realized_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.fifo_realized_margin(Inputs(spark, tables_dir).ledger)
+
+
+# --- whole run, audit and round trips ---------------------------------------
+
+def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return pipe.run_audit(inputs.log_files, inputs.skus, inputs.market_prices)
+
+
+def trade_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job; outputs go to a fresh folder under the checkpoint folder."""
+    inputs = Inputs(spark, tables_dir)
+    return pipe.run_ledger_job(spark, inputs.log_files, inputs.skus, inputs.market_prices,
+                               inputs.watchlist, work_dir(spark, "ledger-run"))
+
+
+def ledger_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return pipe.csv_roundtrip(spark, inputs.ledger, work_dir(spark, "ledger-csv"),
+                              led.LEDGER_SCHEMA_DDL, order_by=pipe.ledger_order())
+
+
+def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    stages = pipe.build_stages(inputs.log_files, inputs.skus, inputs.market_prices)
+    return pipe.report_csv_roundtrip(spark, stages, work_dir(spark, "report-csv"))

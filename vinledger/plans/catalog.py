@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vinledger.functions import patterns
+from vinledger.plans import sql_fragments as sqlf
 
 # Flat catalog columns and the nested field each comes from.
 CATALOG_COLUMNS = [
@@ -89,3 +90,7 @@ def catalog_validation(skus: DataFrame) -> DataFrame:
 def clean_catalog(skus: DataFrame) -> DataFrame:
     """Catalog entries with no problem."""
     return skus.join(catalog_validation(skus).select("id").distinct(), "id", "left_anti")
+
+
+# Reference SQL (DuckDB) stating what ``sku_catalog_flat`` returns.
+SKU_CATALOG_FLAT_SQL = "WITH" + sqlf.CATALOG_CTE + "\nSELECT * FROM catalog"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
+from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import (iso_week, quarter_label, seconds_between,
                                          strip_unicode)
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, asof_join
@@ -154,3 +155,27 @@ def quote_age_at_trade(ledger: DataFrame, stale_seconds: int = 30 * 86_400) -> D
         F.max("age").alias("max_age_seconds"),
         mean_age.alias("mean_age_seconds"),
         F.count(F.when(F.col("age") > stale_seconds, F.lit(1))).alias("stale_trades"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+LEDGER_BUILD_SQL = "WITH" + sqlf.LEDGER_CTES + "\nSELECT * FROM ledger"
+
+ASOF_MARKET_PRICE_SQL = ("WITH" + sqlf.LEDGER_CTES + """
+SELECT trace_id, timestamp, sku, quantity, price_time, market_price FROM priced""")
+
+ATTACH_CATALOG_SQL = ("WITH" + sqlf.ORDER_CTES + "," + sqlf.CATALOG_CTE + """
+SELECT t.trace_id, t.timestamp, t.action, t.sku, t.quantity, c.id, c.brand_id, c.brand_name,
+       c.region_id, c.region_name, c.year AS vintage
+FROM trades t LEFT JOIN catalog c ON t.sku = c.sku""")
+
+UNKNOWN_SKU_TRADES_SQL = ("WITH" + sqlf.ORDER_CTES + """
+SELECT sku, count(*) AS n_trades, sum(quantity) AS net_quantity,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM trades t
+WHERE NOT EXISTS (SELECT 1 FROM skus s WHERE s.code = t.sku)
+GROUP BY sku""")
+
+UNPRICED_TRADES_SQL = ("WITH" + sqlf.LEDGER_CTES + """
+SELECT trace_id, timestamp, sku, quantity,
+       CASE WHEN price_time IS NULL THEN 'no_quote' ELSE 'null_price' END AS reason
+FROM ledger WHERE market_price IS NULL""")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
+from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import strip_unicode
 from vinledger.operators.stitch import raw_records, stitched_lines
 
@@ -150,3 +151,19 @@ def approx_distinct_traces_daily(entries: DataFrame, rsd: float = 0.01,
     return (estimated.join(exact, "day", "left")
             .select("day", F.col("n_entries").cast("long"),
                     F.coalesce("exact", "estimate").cast("long").alias("distinct_traces")))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+LOG_ENTRIES_SQL = ("WITH" + sqlf.ENTRY_CTES
+                   + "\nSELECT timestamp, message_type, trace_id, details FROM entries")
+
+LOG_REJECTS_SQL = ("WITH" + sqlf.ENTRY_CTES
+                   + "\nSELECT substr(record, 1, 50) AS excerpt FROM split WHERE NOT ok")
+
+MERGED_LOG_TEXT_SQL = ("WITH" + sqlf.ENTRY_CTES + """,
+lines AS (
+    SELECT CAST(i AS BIGINT) AS line_no, arr[i] AS text
+    FROM (SELECT string_split(t, chr(10)) AS arr FROM stitched) s,
+         range(1, len(s.arr) + 1) r(i))
+SELECT line_no, text FROM lines
+WHERE NOT (line_no = (SELECT max(line_no) FROM lines) AND text = '')""")

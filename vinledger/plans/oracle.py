@@ -1,0 +1,35 @@
+"""Reference SQL per job name, for jobs whose result SQL can state exactly.
+
+Each statement is DuckDB SQL over the input tables registered as views under
+their own names.  Jobs with approximate, learned or open-ended results, and
+jobs that write files, have no entry.
+"""
+
+from vinledger.plans import catalog, ledger, logs, quotes, reports, trades
+
+ORACLE_SQL = {
+    "log_entries": logs.LOG_ENTRIES_SQL,
+    "log_rejects": logs.LOG_REJECTS_SQL,
+    "merged_log_text": logs.MERGED_LOG_TEXT_SQL,
+    "order_parse": trades.ORDER_PARSE_SQL,
+    "unparsed_orders": trades.UNPARSED_ORDERS_SQL,
+    "trade_match": trades.TRADE_MATCH_SQL,
+    "unmatched_orders": trades.UNMATCHED_ORDERS_SQL,
+    "orphan_transactions": trades.ORPHAN_TRANSACTIONS_SQL,
+    "sku_catalog_flat": catalog.SKU_CATALOG_FLAT_SQL,
+    "market_quotes": quotes.MARKET_QUOTES_SQL,
+    "quote_dedup": quotes.QUOTE_DEDUP_SQL,
+    "latest_quote_per_sku": quotes.LATEST_QUOTE_PER_SKU_SQL,
+    "quote_quarantine": quotes.QUOTE_QUARANTINE_SQL,
+    "ledger_build": ledger.LEDGER_BUILD_SQL,
+    "asof_market_price": ledger.ASOF_MARKET_PRICE_SQL,
+    "attach_catalog": ledger.ATTACH_CATALOG_SQL,
+    "unknown_sku_trades": ledger.UNKNOWN_SKU_TRADES_SQL,
+    "unpriced_trades": ledger.UNPRICED_TRADES_SQL,
+    "region_volume": reports.REGION_VOLUME_SQL,
+    "top_region_per_sku": reports.TOP_REGION_PER_SKU_SQL,
+    "brand_ranking": reports.BRAND_RANKING_SQL,
+    "top_two_brands": reports.TOP_TWO_BRANDS_SQL,
+    "ending_inventory": reports.ENDING_INVENTORY_SQL,
+    "ending_inventory_all": reports.ENDING_INVENTORY_ALL_SQL,
+}

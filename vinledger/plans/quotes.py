@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
+from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import (month_start, nan_to_null, quarter_label,
                                          seconds_between)
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, asof_join
@@ -170,3 +171,22 @@ __all__ = [
     "latest_quote_per_sku", "quote_daily_ohlc", "quote_returns", "monthly_price_volatility",
     "daily_price_grid", "quote_arrival_lag", "approx_price_quantiles",
 ]
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+MARKET_QUOTES_SQL = "WITH" + sqlf.QUOTE_CTES + "\nSELECT * FROM quotes"
+
+QUOTE_DEDUP_SQL = "WITH" + sqlf.QUOTE_CTES + "\nSELECT * FROM dedup"
+
+LATEST_QUOTE_PER_SKU_SQL = ("WITH" + sqlf.QUOTE_CTES + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sku ORDER BY timestamp DESC) AS r
+    FROM dedup WHERE timestamp <= TIMESTAMP '2025-02-01 00:00:00')
+SELECT sku, timestamp AS price_time, price_usd, quote_id FROM ranked WHERE r = 1""")
+
+QUOTE_QUARANTINE_SQL = ("WITH" + sqlf.QUOTE_CTES + """
+SELECT quote_id, timestamp, price_usd,
+       CASE WHEN sku IS NULL THEN 'no_sku'
+            WHEN timestamp IS NULL THEN 'null_time'
+            ELSE 'null_price' END AS reason
+FROM quotes WHERE sku IS NULL OR timestamp IS NULL OR price_usd IS NULL""")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.functions.columns import exact_sum, iso_week, iso_week_year, sum_or_zero
+from vinledger.plans import sql_fragments as sqlf
 
 SELL, BUY = "sell", "buy"
 
@@ -204,3 +205,53 @@ def heavy_hitter_skus(orders: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("est_orders"), F.asc("sku")).limit(k)
     w = Window.orderBy(F.desc("est_orders"), F.asc("sku"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "sku", "est_orders")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+REGION_VOLUME_SQL = ("WITH" + sqlf.LEDGER_CTES + """
+SELECT sku, year, quarter, region_id, region_name, sum(quantity) AS quantity
+FROM ledger
+WHERE sku IS NOT NULL AND year IS NOT NULL AND quarter IS NOT NULL
+  AND region_id IS NOT NULL AND region_name IS NOT NULL
+GROUP BY sku, year, quarter, region_id, region_name""")
+
+TOP_REGION_PER_SKU_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+volume AS (
+    SELECT sku, year, quarter, region_id, region_name, sum(quantity) AS quantity
+    FROM ledger
+    WHERE sku IS NOT NULL AND year IS NOT NULL AND quarter IS NOT NULL
+      AND region_id IS NOT NULL AND region_name IS NOT NULL
+    GROUP BY sku, year, quarter, region_id, region_name),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sku, year, quarter
+                                 ORDER BY quantity DESC, region_id, region_name) AS r
+    FROM volume)
+SELECT sku, year, quarter, region_id, region_name, quantity FROM ranked WHERE r = 1""")
+
+_BRAND_RANKING_CTES = sqlf.LEDGER_CTES + f""",
+brand_sums AS (
+    SELECT brand_id, brand_name, sku, {sqlf.money_sum('transaction_value')} AS transaction_value
+    FROM ledger
+    WHERE year = 2024 AND week <= 21 AND action = 'sell'
+      AND brand_id IS NOT NULL AND brand_name IS NOT NULL AND sku IS NOT NULL
+    GROUP BY brand_id, brand_name, sku),
+ranking AS (
+    SELECT CAST(row_number() OVER (ORDER BY transaction_value DESC, brand_id, sku) AS INTEGER)
+               AS rank, brand_id, brand_name, sku, transaction_value
+    FROM brand_sums)"""
+
+BRAND_RANKING_SQL = "WITH" + _BRAND_RANKING_CTES + "\nSELECT * FROM ranking"
+
+TOP_TWO_BRANDS_SQL = "WITH" + _BRAND_RANKING_CTES + "\nSELECT * FROM ranking WHERE rank <= 2"
+
+ENDING_INVENTORY_SQL = ("WITH" + sqlf.LEDGER_CTES + """
+SELECT w.position, l.sku, sum(l.quantity) AS ending_inventory
+FROM ledger l JOIN watchlist w ON l.sku = w.sku
+WHERE l.timestamp < TIMESTAMP '2025-02-01 00:00:00'
+GROUP BY w.position, l.sku""")
+
+ENDING_INVENTORY_ALL_SQL = ("WITH" + sqlf.LEDGER_CTES + """
+SELECT sku, sum(quantity) AS ending_inventory, count(*) AS n_rows
+FROM ledger
+WHERE timestamp < TIMESTAMP '2025-02-01 00:00:00' AND sku IS NOT NULL
+GROUP BY sku""")

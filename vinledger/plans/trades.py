@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
+from vinledger.plans import sql_fragments as sqlf
 from vinledger.plans.logs import ENTRY_COLUMNS
 
 ORDER_COLUMNS = ENTRY_COLUMNS + ["action", "sku", "quantity"]
@@ -86,3 +87,21 @@ def multi_match_traces(orders: DataFrame, entries: DataFrame) -> DataFrame:
             .filter(F.col("pairings") > 1)
             .select("trace_id", "n_orders", "n_transactions", "pairings",
                     (F.col("n_distinct") == 1).alias("identical_transactions")))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+ORDER_PARSE_SQL = "WITH" + sqlf.ORDER_CTES + "\nSELECT * FROM orders"
+
+UNPARSED_ORDERS_SQL = ("WITH" + sqlf.ENTRY_CTES + f"""
+SELECT timestamp, message_type, trace_id, details FROM entries
+WHERE message_type = 'ORDER' AND NOT regexp_matches(details, '{sqlf.ORDER_RE}')""")
+
+TRADE_MATCH_SQL = "WITH" + sqlf.ORDER_CTES + "\nSELECT * FROM trades"
+
+UNMATCHED_ORDERS_SQL = ("WITH" + sqlf.ORDER_CTES + """
+SELECT * FROM orders o
+WHERE NOT EXISTS (SELECT 1 FROM transactions t WHERE t.trace_id = o.trace_id)""")
+
+ORPHAN_TRANSACTIONS_SQL = ("WITH" + sqlf.ORDER_CTES + """
+SELECT timestamp, message_type, trace_id, details FROM transactions t
+WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.trace_id = t.trace_id)""")
