@@ -8,6 +8,8 @@ caller acts on it (except the small metadata checkpoint of log stitching).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.plans import catalog as cat
@@ -18,24 +20,33 @@ from vinledger.plans import positions as pos
 from vinledger.plans import quotes as qt
 from vinledger.plans import reports as rep
 from vinledger.plans import trades as tr
-from vinledger.session import work_dir
+from vinledger.session import cut_lineage, work_dir
 from vinledger.sources.tables import Tables
 
 
 class Inputs(Tables):
-    """Input tables plus the derived tables most jobs start from."""
+    """Input tables plus the derived tables most jobs start from.
 
-    @property
+    Log entries and matched trades feed several branches of a plan (orders
+    and transactions, the as-of join's seeds and rows), so each is
+    materialised once per job with ``cut_lineage`` instead of re-parsing
+    the logs for every branch.
+    """
+
+    @cached_property
     def entries(self) -> DataFrame:
-        return logs.log_entries(self.log_files)
+        return cut_lineage(logs.log_entries(self.log_files))
 
     @property
     def orders(self) -> DataFrame:
         return tr.order_parse(self.entries)
 
-    def trades(self, entries: DataFrame | None = None) -> DataFrame:
-        entries = entries if entries is not None else self.entries
-        return tr.trade_match(tr.order_parse(entries), entries)
+    @cached_property
+    def matched(self) -> DataFrame:
+        return cut_lineage(tr.trade_match(self.orders, self.entries))
+
+    def trades(self) -> DataFrame:
+        return self.matched
 
     @property
     def catalog(self) -> DataFrame:
@@ -49,7 +60,7 @@ class Inputs(Tables):
     def dedup(self) -> DataFrame:
         return qt.quote_dedup(self.quotes)
 
-    @property
+    @cached_property
     def ledger(self) -> DataFrame:
         return led.ledger_build(self.trades(), self.catalog, self.quotes)
 
@@ -103,18 +114,18 @@ def trade_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = Inputs(spark, tables_dir).entries
-    return tr.unmatched_orders(tr.order_parse(entries), entries)
+    inputs = Inputs(spark, tables_dir)
+    return tr.unmatched_orders(inputs.orders, inputs.entries)
 
 
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = Inputs(spark, tables_dir).entries
-    return tr.orphan_transactions(tr.order_parse(entries), entries)
+    inputs = Inputs(spark, tables_dir)
+    return tr.orphan_transactions(inputs.orders, inputs.entries)
 
 
 def multi_match_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = Inputs(spark, tables_dir).entries
-    return tr.multi_match_traces(tr.order_parse(entries), entries)
+    inputs = Inputs(spark, tables_dir)
+    return tr.multi_match_traces(inputs.orders, inputs.entries)
 
 
 def heavy_hitter_skus(spark: SparkSession, tables_dir: str) -> DataFrame:

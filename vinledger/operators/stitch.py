@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
 from vinledger.operators.ordered import ordered_scan
+from vinledger.operators.spread import spread
 from vinledger.session import cut_lineage
 
 # Files per block of the ordered scan over file metadata.
@@ -40,33 +41,53 @@ def normalized_files(log_files: DataFrame) -> DataFrame:
     the job, since its place in the text would be unknown.
     """
     number = F.regexp_extract("file_name", patterns.FILE_NUMBER, 1)
-    return (log_files
+    return (spread(log_files)
             .select(
                 F.when(number == "", F.raise_error(
                     F.concat(F.lit("log file name without a number: "), F.col("file_name"))))
                  .otherwise(number.cast("decimal(38,0)")).alias("file_no"),
                 "file_name",
-                F.regexp_replace("body", r"\r\n?", "\n").alias("text"))
-            .filter(F.length("text") > 0))
+                F.regexp_replace("body", r"\r\n?", "\n").alias("text"),
+                F.length("body").alias("body_length"))
+            # Line-feed normalisation never empties a body, so the cheap
+            # length test on the raw body is the same filter.
+            .filter(F.col("body_length") > 0).drop("body_length"))
+
+
+def file_edges(files: DataFrame) -> DataFrame:
+    """One small row per non-empty file: metadata and its first and last chunk.
+
+    Columns: file_no, file_name, ends_lf, cut (1 when the file holds a header
+    at a line start after its first line), n_lf (line feeds), head (text
+    before the first cut, or all of it) and tail (text from the last cut, or
+    NULL).  Both edges come from anchored regex matches, so no file is cut
+    into all of its records here.  The table is materialised: it is small
+    and feeds both the ordered scan and the seams.
+    """
+    first_cut = r"(?sU)^(.*?\n)(?=" + patterns.HEADER + ")"
+    last_cut = r"(?sU)^.*\n(" + patterns.HEADER + ".*)$"
+    cut = F.col("text").rlike(r"(?U)\n" + patterns.HEADER)
+    meta = files.select(
+        "file_no", "file_name",
+        F.col("text").endswith("\n").alias("ends_lf"),
+        cut.cast("int").alias("cut"),
+        (F.length("text") - F.length(F.translate("text", "\n", ""))).alias("n_lf"),
+        F.when(cut, F.regexp_extract("text", first_cut, 1)).otherwise(F.col("text")).alias("head"),
+        F.when(cut, F.regexp_extract("text", last_cut, 1)).alias("tail"))
+    return cut_lineage(meta)
 
 
-def file_layout(files: DataFrame) -> DataFrame:
-    """One small row per non-empty file with its place in the stitched text.
+def file_layout(edges: DataFrame) -> DataFrame:
+    """The place of each non-empty file in the stitched text.
 
     Columns: file_no, file_name, file_rank (1-based order), ends_lf,
     lead_lf (1 when a line feed is put in front of the file: it is the first
     file, or the file before it ends in a line feed), lf_before (line feeds of
     the stitched text before this file, added ones included), cuts_before
-    (earlier files holding a header at a line start after their first line).
+    (earlier files holding a cut).
     """
-    meta = files.select(
-        "file_no", "file_name",
-        F.col("text").endswith("\n").alias("ends_lf"),
-        F.col("text").rlike(r"(?U)\n" + patterns.HEADER).cast("int").alias("cut"),
-        (F.length("text") - F.length(F.translate("text", "\n", ""))).alias("n_lf"),
-    ).withColumn("ends", F.col("ends_lf").cast("int"))
-    # The metadata is tiny; materialise it so the text is not scanned again.
-    meta = cut_lineage(meta)
+    meta = edges.select("file_no", "file_name", "ends_lf", "cut", "n_lf",
+                        F.col("ends_lf").cast("int").alias("ends"))
     block = F.floor(F.col("file_no") / F.lit(FILES_PER_BLOCK))
     scanned = ordered_scan(meta, ["file_no", "file_name"], block,
                            sums=["cut", "n_lf", "ends"], carry=["ends"], rank_col="file_rank")
@@ -79,12 +100,22 @@ def file_layout(files: DataFrame) -> DataFrame:
         F.col("cut_before").alias("cuts_before"))
 
 
-def _chunks(files: DataFrame) -> DataFrame:
-    parts = files.select("file_no", "file_name",
-                         F.split("text", patterns.RECORD_CUT, -1).alias("parts"))
-    return parts.select(
-        "file_no", "file_name", F.size("parts").alias("n_chunks"),
-        F.posexplode("parts").alias("pos", "chunk"))
+def _middle_chunks(files: DataFrame) -> DataFrame:
+    """Chunks strictly between a file's first and last cut: whole records.
+
+    The middle of the chunk array is sliced off before it is exploded, so
+    the generator consumes the array and no generated row carries a copy of
+    it (keeping the array beside each row would cost quadratic copying).
+    """
+    parts = files.select("file_name", F.split("text", patterns.RECORD_CUT, -1).alias("parts"))
+    middle = parts.select(
+        "file_name",
+        F.slice("parts", 2, F.greatest(F.size("parts") - 2, F.lit(0))).alias("middle"))
+    # explode_outer: an inner explode makes Spark infer a size filter on the
+    # array and push it below the spread, into the scan task.  Chunks are
+    # never NULL, so dropping NULL rows afterwards is exact.
+    return (middle.select("file_name", F.explode_outer("middle").alias("chunk"))
+            .filter(F.col("chunk").isNotNull()))
 
 
 def raw_records(log_files: DataFrame) -> DataFrame:
@@ -96,23 +127,25 @@ def raw_records(log_files: DataFrame) -> DataFrame:
     it; a line feed added between files belongs to none).
     """
     files = normalized_files(log_files)
-    layout = file_layout(files)
-    chunks = _chunks(files)
+    edges_by_file = file_edges(files)
+    layout = file_layout(edges_by_file)
 
-    whole = (chunks
-             .filter((F.col("pos") > 0) & (F.col("pos") < F.col("n_chunks") - 1))
+    whole = (_middle_chunks(files)
              .select(F.col("chunk").alias("raw"),
                      F.col("file_name").alias("first_file"),
                      F.col("file_name").alias("last_file"),
                      F.lit(1).alias("n_files")))
 
-    edges = (chunks
-             .filter((F.col("pos") == 0) | (F.col("pos") == F.col("n_chunks") - 1))
+    sides = F.array(
+        F.struct(F.lit(0).alias("pos"), F.col("head").alias("chunk")),
+        F.struct(F.lit(1).alias("pos"), F.col("tail").alias("chunk")))
+    edges = (edges_by_file.select("file_no", "file_name", F.explode(sides).alias("e"))
+             .filter(F.col("e.chunk").isNotNull())
+             .select("file_no", "file_name", "e.pos", "e.chunk")
              .join(layout.select("file_no", "file_name", "cuts_before", "lead_lf"),
                    ["file_no", "file_name"])
              .select(
-                 F.when(F.col("pos") == 0, F.col("cuts_before"))
-                  .otherwise(F.col("cuts_before") + 1).alias("seam"),
+                 (F.col("cuts_before") + F.col("pos")).alias("seam"),
                  F.struct(
                      "file_no", "file_name", "pos",
                      F.when((F.col("pos") == 0) & (F.col("lead_lf") == 1), F.lit("\n"))
@@ -166,21 +199,31 @@ def stitched_lines(log_files: DataFrame) -> DataFrame:
     those are grouped.  A final line feed adds no empty line after it.
     """
     files = normalized_files(log_files)
-    layout = file_layout(files)
+    layout = file_layout(file_edges(files))
     placed = files.join(layout.select("file_no", "file_name", "file_rank", "lead_lf", "lf_before"),
                         ["file_no", "file_name"])
     lead = F.when(F.col("lead_lf") == 1, F.lit("\n")).otherwise(F.lit(""))
-    split = placed.select("file_rank", "lf_before",
+    split = placed.select("file_rank", (F.col("lf_before") + 1).alias("first_line"),
                           F.split(F.concat(lead, F.col("text")), "\n", -1).alias("parts"))
-    pieces = split.select(
-        "file_rank", F.size("parts").alias("n_pieces"),
-        (F.col("lf_before") + 1).alias("first_line"),
-        F.posexplode("parts").alias("i", "piece"))
-    pieces = pieces.withColumn("line_no", (F.col("first_line") + F.col("i")).cast("long"))
-    inner = pieces.filter((F.col("i") > 0) & (F.col("i") < F.col("n_pieces") - 1)) \
-                  .select("line_no", F.col("piece").alias("text"))
-    joined = (pieces.filter((F.col("i") == 0) | (F.col("i") == F.col("n_pieces") - 1))
-              .groupBy("line_no")
+    split = split.select("file_rank", "first_line", F.size("parts").alias("n_pieces"),
+                         F.get("parts", 0).alias("first_piece"),
+                         F.element_at("parts", -1).alias("last_piece"),
+                         F.slice("parts", 2, F.greatest(F.size("parts") - 2, F.lit(0)))
+                          .alias("middle"))
+    # Pieces strictly inside a file are whole lines; the middle of the array
+    # is exploded on its own so no generated row carries the array.
+    inner = split.select("first_line", F.posexplode_outer("middle").alias("i", "text")) \
+                 .filter(F.col("text").isNotNull()) \
+                 .select((F.col("first_line") + F.col("i") + 1).cast("long").alias("line_no"),
+                         "text")
+    ends = split.select("file_rank", F.explode(F.array(
+        F.struct(F.col("first_line").cast("long").alias("line_no"), F.lit(0).alias("i"),
+                 F.col("first_piece").alias("piece")),
+        F.when(F.col("n_pieces") > 1, F.struct(
+            (F.col("first_line") + F.col("n_pieces") - 1).cast("long").alias("line_no"),
+            (F.col("n_pieces") - 1).alias("i"), F.col("last_piece").alias("piece")))))
+        .alias("e")).filter(F.col("e").isNotNull()).select("file_rank", "e.*")
+    joined = (ends.groupBy("line_no")
               .agg(F.array_sort(F.collect_list(F.struct("file_rank", "i", "piece"))).alias("ps"))
               .select("line_no", F.array_join(F.transform("ps", lambda p: p["piece"]), "")
                       .alias("text")))

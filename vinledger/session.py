@@ -68,14 +68,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/vinledger-{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return a DataFrame reading it back.
-
-    Uses ``checkpoint()`` into the shared checkpoint folder, so a lost
-    executor does not force the whole upstream plan to re-run.  Without a
-    checkpoint folder the DataFrame is returned unchanged (still correct,
-    only recomputed on reuse).
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` once and return a DataFrame reading it back.
+
+    The rows are written as a Parquet table in a fresh folder below the
+    shared checkpoint folder: one pass, columnar, readable with column
+    pruning and filter pushdown, and it survives the loss of any executor.
+    (An RDD ``checkpoint`` would compute the plan twice and serialise rows
+    one by one.)  Without a checkpoint folder the DataFrame is returned
+    unchanged: still correct, only recomputed where it is reused.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    if not checkpoint_root(spark):
+        return df
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
