@@ -11,7 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vinledger.functions import patterns
 from vinledger.plans import catalog as cat
 from vinledger.plans import ledger as led
 from vinledger.plans import logs
@@ -22,6 +24,9 @@ from vinledger.plans import reports as rep
 from vinledger.plans import trades as tr
 from vinledger.session import cut_lineage, work_dir
 from vinledger.sources.tables import Tables
+from vinledger.streaming.incremental import IncrementalLedger
+from vinledger.streaming.quote_history import merge_by_delivery_month
+from vinledger.streaming.resume import published_ledger, run_resumable_ledger
 
 
 class Inputs(Tables):
@@ -337,3 +342,39 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     stages = pipe.build_stages(inputs.log_files, inputs.skus, inputs.market_prices)
     return pipe.report_csv_roundtrip(spark, stages, work_dir(spark, "report-csv"))
+
+
+# --- incremental, resumable and merged state --------------------------------
+
+def _file_number():
+    return F.regexp_extract("file_name", patterns.FILE_NUMBER, 1).cast("decimal(38,0)")
+
+
+def ledger_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build ledger state from the files up to the median file number, then
+    merge the later files into it, then merge them again (a no-op)."""
+    inputs = Inputs(spark, tables_dir)
+    engine = IncrementalLedger(spark, work_dir(spark, "ledger-merge"), inputs.catalog,
+                               inputs.quotes)
+    files = inputs.log_files
+    boundary = files.agg(F.percentile(_file_number(), 0.5)).first()[0]
+    engine.fold(files.filter(_file_number() <= F.lit(boundary)))
+    engine.fold(files)
+    engine.fold(files)
+    return engine.ledger()
+
+
+def ledger_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the resumable job with two planned stops, then to the end."""
+    inputs = Inputs(spark, tables_dir)
+    root = work_dir(spark, "ledger-resume")
+    for stop_after in (1, 1, None):
+        run_resumable_ledger(spark, inputs.log_files, inputs.catalog, inputs.quotes, root,
+                             files_per_batch=2, stop_after=stop_after)
+    return published_ledger(spark, root)
+
+
+def quote_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the quote feed into a history month by month of delivery."""
+    return merge_by_delivery_month(spark, Inputs(spark, tables_dir).market_prices,
+                                   work_dir(spark, "quote-history"))

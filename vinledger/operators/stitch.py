@@ -77,14 +77,15 @@ def file_edges(files: DataFrame) -> DataFrame:
     return cut_lineage(meta)
 
 
-def file_layout(edges: DataFrame) -> DataFrame:
+def file_layout(edges: DataFrame, first_lead_lf: int = 1) -> DataFrame:
     """The place of each non-empty file in the stitched text.
 
     Columns: file_no, file_name, file_rank (1-based order), ends_lf,
     lead_lf (1 when a line feed is put in front of the file: it is the first
     file, or the file before it ends in a line feed), lf_before (line feeds of
     the stitched text before this file, added ones included), cuts_before
-    (earlier files holding a cut).
+    (earlier files holding a cut).  ``first_lead_lf`` is 0 when the first
+    file continues text that was stitched before (see ``record_pieces``).
     """
     meta = edges.select("file_no", "file_name", "ends_lf", "cut", "n_lf",
                         F.col("ends_lf").cast("int").alias("ends"))
@@ -94,7 +95,7 @@ def file_layout(edges: DataFrame) -> DataFrame:
     not_first = (F.col("file_rank") > 1).cast("int")
     return scanned.select(
         "file_no", "file_name", "file_rank", "ends_lf",
-        F.coalesce(F.col("prev_ends"), F.lit(1)).alias("lead_lf"),
+        F.coalesce(F.col("prev_ends"), F.lit(first_lead_lf)).alias("lead_lf"),
         (F.col("n_lf_before") + not_first + F.col("ends_before")
          - F.coalesce(F.col("prev_ends"), F.lit(0))).alias("lf_before"),
         F.col("cut_before").alias("cuts_before"))
@@ -126,15 +127,29 @@ def raw_records(log_files: DataFrame) -> DataFrame:
     holding its first and last character), n_files (files with characters in
     it; a line feed added between files belongs to none).
     """
-    files = normalized_files(log_files)
+    pieces = record_pieces(normalized_files(log_files))
+    return pieces.filter(F.col("is_record")).select("raw", "first_file", "last_file", "n_files")
+
+
+def record_pieces(files: DataFrame, first_lead_lf: int = 1) -> DataFrame:
+    """Cut normalised files (file_no, file_name, text) into record pieces.
+
+    Columns: raw, first_file, last_file, n_files, is_record (the piece starts
+    with a header; the only other piece is text before the first header) and
+    is_last (the piece runs to the end of the text, so later files could
+    still extend it).  With ``first_lead_lf`` 0 the first file continues an
+    earlier text instead of starting a new one.
+    """
     edges_by_file = file_edges(files)
-    layout = file_layout(edges_by_file)
+    layout = file_layout(edges_by_file, first_lead_lf)
 
     whole = (_middle_chunks(files)
              .select(F.col("chunk").alias("raw"),
                      F.col("file_name").alias("first_file"),
                      F.col("file_name").alias("last_file"),
-                     F.lit(1).alias("n_files")))
+                     F.lit(1).alias("n_files"),
+                     F.lit(True).alias("is_record"),
+                     F.lit(False).alias("is_last")))
 
     sides = F.array(
         F.struct(F.lit(0).alias("pos"), F.col("head").alias("chunk")),
@@ -152,9 +167,11 @@ def raw_records(log_files: DataFrame) -> DataFrame:
                       .otherwise(F.lit("")).alias("lead"),
                      "chunk").alias("seg")))
 
+    last_seam = edges.agg(F.max("seam")).scalar()
     seams = (edges.groupBy("seam")
              .agg(F.array_sort(F.collect_list("seg")).alias("segs"))
              .select(
+                 (F.col("seam") == last_seam).alias("last_seam"),
                  F.array_join(F.transform("segs", lambda s: F.concat(s["lead"], s["chunk"])), "")
                   .alias("text"),
                  # Character ranges [start, stop) of each file's text in the seam.
@@ -169,17 +186,19 @@ def raw_records(log_files: DataFrame) -> DataFrame:
                   .alias("ranges")))
 
     pieces = seams.select(
-        "ranges", F.split("text", patterns.RECORD_CUT, -1).alias("parts"))
+        "last_seam", "ranges", F.split("text", patterns.RECORD_CUT, -1).alias("parts"))
     pieces = pieces.select(
-        "ranges",
+        "last_seam", "ranges",
         F.expr("""transform(parts, (p, i) -> named_struct(
                     'raw', p,
+                    'last', i = size(parts) - 1,
                     'start', aggregate(slice(parts, 1, i), 0, (acc, q) -> acc + length(q))))""")
          .alias("parts"))
-    pieces = pieces.select("ranges", F.explode("parts").alias("p")).filter(
-        F.col("p.raw").rlike(patterns.STARTS_WITH_HEADER))
+    pieces = pieces.select("last_seam", "ranges", F.explode("parts").alias("p"))
     pieces = pieces.select(
         F.col("p.raw").alias("raw"),
+        F.col("p.raw").rlike(patterns.STARTS_WITH_HEADER).alias("is_record"),
+        (F.col("last_seam") & F.col("p.last")).alias("is_last"),
         F.expr("""filter(ranges, r -> r.stop > r.start
                                    and r.start < p.start + length(p.raw)
                                    and r.stop > p.start)""").alias("hit"))
@@ -187,7 +206,8 @@ def raw_records(log_files: DataFrame) -> DataFrame:
         "raw",
         F.element_at("hit", 1)["file_name"].alias("first_file"),
         F.element_at("hit", -1)["file_name"].alias("last_file"),
-        F.size("hit").alias("n_files"))
+        F.size("hit").alias("n_files"),
+        "is_record", "is_last")
     return whole.unionByName(glued)
 
 

@@ -26,7 +26,11 @@ def records(log_files: DataFrame) -> DataFrame:
     Columns: record (stripped, line feeds as spaces), n_parts, timestamp,
     message_type, trace_id, details, first_file, last_file, n_files.
     """
-    raw = raw_records(log_files)
+    return parse_raw(raw_records(log_files))
+
+
+def parse_raw(raw: DataFrame) -> DataFrame:
+    """Strip, flatten and split raw record texts (see ``records``)."""
     cleaned = raw.select(
         F.translate(strip_unicode("raw"), "\n", " ").alias("record"),
         "first_file", "last_file", "n_files")
