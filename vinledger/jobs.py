@@ -17,6 +17,7 @@ from vinledger.functions import patterns
 from vinledger.plans import catalog as cat
 from vinledger.plans import ledger as led
 from vinledger.plans import logs
+from vinledger.plans import models
 from vinledger.plans import pipeline as pipe
 from vinledger.plans import positions as pos
 from vinledger.plans import quotes as qt
@@ -378,3 +379,17 @@ def quote_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the quote feed into a history month by month of delivery."""
     return merge_by_delivery_month(spark, Inputs(spark, tables_dir).market_prices,
                                    work_dir(spark, "quote-history"))
+
+
+# --- forecasts and anomaly flags ------------------------------------------
+
+def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_forecast(Inputs(spark, tables_dir).dedup)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.demand_forecast(Inputs(spark, tables_dir).ledger)
+
+
+def trade_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.trade_anomaly_flags(Inputs(spark, tables_dir).ledger)
