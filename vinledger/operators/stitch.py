@@ -204,8 +204,8 @@ def record_pieces(files: DataFrame, first_lead_lf: int = 1) -> DataFrame:
                                    and r.stop > p.start)""").alias("hit"))
     glued = pieces.select(
         "raw",
-        F.element_at("hit", 1)["file_name"].alias("first_file"),
-        F.element_at("hit", -1)["file_name"].alias("last_file"),
+        F.try_element_at("hit", F.lit(1))["file_name"].alias("first_file"),
+        F.try_element_at("hit", F.lit(-1))["file_name"].alias("last_file"),
         F.size("hit").alias("n_files"),
         "is_record", "is_last")
     return whole.unionByName(glued)
