@@ -94,3 +94,26 @@ def clean_catalog(skus: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what ``sku_catalog_flat`` returns.
 SKU_CATALOG_FLAT_SQL = "WITH" + sqlf.CATALOG_CTE + "\nSELECT * FROM catalog"
+
+CATALOG_VALIDATION_SQL = r"""
+WITH counted AS (
+    SELECT *, count(*) OVER (PARTITION BY code) AS n_code,
+           regexp_extract(code, '^(WINE|WHKY|BRBN)-', 1) AS prefix
+    FROM skus),
+checked AS (
+    SELECT id, code, [
+        CASE WHEN n_code > 1 THEN 'duplicate_code' END,
+        CASE WHEN regexp_matches(code, '^[""" + sqlf.WS + r"""]|[""" + sqlf.WS + r"""]$')
+             THEN 'blank_edges' END,
+        CASE WHEN NOT regexp_matches(code, '^(WINE|WHKY|BRBN)-[A-Z]{3}-[0-9]+$')
+             THEN 'bad_code_form' END,
+        CASE WHEN prefix = '' OR product_category.name IS NULL
+                  OR product_category.name <> CASE prefix WHEN 'WINE' THEN 'Wine'
+                                                          WHEN 'WHKY' THEN 'Whisky'
+                                                          WHEN 'BRBN' THEN 'Bourbon' END
+             THEN 'category_mismatch' END,
+        CASE WHEN attribute_json.abv IS NULL OR attribute_json.bottle_ml IS NULL
+             THEN 'missing_attribute' END] AS problems
+    FROM counted)
+SELECT id, code, problem FROM (SELECT id, code, unnest(problems) AS problem FROM checked)
+WHERE problem IS NOT NULL"""

@@ -114,7 +114,7 @@ def unpriced_trades(ledger: DataFrame) -> DataFrame:
 def booked_amount(text: str = "transaction_amount"):
     """A TRANSACTION amount as a number: trimmed, 'USD ' and commas removed."""
     cleaned = F.regexp_replace(F.regexp_replace(strip_unicode(text), r"^USD ", ""), ",", "")
-    return F.when(cleaned.rlike(patterns.AMOUNT), cleaned.cast("decimal(38,10)").cast("double"))
+    return F.when(cleaned.rlike(patterns.AMOUNT), cleaned.cast("double"))
 
 
 def transaction_amount_reconciliation(trades: DataFrame, catalog_flat: DataFrame,
@@ -179,3 +179,29 @@ UNPRICED_TRADES_SQL = ("WITH" + sqlf.LEDGER_CTES + """
 SELECT trace_id, timestamp, sku, quantity,
        CASE WHEN price_time IS NULL THEN 'no_quote' ELSE 'null_price' END AS reason
 FROM ledger WHERE market_price IS NULL""")
+
+QUOTE_COVERAGE_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+traded AS (
+    SELECT sku, count(*) AS n_trades, count(*) FILTER (WHERE market_price IS NULL) AS unpriced
+    FROM ledger WHERE sku IS NOT NULL GROUP BY sku),
+quoted AS (
+    SELECT sku, count(*) AS n_quotes, min(timestamp) AS first_quote, max(timestamp) AS last_quote
+    FROM quotes WHERE sku IS NOT NULL GROUP BY sku)
+SELECT t.sku, coalesce(q.n_quotes, 0) AS n_quotes, q.first_quote, q.last_quote,
+       t.n_trades, t.unpriced
+FROM traded t LEFT JOIN quoted q ON t.sku = q.sku""")
+
+TRANSACTION_AMOUNT_RECONCILIATION_SQL = ("WITH" + sqlf.LEDGER_CTES.replace(
+    "    SELECT p.timestamp, p.message_type,", "    SELECT p.transaction_amount, p.timestamp, p.message_type,")
+    + f""",
+cleaned AS (
+    SELECT *, replace(regexp_replace(
+               regexp_replace(transaction_amount, '^[{sqlf.WS}]+|[{sqlf.WS}]+$', '', 'g'),
+               '^USD ', ''), ',', '') AS amount_text
+    FROM ledger),
+booked AS (
+    SELECT *, CASE WHEN regexp_matches(amount_text, '^-?[0-9]+(\\.[0-9]+)?$')
+                   THEN CAST(amount_text AS DOUBLE) END AS booked,
+           abs(transaction_value) AS marked
+    FROM cleaned)
+SELECT trace_id, sku, quantity, booked, marked, booked - marked AS diff FROM booked""")

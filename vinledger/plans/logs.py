@@ -171,3 +171,24 @@ lines AS (
          range(1, len(s.arr) + 1) r(i))
 SELECT line_no, text FROM lines
 WHERE NOT (line_no = (SELECT max(line_no) FROM lines) AND text = '')""")
+
+RESULT_STATUS_COUNTS_SQL = ("WITH" + sqlf.ENTRY_CTES + f"""
+SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month,
+       lower(regexp_replace(split_part(details, ' | ', 1), '^[{sqlf.WS}]+|[{sqlf.WS}]+$', '', 'g'))
+           AS status,
+       count(*) AS n_results, count(DISTINCT trace_id) AS n_traces
+FROM entries WHERE message_type = 'RESULT'
+GROUP BY 1, 2""")
+
+TRACE_LATENCY_SQL = ("WITH" + sqlf.ENTRY_CTES + """,
+per_trace AS (
+    SELECT trace_id,
+           count(*) FILTER (WHERE message_type = 'ORDER') AS n_orders,
+           count(*) FILTER (WHERE message_type = 'TRANSACTION') AS n_transactions,
+           count(*) FILTER (WHERE message_type = 'RESULT') AS n_results,
+           count(*) FILTER (WHERE message_type = 'RESPONSE') AS n_responses,
+           min(timestamp) FILTER (WHERE message_type = 'ORDER') AS first_order,
+           min(timestamp) FILTER (WHERE message_type = 'TRANSACTION') AS first_transaction
+    FROM entries GROUP BY trace_id)
+SELECT *, CAST(epoch(first_transaction) - epoch(first_order) AS BIGINT) AS latency_seconds
+FROM per_trace WHERE n_orders > 0""")

@@ -5,7 +5,7 @@ their own names.  Jobs with approximate, learned or open-ended results, and
 jobs that write files, have no entry.
 """
 
-from vinledger.plans import catalog, ledger, logs, quotes, reports, trades
+from vinledger.plans import catalog, ledger, logs, pipeline, positions, quotes, reports, trades
 
 ORACLE_SQL = {
     "log_entries": logs.LOG_ENTRIES_SQL,
@@ -32,4 +32,28 @@ ORACLE_SQL = {
     "top_two_brands": reports.TOP_TWO_BRANDS_SQL,
     "ending_inventory": reports.ENDING_INVENTORY_SQL,
     "ending_inventory_all": reports.ENDING_INVENTORY_ALL_SQL,
+    "result_status_counts": logs.RESULT_STATUS_COUNTS_SQL,
+    "trace_latency": logs.TRACE_LATENCY_SQL,
+    "multi_match_traces": trades.MULTI_MATCH_TRACES_SQL,
+    "catalog_validation": catalog.CATALOG_VALIDATION_SQL,
+    "quote_daily_ohlc": quotes.QUOTE_DAILY_OHLC_SQL,
+    "quote_returns": quotes.QUOTE_RETURNS_SQL,
+    "daily_price_grid": quotes.DAILY_PRICE_GRID_SQL,
+    "quote_arrival_lag": quotes.QUOTE_ARRIVAL_LAG_SQL,
+    "quote_coverage": ledger.QUOTE_COVERAGE_SQL,
+    "transaction_amount_reconciliation": ledger.TRANSACTION_AMOUNT_RECONCILIATION_SQL,
+    "brand_headline": reports.BRAND_HEADLINE_SQL,
+    "brand_quarter_sales": reports.BRAND_QUARTER_SALES_SQL,
+    "brand_market_share": reports.BRAND_MARKET_SHARE_SQL,
+    "top_brands_per_quarter": reports.TOP_BRANDS_PER_QUARTER_SQL,
+    "sku_daily_trade_summary": reports.SKU_DAILY_TRADE_SUMMARY_SQL,
+    "rolling_7d_volume": reports.ROLLING_7D_VOLUME_SQL,
+    "category_week_volume": reports.CATEGORY_WEEK_VOLUME_SQL,
+    "country_quarter_volume": reports.COUNTRY_QUARTER_VOLUME_SQL,
+    "running_position": positions.RUNNING_POSITION_SQL,
+    "negative_position_events": positions.NEGATIVE_POSITION_EVENTS_SQL,
+    "monthly_net_position": positions.MONTHLY_NET_POSITION_SQL,
+    "daily_inventory_value": positions.DAILY_INVENTORY_VALUE_SQL,
+    "mark_to_market_inventory": positions.MARK_TO_MARKET_INVENTORY_SQL,
+    "run_audit": pipeline.RUN_AUDIT_SQL,
 }

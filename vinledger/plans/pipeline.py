@@ -22,6 +22,7 @@ from vinledger.plans import ledger as led
 from vinledger.plans import logs
 from vinledger.plans import quotes as qt
 from vinledger.plans import reports as rep
+from vinledger.plans import sql_fragments as sqlf
 from vinledger.plans import trades as tr
 from vinledger.session import cut_lineage
 from vinledger.sinks.files import read_csv, read_lines, write_csv, write_lines
@@ -202,3 +203,28 @@ def report_csv_roundtrip(spark: SparkSession, stages: Stages, work: str,
         back = csv_roundtrip(spark, df, f"{work}/{name}", schema, order)
         rows.append((name, back.count(), same_rows(df, back)))
     return spark.createDataFrame(rows, "report string, rows bigint, matches boolean")
+
+
+# Reference SQL (DuckDB) stating what ``run_audit`` returns.
+RUN_AUDIT_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+counts AS (
+    SELECT 'files' AS stage, count(*) AS n FROM log_files
+    UNION ALL SELECT 'empty_files', count(*) FROM log_files WHERE length(body) = 0
+    UNION ALL SELECT 'records', count(*) FROM split
+    UNION ALL SELECT 'rejects', count(*) FROM split WHERE NOT ok
+    UNION ALL SELECT 'entries', count(*) FROM entries
+    UNION ALL SELECT 'bad_timestamps', count(*) FROM entries WHERE timestamp IS NULL
+    UNION ALL SELECT 'orders', count(*) FROM entries WHERE message_type = 'ORDER'
+    UNION ALL SELECT 'unparsed_orders',
+        (SELECT count(*) FROM entries WHERE message_type = 'ORDER') - (SELECT count(*) FROM orders)
+    UNION ALL SELECT 'transactions', count(*) FROM transactions
+    UNION ALL SELECT 'trades', count(*) FROM trades
+    UNION ALL SELECT 'trades_null_time', count(*) FROM trades WHERE timestamp IS NULL
+    UNION ALL SELECT 'ledger_rows', count(*) FROM ledger
+    UNION ALL SELECT 'unpriced_rows', count(*) FROM ledger WHERE market_price IS NULL
+    UNION ALL SELECT 'unknown_sku_rows', count(*) FROM ledger l
+        WHERE NOT EXISTS (SELECT 1 FROM skus s WHERE s.code = l.sku)
+    UNION ALL SELECT 'quotes', count(*) FROM market_prices
+    UNION ALL SELECT 'quotes_no_sku', count(*) FROM quotes WHERE sku IS NULL
+    UNION ALL SELECT 'quotes_null_time', count(*) FROM quotes WHERE timestamp IS NULL)
+SELECT stage, CAST(n AS BIGINT) AS n FROM counts""")

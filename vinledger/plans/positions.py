@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vinledger.functions.columns import month_start
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, time_bucket
 from vinledger.operators.running import running_total
+from vinledger.plans import sql_fragments as sqlf
 from vinledger.plans.quotes import latest_quote_per_sku
 from vinledger.plans.reports import ending_inventory_all
 
@@ -132,3 +133,67 @@ def fifo_realized_margin(ledger: DataFrame,
         F.col("cost").cast("double").alias("matched_cost"),
         (F.col("revenue") - F.col("cost")).cast("double").alias("realized_margin"),
         F.col("unpriced_units").cast("long").alias("unpriced_matched_units"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_RUNNING_CTES = sqlf.LEDGER_CTES + """,
+running AS (
+    SELECT sku, timestamp, trace_id, quantity,
+           sum(quantity) OVER (PARTITION BY sku ORDER BY timestamp, trace_id, quantity
+                               ROWS UNBOUNDED PRECEDING) AS position
+    FROM ledger WHERE sku IS NOT NULL)"""
+
+RUNNING_POSITION_SQL = "WITH" + _RUNNING_CTES + "\nSELECT * FROM running"
+
+NEGATIVE_POSITION_EVENTS_SQL = ("WITH" + _RUNNING_CTES + """
+SELECT sku, timestamp, trace_id, quantity, position FROM running
+WHERE position < 0 AND position - quantity >= 0""")
+
+MONTHLY_NET_POSITION_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+monthly AS (
+    SELECT sku, CAST(date_trunc('month', timestamp) AS DATE) AS month,
+           sum(quantity) AS q
+    FROM ledger WHERE sku IS NOT NULL GROUP BY 1, 2),
+grid AS (
+    SELECT sku, CAST(m AS DATE) AS month
+    FROM (SELECT sku, min(month) AS first FROM monthly GROUP BY sku) f,
+         generate_series(f.first, DATE '2025-06-01', INTERVAL 1 MONTH) g(m))
+SELECT g.sku, g.month, CAST(coalesce(m.q, 0) AS BIGINT) AS month_quantity,
+       CAST(sum(coalesce(m.q, 0)) OVER (PARTITION BY g.sku ORDER BY g.month) AS BIGINT)
+           AS position
+FROM grid g LEFT JOIN monthly m ON g.sku = m.sku AND g.month = m.month""")
+
+DAILY_INVENTORY_VALUE_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+daily AS (
+    SELECT sku, CAST(timestamp AS DATE) AS day, sum(quantity) AS q
+    FROM ledger WHERE sku IS NOT NULL GROUP BY 1, 2),
+grid AS (
+    SELECT sku, CAST(d AS DATE) AS day
+    FROM (SELECT sku, min(day) AS first FROM daily GROUP BY sku) f,
+         generate_series(f.first, DATE '2025-06-30', INTERVAL 1 DAY) g(d)),
+positions AS (
+    SELECT g.sku, g.day,
+           CAST(sum(coalesce(d.q, 0)) OVER (PARTITION BY g.sku ORDER BY g.day) AS BIGINT)
+               AS position
+    FROM grid g LEFT JOIN daily d ON g.sku = d.sku AND g.day = d.day),
+prices AS (
+    SELECT c.sku, CAST(x.day AS DATE) AS day, CAST(x.day AS TIMESTAMP) + INTERVAL 1 DAY AS next_day
+    FROM (SELECT DISTINCT sku FROM catalog WHERE sku IS NOT NULL) c,
+         generate_series(DATE '2023-07-01', DATE '2025-06-30', INTERVAL 1 DAY) x(day)),
+day_prices AS (
+    SELECT p.sku, p.day, q.price_usd AS price
+    FROM prices p ASOF LEFT JOIN dedup q ON p.sku = q.sku AND p.next_day > q.timestamp)
+SELECT s.sku, s.day, s.position, p.price, s.position * p.price AS value
+FROM positions s LEFT JOIN day_prices p ON s.sku = p.sku AND s.day = p.day""")
+
+MARK_TO_MARKET_INVENTORY_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+inv AS (
+    SELECT sku, sum(quantity) AS ending_inventory FROM ledger
+    WHERE timestamp < TIMESTAMP '2025-02-01 00:00:00' AND sku IS NOT NULL GROUP BY sku),
+latest AS (
+    SELECT sku, timestamp AS price_time, price_usd,
+           row_number() OVER (PARTITION BY sku ORDER BY timestamp DESC) AS r
+    FROM dedup WHERE timestamp <= TIMESTAMP '2025-02-01 00:00:00')
+SELECT i.sku, i.ending_inventory, l.price_time, l.price_usd,
+       i.ending_inventory * l.price_usd AS value
+FROM inv i LEFT JOIN (SELECT * FROM latest WHERE r = 1) l ON i.sku = l.sku""")

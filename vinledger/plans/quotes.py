@@ -190,3 +190,37 @@ SELECT quote_id, timestamp, price_usd,
             WHEN timestamp IS NULL THEN 'null_time'
             ELSE 'null_price' END AS reason
 FROM quotes WHERE sku IS NULL OR timestamp IS NULL OR price_usd IS NULL""")
+
+QUOTE_DAILY_OHLC_SQL = ("WITH" + sqlf.QUOTE_CTES + """
+SELECT sku, CAST(timestamp AS DATE) AS day, arg_min(price_usd, timestamp) AS open,
+       max(price_usd) AS high, min(price_usd) AS low, arg_max(price_usd, timestamp) AS close,
+       count(*) AS n_quotes
+FROM dedup WHERE price_usd IS NOT NULL GROUP BY 1, 2""")
+
+QUOTE_RETURNS_SQL = ("WITH" + sqlf.QUOTE_CTES + """,
+priced AS (
+    SELECT sku, timestamp, price_usd,
+           lag(timestamp) OVER (PARTITION BY sku ORDER BY timestamp) AS prev_time,
+           lag(price_usd) OVER (PARTITION BY sku ORDER BY timestamp) AS prev_price
+    FROM dedup WHERE price_usd IS NOT NULL)
+SELECT sku, timestamp, price_usd, prev_time, prev_price,
+       CASE WHEN prev_price <> 0 THEN price_usd / prev_price - 1 END AS pct_change
+FROM priced WHERE prev_time IS NOT NULL""")
+
+DAILY_PRICE_GRID_SQL = ("WITH" + sqlf.QUOTE_CTES + "," + sqlf.CATALOG_CTE + """,
+grid AS (
+    SELECT s.sku, CAST(d.day AS DATE) AS day, CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY AS next_day
+    FROM (SELECT DISTINCT sku FROM catalog WHERE sku IS NOT NULL) s,
+         generate_series(DATE '2023-07-01', DATE '2025-06-30', INTERVAL 1 DAY) d(day))
+SELECT g.sku, g.day, q.timestamp AS price_time, q.price_usd AS price
+FROM grid g ASOF LEFT JOIN dedup q ON g.sku = q.sku AND g.next_day > q.timestamp""")
+
+QUOTE_ARRIVAL_LAG_SQL = """
+WITH q AS (
+    SELECT venue, CAST(received_at AS DATE) AS day,
+           (epoch_us(received_at) - epoch_us(timestamp)) / 1000000.0 AS lag
+    FROM market_prices WHERE timestamp IS NOT NULL)
+SELECT venue, day, count(*) AS n, max(lag) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag > 86400) AS late_rows,
+       count(*) FILTER (WHERE lag < 0) AS negative_lag
+FROM q GROUP BY venue, day"""

@@ -255,3 +255,86 @@ SELECT sku, sum(quantity) AS ending_inventory, count(*) AS n_rows
 FROM ledger
 WHERE timestamp < TIMESTAMP '2025-02-01 00:00:00' AND sku IS NOT NULL
 GROUP BY sku""")
+
+BRAND_HEADLINE_SQL = ("WITH" + _BRAND_RANKING_CTES + """
+SELECT 'The top two most profitable brands are '
+       || coalesce(string_agg(brand_name, ' and ' ORDER BY rank), '')
+       || ' with total revenues of $'
+       || coalesce(string_agg(printf('%.2f', transaction_value), ' and $' ORDER BY rank), '')
+       || '.' AS headline
+FROM ranking WHERE rank <= 2""")
+
+_BRAND_QUARTER_CTES = sqlf.LEDGER_CTES + f""",
+brand_quarter AS (
+    SELECT brand_id, brand_name, year, quarter,
+           {sqlf.money_sum('transaction_value')} AS sales_value,
+           sum(quantity) AS quantity, count(*) AS n_trades,
+           count(*) FILTER (WHERE transaction_value IS NULL) AS unpriced_trades
+    FROM ledger
+    WHERE action = 'sell' AND brand_id IS NOT NULL AND brand_name IS NOT NULL
+    GROUP BY brand_id, brand_name, year, quarter)"""
+
+BRAND_QUARTER_SALES_SQL = "WITH" + _BRAND_QUARTER_CTES + "\nSELECT * FROM brand_quarter"
+
+BRAND_MARKET_SHARE_SQL = ("WITH" + _BRAND_QUARTER_CTES + """,
+totals AS (
+    SELECT year, quarter, CAST(sum(CAST(sales_value AS DECIMAL(38,6))) AS DOUBLE) AS total
+    FROM brand_quarter GROUP BY year, quarter)
+SELECT b.brand_id, b.brand_name, b.year, b.quarter, b.sales_value,
+       CASE WHEN t.total <> 0 THEN b.sales_value / t.total END AS share
+FROM brand_quarter b JOIN totals t USING (year, quarter)""")
+
+TOP_BRANDS_PER_QUARTER_SQL = ("WITH" + sqlf.LEDGER_CTES + f""",
+sums AS (
+    SELECT year, quarter, brand_id, brand_name, sku,
+           {sqlf.money_sum('transaction_value')} AS transaction_value
+    FROM ledger
+    WHERE action = 'sell' AND brand_id IS NOT NULL AND brand_name IS NOT NULL AND sku IS NOT NULL
+    GROUP BY year, quarter, brand_id, brand_name, sku),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter
+                                      ORDER BY transaction_value DESC, brand_id, sku) AS INTEGER)
+                  AS rank
+    FROM sums)
+SELECT year, quarter, rank, brand_id, brand_name, sku, transaction_value
+FROM ranked WHERE rank <= 2""")
+
+_DAILY_CTES = sqlf.LEDGER_CTES + f""",
+daily AS (
+    SELECT sku, CAST(timestamp AS DATE) AS day,
+           count(*) FILTER (WHERE action = 'buy') AS n_buys,
+           count(*) FILTER (WHERE action = 'sell') AS n_sells,
+           coalesce(-sum(quantity) FILTER (WHERE action = 'buy'), 0) AS buy_quantity,
+           coalesce(sum(quantity) FILTER (WHERE action = 'sell'), 0) AS sell_quantity,
+           sum(quantity) AS net_quantity,
+           {sqlf.money_sum('transaction_value')} AS value,
+           count(*) FILTER (WHERE market_price IS NULL) AS unpriced
+    FROM ledger WHERE sku IS NOT NULL GROUP BY sku, CAST(timestamp AS DATE))"""
+
+SKU_DAILY_TRADE_SUMMARY_SQL = "WITH" + _DAILY_CTES + "\nSELECT * FROM daily"
+
+ROLLING_7D_VOLUME_SQL = ("WITH" + _DAILY_CTES + """
+SELECT a.sku, a.day, sum(b.buy_quantity + b.sell_quantity) AS volume_7d,
+       sum(b.net_quantity) AS net_7d, CAST(count(*) AS INTEGER) AS active_days_7d
+FROM daily a JOIN daily b
+  ON a.sku = b.sku AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
+GROUP BY a.sku, a.day""")
+
+CATEGORY_WEEK_VOLUME_SQL = ("WITH" + sqlf.LEDGER_CTES + f"""
+SELECT product_category_id, product_category_name,
+       CAST(isoyear(timestamp) AS INTEGER) AS iso_year,
+       CAST(weekofyear(timestamp) AS INTEGER) AS iso_week,
+       coalesce(sum(quantity) FILTER (WHERE action = 'sell'), 0) AS sell_quantity,
+       coalesce(-sum(quantity) FILTER (WHERE action = 'buy'), 0) AS buy_quantity,
+       {sqlf.money_sum('transaction_value')} AS value
+FROM ledger WHERE product_category_id IS NOT NULL
+GROUP BY 1, 2, 3, 4""")
+
+COUNTRY_QUARTER_VOLUME_SQL = ("WITH" + sqlf.LEDGER_CTES + f"""
+SELECT country_id, country_name, region_id, region_name, year, quarter,
+       sum(quantity) AS quantity,
+       {sqlf.money_sum("CASE WHEN action = 'sell' THEN transaction_value END")} AS sell_value,
+       {sqlf.money_sum("CASE WHEN action = 'buy' THEN transaction_value END")} AS buy_value
+FROM ledger WHERE country_id IS NOT NULL AND region_id IS NOT NULL
+GROUP BY GROUPING SETS ((country_id, country_name, region_id, region_name, year, quarter),
+                        (country_id, country_name, year, quarter))""")

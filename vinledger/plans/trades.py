@@ -105,3 +105,13 @@ WHERE NOT EXISTS (SELECT 1 FROM transactions t WHERE t.trace_id = o.trace_id)"""
 ORPHAN_TRANSACTIONS_SQL = ("WITH" + sqlf.ORDER_CTES + """
 SELECT timestamp, message_type, trace_id, details FROM transactions t
 WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.trace_id = t.trace_id)""")
+
+MULTI_MATCH_TRACES_SQL = ("WITH" + sqlf.ORDER_CTES + """,
+o AS (SELECT trace_id, count(*) AS n_orders FROM orders GROUP BY trace_id),
+t AS (SELECT trace_id, count(*) AS n_transactions,
+             count(DISTINCT (timestamp, message_type, trace_id, details)) AS n_distinct
+      FROM transactions GROUP BY trace_id)
+SELECT trace_id, n_orders, n_transactions, n_orders * n_transactions AS pairings,
+       n_distinct = 1 AS identical_transactions
+FROM o JOIN t USING (trace_id)
+WHERE n_orders * n_transactions > 1""")
