@@ -27,8 +27,8 @@ FIELD_SEPARATOR = r" \| "
 # Order details: action, SKU and quantity; the first match anywhere counts.
 ORDER_DETAILS = r"(?U)(buy|sell)\s+(\S+)\s+(\d+)"
 
-# Quote IDs are <sku>-<digits>; the SKU is everything before the last -<digits>.
-QUOTE_SKU = r"^(.*?)-\d+$"
+# Quote IDs are <sku>-<digits>; the SKU is everything before this final suffix.
+QUOTE_SUFFIX = r"-\d+\z"
 
 # Leading or trailing Unicode white space.
 EDGE_SPACE = r"(?U)^\s+|\s+\z"

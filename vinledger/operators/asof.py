@@ -75,23 +75,31 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
     left_buckets = (lft.select("__key", "__bucket").distinct()
                     .withColumn("__last", F.lit(None).cast(q_type))
                     .withColumn("__has_left", F.lit(True)))
-    wk = Window.partitionBy("__key").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # A left bucket sorts before the right rows of its own bucket, so the
+    # rows before it are exactly the earlier buckets.
+    wk = (Window.partitionBy("__key").orderBy("__bucket", F.desc("__has_left"))
+          .rowsBetween(Window.unboundedPreceding, -1))
     seeds = (per_bucket.unionByName(left_buckets)
-             .groupBy("__key", "__bucket")
-             .agg(F.max("__last").alias("__last"), F.max("__has_left").alias("__has_left"))
              .withColumn("__seed", F.last("__last", ignorenulls=True).over(wk))
              .filter(F.col("__has_left") & F.col("__seed").isNotNull())
              .select("__key", "__bucket", F.col("__seed").alias("__q")))
 
     right_side = 0 if not strict else 2
+    ties = payload[1:]
     rows = (r.unionByName(seeds)
             .select("__key", "__bucket", F.col("__q")[right_time].alias("__time"),
-                    F.lit(right_side).alias("__side"), "__q",
-                    F.lit(None).cast(l_type).alias("__l"))
+                    F.lit(right_side).alias("__side"),
+                    *[F.col("__q")[c].alias(f"__tie{i}") for i, c in enumerate(ties)],
+                    "__q", F.lit(None).cast(l_type).alias("__l"))
             .unionByName(lft.select("__key", "__bucket", "__time", F.lit(1).alias("__side"),
+                                    *[F.lit(None).cast(q_type[c].dataType).alias(f"__tie{i}")
+                                      for i, c in enumerate(ties)],
                                     F.lit(None).cast(q_type).alias("__q"), "__l")))
+    # Plain sort keys (time, side, then the tie-break fields, NULLs first)
+    # order equal-time right rows the way the struct comparison would.
     w = (Window.partitionBy("__key", "__bucket")
-         .orderBy("__time", "__side", "__q")
+         .orderBy("__time", "__side", *[F.col(f"__tie{i}").asc_nulls_first()
+                                        for i in range(len(ties))])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     picked = (rows.withColumn(out, F.last("__q", ignorenulls=True).over(w))
               .filter(F.col("__side") == 1))

@@ -15,9 +15,14 @@ QUOTE_COLUMNS = ["quote_id", "timestamp", "price_usd", "venue", "received_at", "
 
 
 def quote_sku(quote_id: str = "quote_id"):
-    """SKU of a quote: its ID without the final '-<digits>'; NULL without one."""
+    """SKU of a quote: its ID without the final '-<digits>'; NULL without one.
+
+    One regex pass: the suffix is removed, and the ID only had one when the
+    result got shorter (an ID of just '-<digits>' gives an empty SKU).
+    """
     c = F.col(quote_id)
-    return F.when(c.rlike(patterns.QUOTE_SKU), F.regexp_extract(c, patterns.QUOTE_SKU, 1))
+    stripped = F.regexp_replace(c, patterns.QUOTE_SUFFIX, "")
+    return F.when(F.length(stripped) < F.length(c), stripped)
 
 
 def market_quotes(market_prices: DataFrame) -> DataFrame:

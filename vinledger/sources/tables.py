@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vinledger.operators.spread import spread
+
 LOG_FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("body", T.StringType()),
@@ -88,7 +90,8 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "market_prices")
+    """The quote feed; a scan with fewer splits than cores is spread first."""
+    return spread(read_table(spark, tables_dir, "market_prices"))
 
 
 def read_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
