@@ -94,7 +94,7 @@ def file_layout(edges: DataFrame, first_lead_lf: int = 1) -> DataFrame:
                            sums=["cut", "n_lf", "ends"], carry=["ends"], rank_col="file_rank")
     not_first = (F.col("file_rank") > 1).cast("int")
     return scanned.select(
-        "file_no", "file_name", "file_rank", "ends_lf",
+        "file_no", "file_name", "file_rank", "ends_lf", "n_lf",
         F.coalesce(F.col("prev_ends"), F.lit(first_lead_lf)).alias("lead_lf"),
         (F.col("n_lf_before") + not_first + F.col("ends_before")
          - F.coalesce(F.col("prev_ends"), F.lit(0))).alias("lf_before"),
@@ -248,6 +248,11 @@ def stitched_lines(log_files: DataFrame) -> DataFrame:
               .select("line_no", F.array_join(F.transform("ps", lambda p: p["piece"]), "")
                       .alias("text")))
     lines = inner.unionByName(joined)
-    last_line = lines.agg(F.max("line_no")).scalar()
     # A final line feed ends the last line; it does not open an empty one.
-    return lines.filter(~((F.col("line_no") == last_line) & (F.col("text") == "")))
+    # The last line's number and whether the text ends in a line feed come
+    # from the small per-file layout, not from another pass over the text.
+    last = layout.agg(F.max_by(F.struct(
+        (F.col("lf_before") + F.col("lead_lf") + F.col("n_lf") + 1).cast("long").alias("line_no"),
+        F.col("ends_lf")), F.col("file_rank")).alias("last"))
+    empty_last = last.select(F.when(F.col("last.ends_lf"), F.col("last.line_no"))).scalar()
+    return lines.filter(~F.col("line_no").eqNullSafe(empty_last))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, asof_join
+from vinledger.session import cut_lineage
 
 TRAILING_DAYS = (1, 3, 7, 14, 30)
 BLEND_WEIGHTS = tuple(i / 10 for i in range(11))
@@ -91,7 +92,8 @@ def price_forecast(dedup: DataFrame, test_from: str = "2025-01-01 00:00:00",
     that has an earlier quote of its SKU: sku, timestamp, price_usd,
     predicted.
     """
-    feats = price_features(dedup, bucket_seconds)
+    # Features feed both the fit and the forecast: computed once.
+    feats = cut_lineage(price_features(dedup, bucket_seconds), "price-features")
     cutoff = F.lit(test_from).cast("timestamp_ntz")
     w, a = fit_price_blend(feats.filter(F.col("timestamp") < cutoff))
     mean = F.coalesce(F.col(f"mean_{w}d"), F.col("prev_price"))
@@ -169,6 +171,8 @@ def trade_anomaly_flags(ledger: DataFrame, threshold: float = 4.0, min_scale: fl
                     "transaction_value",
                     F.log1p(F.abs("quantity").cast("double")).alias("x_qty"),
                     F.log1p(F.abs("transaction_value")).alias("x_value")))
+    # The rows feed two aggregates and two joins: computed once.
+    rows = cut_lineage(rows, "anomaly-rows")
     keys = ["sku", "year", "quarter"]
     medians = rows.groupBy(*keys).agg(
         F.percentile_approx("x_qty", 0.5, accuracy).alias("med_qty"),

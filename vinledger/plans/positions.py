@@ -15,6 +15,7 @@ from vinledger.operators.running import running_total
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.plans.quotes import latest_quote_per_sku
 from vinledger.plans.reports import ending_inventory_all
+from vinledger.session import cut_lineage
 
 POSITION_ORDER = ["timestamp", "trace_id", "quantity"]
 
@@ -108,6 +109,8 @@ def fifo_realized_margin(ledger: DataFrame,
     legs = (ledger.filter(F.col("sku").isNotNull() & F.col("action").isin("buy", "sell"))
             .select("sku", "action", *POSITION_ORDER, "market_price",
                     F.abs("quantity").alias("units")))
+    # The legs feed the running counts and the side totals: computed once.
+    legs = cut_lineage(legs, "fifo-legs")
     cum = running_total(legs, ["sku", "action"], POSITION_ORDER, "units",
                         time_bucket("timestamp", bucket_seconds), out="units_through")
     side_totals = legs.groupBy("sku").agg(

@@ -10,6 +10,7 @@ from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import (month_start, nan_to_null, quarter_label,
                                          seconds_between)
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, asof_join
+from vinledger.session import cut_lineage
 
 QUOTE_COLUMNS = ["quote_id", "timestamp", "price_usd", "venue", "received_at", "sku"]
 
@@ -90,6 +91,8 @@ def quote_returns(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     earlier), so a hot SKU is spread over many tasks.
     """
     priced = dedup.filter(F.col("price_usd").isNotNull()).select("sku", "timestamp", "price_usd")
+    # Both sides of the join read the same quotes: computed once.
+    priced = cut_lineage(priced, "priced-quotes")
     prev = priced.select("sku", F.col("timestamp").alias("prev_time"),
                          F.col("price_usd").alias("prev_price"))
     joined = asof_join(priced, prev, "sku", "timestamp", "prev_time", ["prev_price"],

@@ -123,9 +123,10 @@ def top_brands_per_quarter(ledger: DataFrame, k: int = 2) -> DataFrame:
 
 def brand_market_share(brand_sales: DataFrame) -> DataFrame:
     """Each brand's share of the quarter's total sales value."""
-    totals = (brand_sales.groupBy("year", "quarter")
-              .agg(exact_sum("sales_value").alias("total")))
-    return (brand_sales.join(totals, ["year", "quarter"])
+    # One row per brand and quarter, so the quarter window stays small.
+    total = (F.sum(F.col("sales_value").cast("decimal(38,6)"))
+             .over(Window.partitionBy("year", "quarter")).cast("double"))
+    return (brand_sales.withColumn("total", total)
             .select("brand_id", "brand_name", "year", "quarter", "sales_value",
                     F.when(F.col("total") != 0, F.col("sales_value") / F.col("total"))
                      .alias("share")))
