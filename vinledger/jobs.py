@@ -33,23 +33,29 @@ from vinledger.streaming.resume import published_ledger, run_resumable_ledger
 class Inputs(Tables):
     """Input tables plus the derived tables most jobs start from.
 
-    Log entries and matched trades feed several branches of a plan (orders
-    and transactions, the as-of join's seeds and rows), so each is
-    materialised once per job with ``cut_lineage`` instead of re-parsing
-    the logs for every branch.
+    ORDER and TRANSACTION entries and matched trades feed several branches
+    of a plan (orders and transactions, the as-of join's seeds and rows), so
+    each is materialised once per job with ``cut_lineage`` instead of
+    re-parsing the logs for every branch.
     """
 
-    @cached_property
+    @property
     def entries(self) -> DataFrame:
-        return cut_lineage(logs.log_entries(self.log_files))
+        return logs.log_entries(self.log_files)
+
+    @cached_property
+    def trade_entries(self) -> DataFrame:
+        """ORDER and TRANSACTION entries, the only ones trades are made of."""
+        return cut_lineage(self.entries.filter(F.col("message_type").isin("ORDER", "TRANSACTION")),
+                           "trade-entries")
 
     @property
     def orders(self) -> DataFrame:
-        return tr.order_parse(self.entries)
+        return tr.order_parse(self.trade_entries)
 
     @cached_property
     def matched(self) -> DataFrame:
-        return cut_lineage(tr.trade_match(self.orders, self.entries))
+        return cut_lineage(tr.trade_match(self.orders, self.trade_entries), "trades")
 
     def trades(self) -> DataFrame:
         return self.matched
@@ -102,7 +108,10 @@ def trace_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_traces_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.approx_distinct_traces_daily(Inputs(spark, tables_dir).entries)
+    # The entries feed the sketch pass and the exact recount: computed once.
+    entries = cut_lineage(Inputs(spark, tables_dir).entries.select("timestamp", "trace_id"),
+                          "dated-entries")
+    return logs.approx_distinct_traces_daily(entries)
 
 
 # --- orders and trades ----------------------------------------------------
@@ -112,7 +121,7 @@ def order_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.unparsed_orders(Inputs(spark, tables_dir).entries)
+    return tr.unparsed_orders(Inputs(spark, tables_dir).trade_entries)
 
 
 def trade_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,17 +130,17 @@ def trade_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
-    return tr.unmatched_orders(inputs.orders, inputs.entries)
+    return tr.unmatched_orders(inputs.orders, inputs.trade_entries)
 
 
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
-    return tr.orphan_transactions(inputs.orders, inputs.entries)
+    return tr.orphan_transactions(inputs.orders, inputs.trade_entries)
 
 
 def multi_match_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
-    return tr.multi_match_traces(inputs.orders, inputs.entries)
+    return tr.multi_match_traces(inputs.orders, inputs.trade_entries)
 
 
 def heavy_hitter_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
