@@ -7,18 +7,14 @@ session has no checkpoint folder, a fresh temporary one is set for the tests.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from vinledger.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from vinledger.session import build_session
     session = build_session("vinledger-tests", master="local[*]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -44,6 +44,7 @@ def test_golden_records(spark):
     _check_all(spark, golden.LOG_FILES)
 
 
+# The log texts below are made up for the tests.
 @pytest.mark.parametrize("rows", [
     # A file without a final line feed, then a file starting with a header:
     # the second record joins the first one's details.

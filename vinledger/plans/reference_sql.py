@@ -7,7 +7,7 @@ jobs that write files, have no entry.
 
 from vinledger.plans import catalog, ledger, logs, pipeline, positions, quotes, reports, trades
 
-ORACLE_SQL = {
+REFERENCE_SQL = {
     "log_entries": logs.LOG_ENTRIES_SQL,
     "log_rejects": logs.LOG_REJECTS_SQL,
     "merged_log_text": logs.MERGED_LOG_TEXT_SQL,
