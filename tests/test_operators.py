@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from vinledger.operators.asof import asof_join, time_bucket
+from vinledger.operators.asof import asof_join, bucket_seconds_for, time_bucket
 from vinledger.operators.ordered import ordered_scan
 from vinledger.operators.running import running_total
 
@@ -108,3 +108,14 @@ def test_ordered_scan_across_blocks(spark):
         assert (r["rank"], r.v_before, r.prev_flag) == (i, acc, prev)
         acc += src[2]
         prev = src[3]
+
+
+def test_bucket_width_follows_the_densest_key(spark):
+    # Key "hot": 3,600 rows over one hour (1 row/s); key "cold": 2 rows a day apart.
+    hot = [("hot", BASE + dt.timedelta(seconds=s)) for s in range(3600)]
+    cold = [("cold", BASE), ("cold", BASE + dt.timedelta(days=1))]
+    df = spark.createDataFrame(hot + cold, "k string, t timestamp_ntz")
+    assert bucket_seconds_for(df, "k", "t", rows_per_bucket=600) == 600
+    assert bucket_seconds_for(df, "k", "t", rows_per_bucket=10, shortest=60) == 60
+    assert bucket_seconds_for(df.filter("k = 'cold'"), "k", "t", rows_per_bucket=10,
+                              longest=3600) == 3600

@@ -16,7 +16,7 @@ from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import (iso_week, quarter_label, seconds_between,
                                          strip_unicode)
-from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, asof_join
+from vinledger.operators.asof import asof_join, bucket_seconds_for
 from vinledger.plans.catalog import LEDGER_CATALOG_COLUMNS
 from vinledger.plans.quotes import priceable_quotes
 
@@ -47,17 +47,21 @@ def attach_catalog(trades: DataFrame, catalog_flat: DataFrame) -> DataFrame:
 
 
 def price_trades(trades: DataFrame, quotes: DataFrame,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int | None = None) -> DataFrame:
     """Trades with a time, each with the latest quote of its SKU at or before it.
 
     Adds price_time and market_price (both NULL without an earlier quote).
     Among quotes of equal time the greatest quote_id, then price, wins; a
-    picked quote without a price leaves the trade unpriced.
+    picked quote without a price leaves the trade unpriced.  Without a
+    ``bucket_seconds``, the time buckets are sized from the quote density
+    of the busiest SKU.
     """
     timed = trades.filter(F.col("timestamp").isNotNull())
     q = priceable_quotes(quotes).select(
         "sku", F.col("timestamp").alias("price_time"), "quote_id",
         F.col("price_usd").alias("market_price"))
+    if bucket_seconds is None:
+        bucket_seconds = bucket_seconds_for(q, "sku", "price_time")
     joined = asof_join(timed, q, "sku", "timestamp", "price_time", ["market_price"],
                        tie_cols=["quote_id", "market_price"], bucket_seconds=bucket_seconds,
                        out="quote")
