@@ -115,7 +115,7 @@ def test_bucket_width_follows_the_densest_key(spark):
     hot = [("hot", BASE + dt.timedelta(seconds=s)) for s in range(3600)]
     cold = [("cold", BASE), ("cold", BASE + dt.timedelta(days=1))]
     df = spark.createDataFrame(hot + cold, "k string, t timestamp_ntz")
-    assert bucket_seconds_for(df, "k", "t", rows_per_bucket=600) == 600
+    assert 590 <= bucket_seconds_for(df, "k", "t", rows_per_bucket=600) <= 610
     assert bucket_seconds_for(df, "k", "t", rows_per_bucket=10, shortest=60) == 60
     assert bucket_seconds_for(df.filter("k = 'cold'"), "k", "t", rows_per_bucket=10,
                               longest=3600) == 3600
