@@ -84,13 +84,13 @@ def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame
                 at, key, text = find_anchors(joined, window)
                 found.append((key, ids[part][text], at - joined.starts[text]))
             key, doc, place = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((doc, key))
+            order = np.argsort(key)
             key, doc, place = key[order], doc[order], place[order]
             first = _runs(key)
             if not len(first):
                 continue
-            run = np.repeat(np.arange(len(first)), np.diff(first, append=len(key)))
-            known = (np.maximum.reduceat(doc, first) > doc[first])[run]      # several documents of this task
+            several = np.maximum.reduceat(doc, first) > np.minimum.reduceat(doc, first)
+            known = np.repeat(several, np.diff(first, append=len(key)))      # by documents of this task
             sent = ~known
             sent[first] = True
             kind = np.where(known, 1, 0).astype(np.uint8)
@@ -106,13 +106,14 @@ def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         key, doc = _unpacked(rows["key"], np.uint64), _unpacked(rows["doc"], np.int64)
         place, known = _unpacked(rows["place"], np.int32), _unpacked(rows["known"], np.uint8)
-        order = np.lexsort((doc, key))
+        order = np.argsort(key)
         key, doc, place, known = key[order], doc[order], place[order], known[order]
         first = _runs(key)
         if len(first):
-            run = np.repeat(np.arange(len(first)), np.diff(first, append=len(key)))
-            several = (np.maximum.reduceat(doc, first) > doc[first]) | (np.maximum.reduceat(known, first) > 0)
-            doc, place = doc[several[run]], place[several[run]]
+            several = ((np.maximum.reduceat(doc, first) > np.minimum.reduceat(doc, first))
+                       | (np.maximum.reduceat(known, first) > 0))
+            held = np.repeat(several, np.diff(first, append=len(key)))
+            doc, place = doc[held], place[held]
         doc = np.concatenate((doc, _unpacked(rows["more_doc"], np.int64)))
         place = np.concatenate((place, _unpacked(rows["more_place"], np.int32)))
         packed = _packed(doc, places=place) if len(doc) else pd.DataFrame({"bucket": [], "places": []})
@@ -182,12 +183,12 @@ def repeated_spans(documents: DataFrame, window: int, buckets: int) -> DataFrame
             several = np.repeat(np.diff(groups, append=len(first)) > 1, np.diff(groups, append=len(first)))
             chosen = np.flatnonzero(several)
             if len(chosen):
-                holders = smallest_holders(strings[order[first[chosen]]], doc[first[chosen]], window)
+                holders = smallest_holders(strings[order[first[chosen]]], doc[first[chosen]], side + 1, window)
                 number = np.full(len(first), -1)
                 number[chosen] = np.arange(len(chosen))
                 rest = np.flatnonzero(~later & several[run])
                 start = span[rest, 2:] - side + np.arange(side + 1)
-                repeated = ((holders[number[run[rest]], :side + 1] < doc[rest, None])
+                repeated = ((holders[number[run[rest]]] < doc[rest, None])
                             & (start >= span[rest, :1]) & (start + window <= span[rest, 1:2]))
                 row, column = np.nonzero(repeated)
                 docs.append(doc[rest][row])
