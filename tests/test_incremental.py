@@ -97,3 +97,14 @@ def test_quote_history_in_any_order(spark, small_tables):
         assert history.merge(m, prices.filter(month == m))
     assert not history.merge(months[0], prices.filter(month == months[0]))
     assert _same(history.current(), quotes.quote_dedup(inputs.quotes))
+
+
+def test_file_that_arrives_out_of_order_is_not_dropped(spark, small_tables):
+    inputs = jobs.Inputs(spark, small_tables)
+    engine = IncrementalLedger(spark, work_dir(spark, "test-order"), inputs.catalog, inputs.quotes)
+    number = F.regexp_extract("file_name", patterns.FILE_NUMBER, 1).cast("int")
+    one, two, *_, last = sorted(r.n for r in inputs.log_files.select(number.alias("n")).collect())
+    assert engine.fold(inputs.log_files.filter(number.isin(one, last)))
+    assert engine.fold(inputs.log_files.filter(number == one)) is None
+    with pytest.raises(ValueError, match="arrived after"):
+        engine.fold(inputs.log_files.filter(number.isin(one, two)))

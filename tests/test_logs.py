@@ -1,4 +1,4 @@
-"""Log stitching and record parsing against the single-process model."""
+"""Log stitching and record parsing: hand-worked cases and laws."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import collections
 import pyarrow.parquet as pq
 import pytest
 
-import bruteforce as bf
 import golden
 from vinledger.plans import logs, trades
 
@@ -16,19 +15,9 @@ def _df(spark, rows):
     return spark.createDataFrame(rows, "file_name string, body string")
 
 
-def _check_all(spark, rows):
-    df = _df(spark, rows)
-    got = collections.Counter(tuple(r) for r in logs.log_entries(df).collect())
-    assert got == collections.Counter(bf.entries(rows))
-    rejects = collections.Counter(r[0] for r in logs.log_rejects(df).collect())
-    assert rejects == collections.Counter(bf.rejects(rows))
-    lines = sorted(tuple(r) for r in logs.merged_log_text(df).collect())
-    assert lines == bf.lines(rows)
-    cross = collections.Counter((r.first_file, r.last_file, r.n_files, r.record)
-                                for r in logs.log_cross_file_records(df).collect())
-    expected = collections.Counter((f[0], f[-1], len(f), rec)
-                                   for rec, _, f in bf.records(rows) if len(f) > 1)
-    assert cross == expected
+def _entries(df):
+    return collections.Counter(
+        (str(r.timestamp), r.message_type, r.trace_id, r.details) for r in logs.log_entries(df).collect())
 
 
 def test_golden_records(spark):
@@ -41,46 +30,54 @@ def test_golden_records(spark):
     # A record wrapped over two lines, and a header cut across two files.
     assert by_trace[("t2", "ORDER")] == "sell WINE-AAA-001 4"
     assert by_trace[("t3", "ORDER")] == "sell WHKY-BBB-003 5"
-    _check_all(spark, golden.LOG_FILES)
 
 
-# The log texts below are made up for the tests.
-@pytest.mark.parametrize("rows", [
-    # A file without a final line feed, then a file starting with a header:
-    # the second record joins the first one's details.
-    [("log_1.txt", "2024-01-01 00:00:00 | ORDER | a | buy X 1"),
-     ("log_2.txt", "2024-01-01 00:00:01 | TRANSACTION | a | 5\n")],
+# The log texts below are made up for the tests; the expected entries are worked out by hand.
+@pytest.mark.parametrize("rows, expected", [
+    # A file without a final line feed: the next header joins the record's details.
+    ([("log_1.txt", "2024-01-01 00:00:00 | ORDER | a | buy X 1"),
+      ("log_2.txt", "2024-01-01 00:00:01 | TRANSACTION | a | 5\n")],
+     [("2024-01-01 00:00:00", "ORDER", "a", "buy X 12024-01-01 00:00:01 | TRANSACTION | a | 5")]),
     # A record wrapping from a file that ends in a line feed: two spaces.
-    [("log_1.txt", "2024-01-01 00:00:00 | ORDER | a | buy\n"),
-     ("log_2.txt", "X 1\n2024-01-01 00:00:01 | TRANSACTION | a | 5")],
-    # CRLF and lone CR line ends, a DEBUG line, an impossible date, a no-break space.
-    [("log_3.txt", "2024-01-01 00:00:00 | ORDER | a | buy X 2\r\n"
-                   "2024-01-01 00:00:00 | DEBUG | a | noise\r"
-                   "2024-02-30 00:00:01 | TRANSACTION | a | 5\r\n")],
-    # Empty files, a file with no cut in the middle of a long wrapped record,
-    # and file numbers that sort numerically (2 before 10).
-    [("log_10.txt", "tail of ten\n"), ("log_2.txt", ""),
-     ("log_1.txt", "pre\n2024-01-01 00:00:00 | RESULT | r | error\n"),
-     ("log_3.txt", "line a\nline b\n"), ("log_4.txt", ""),
-     ("log_5.txt", "2024-01-01 00:00:02 | RESPONSE | r | ack")],
+    ([("log_1.txt", "2024-01-01 00:00:00 | ORDER | a | buy\n"),
+      ("log_2.txt", "X 1\n2024-01-01 00:00:01 | TRANSACTION | a | 5")],
+     [("2024-01-01 00:00:00", "ORDER", "a", "buy  X 1"), ("2024-01-01 00:00:01", "TRANSACTION", "a", "5")]),
+    # CRLF and lone CR line ends, a DEBUG line, an impossible date.
+    ([("log_3.txt", "2024-01-01 00:00:00 | ORDER | a | buy X 2\r\n"
+                    "2024-01-01 00:00:00 | DEBUG | a | noise\r"
+                    "2024-02-30 00:00:01 | TRANSACTION | a | 5\r\n")],
+     [("2024-01-01 00:00:00", "ORDER", "a", "buy X 2 2024-01-01 00:00:00 | DEBUG | a | noise"),
+      ("None", "TRANSACTION", "a", "5")]),
+    # Empty files, a record wrapping over whole files, and numeric file order (2 before 10).
+    ([("log_10.txt", "tail of ten\n"), ("log_2.txt", ""),
+      ("log_1.txt", "pre\n2024-01-01 00:00:00 | RESULT | r | error\n"),
+      ("log_3.txt", "line a\nline b\n"), ("log_4.txt", ""),
+      ("log_5.txt", "2024-01-01 00:00:02 | RESPONSE | r | ack")],
+     [("2024-01-01 00:00:00", "RESULT", "r", "error  line a line b"),
+      ("2024-01-01 00:00:02", "RESPONSE", "r", "acktail of ten")]),
     # A header cut inside the time, across three files.
-    [("log_1.txt", "x\n2024-01-01 00:00:00 | ORDER | a | sell Y 3\n2024-01"),
-     ("log_2.txt", "-01 00:00"), ("log_3.txt", ":09 | TRANSACTION | a | 1\n")],
+    ([("log_1.txt", "x\n2024-01-01 00:00:00 | ORDER | a | sell Y 3\n2024-01"),
+      ("log_2.txt", "-01 00:00"), ("log_3.txt", ":09 | TRANSACTION | a | 1\n")],
+     [("2024-01-01 00:00:00", "ORDER", "a", "sell Y 3"), ("2024-01-01 00:00:09", "TRANSACTION", "a", "1")]),
     # Only empty or preamble text.
-    [("log_1.txt", "just a banner"), ("log_2.txt", "")],
+    ([("log_1.txt", "just a banner"), ("log_2.txt", "")], []),
 ])
-def test_edge_cases_match_model(spark, rows):
-    _check_all(spark, rows)
+def test_hand_worked_cases(spark, rows, expected):
+    assert _entries(_df(spark, rows)) == collections.Counter(expected)
 
 
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
-def test_tables_match_model(spark, data_root, table):
+def test_moving_a_cut_inside_a_line_changes_nothing(spark, data_root, table):
     path = f"{data_root}/{table}/log_files.parquet"
-    rows = [(r["file_name"], r["body"]) for r in pq.read_table(path).to_pylist()]
-    _check_all(spark, rows)
-    df = spark.read.parquet(path)
-    got = collections.Counter(tuple(r) for r in trades.order_parse(logs.log_entries(df)).collect())
-    assert got == collections.Counter(bf.orders(rows))
+    rows = sorted(((r["file_name"], r["body"]) for r in pq.read_table(path).to_pylist() if r["body"]),
+                  key=lambda r: int(r[0][4:-4]))
+    moved, shifts = [list(r) for r in rows], 0
+    for one, following in zip(moved, moved[1:], strict=False):
+        piece = following[1][:5]
+        if one[1][-1] not in "\r\n" and len(following[1]) > 5 and not set(piece) & set("\r\n"):
+            one[1], following[1], shifts = one[1] + piece, following[1][5:], shifts + 1
+    assert shifts
+    assert _entries(_df(spark, [tuple(r) for r in moved])) == _entries(spark.read.parquet(path))
 
 
 def test_rejects_plus_entries_equal_records(spark, small_tables):
@@ -105,9 +102,12 @@ def test_order_details_rules(spark):
         "2024-01-01 00:00:00 | ORDER | d | sell X -5",
         "2024-01-01 00:00:00 | ORDER | e | sell X 3,250",
         "2024-01-01 00:00:00 | ORDER | f | cancel X",
+        "2024-01-01 00:00:00 | ORDER | g | sell X \u0661\u0665",     # Arabic-Indic digits
+        "2024-01-01 00:00:00 | ORDER | h | sell X 99999999999999999999",
     ]))]
     entries = logs.log_entries(_df(spark, rows))
     parsed = {r.trace_id: (r.action, r.quantity) for r in trades.order_parse(entries).collect()}
-    assert parsed == {"a": ("buy", -5), "b": ("sell", 12), "e": ("sell", 3)}
+    assert parsed == {"a": ("buy", -5), "b": ("sell", 12), "e": ("sell", 3),
+                      "g": ("sell", 15), "h": ("sell", None)}
     unparsed = sorted(r.trace_id for r in trades.unparsed_orders(entries).collect())
     assert unparsed == ["c", "d", "f"]

@@ -42,3 +42,11 @@ def test_lines_keep_order_and_empty_lines(spark):
     path = work_dir(spark, "test-lines")
     write_lines(df, path)
     assert [r.value for r in read_lines(spark, path).collect()] == [t for _, t in lines]
+
+
+def test_csv_keeps_text_that_looks_like_null(spark, tmp_path):
+    rows = [("\\N",), (None,), ("\\\\N",), ("",), ("a\\b",)]
+    df = spark.createDataFrame(rows, "text string")
+    write_csv(df, str(tmp_path / "out"))
+    got = {r.text for r in read_csv(spark, str(tmp_path / "out"), "text string").collect()}
+    assert got == {r[0] for r in rows}
