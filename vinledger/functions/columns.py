@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,14 @@ def exact_sum(c: str | Column) -> Column:
 def sum_or_zero(c: str | Column) -> Column:
     """``exact_sum`` that yields 0.0 when every value is NULL."""
     return F.coalesce(exact_sum(c), F.lit(0.0))
+
+
+#: Decimal digits of every script but ASCII, and their values.
+OTHER_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isdecimal())
+OTHER_DIGIT_VALUES = "".join(str(int(c)) for c in OTHER_DIGITS)
+
+
+def ascii_digits(digits: Column) -> Column:
+    """``digits`` with the decimal digits of other scripts written as 0-9."""
+    return F.when(digits.rlike(r"^[0-9]*\z"), digits).otherwise(
+        F.translate(digits, OTHER_DIGITS, OTHER_DIGIT_VALUES))

@@ -34,10 +34,10 @@ QUOTE_SUFFIX = r"-\d+\z"
 EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
 # Catalog codes: category, three capital letters, digits.
-CATALOG_CODE = r"^(WINE|WHKY|BRBN)-[A-Z]{3}-[0-9]+$"
+CATALOG_CODE = r"^(WINE|WHKY|BRBN)-[A-Z]{3}-[0-9]+\z"
 
 # Catalog code prefix and the category name it implies.
 CATEGORY_BY_PREFIX = {"WINE": "Wine", "WHKY": "Whisky", "BRBN": "Bourbon"}
 
 # A booked TRANSACTION amount once 'USD ', blanks and commas are removed.
-AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"

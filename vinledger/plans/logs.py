@@ -134,27 +134,18 @@ def trace_latency(entries: DataFrame) -> DataFrame:
             .withColumn("latency_seconds", latency.cast("long")))
 
 
-def approx_distinct_traces_daily(entries: DataFrame, rsd: float = 0.01,
-                                 exact_below: int = 1000) -> DataFrame:
+def approx_distinct_traces_daily(entries: DataFrame, log_entries: int = 14) -> DataFrame:
     """Entries per day and an estimate of the distinct trace IDs that day.
 
-    One pass builds a HyperLogLog++ sketch per day (``approx_count_distinct``
-    with relative standard deviation ``rsd``), merged map-side, so no
-    (day, trace) shuffle is needed for busy days.  Days whose estimate is
-    below ``exact_below`` are recounted exactly, as sketches are least
-    reliable on small sets; only those days' rows take part in the recount.
+    One pass builds a theta sketch of ``2**log_entries`` values per day, merged
+    map-side, so no (day, trace) shuffle is needed.  Up to that many IDs the
+    sketch is exact; beyond, its standard error is below 1%.
     """
-    dated = entries.filter(F.col("timestamp").isNotNull()) \
-                   .select(F.to_date("timestamp").alias("day"), "trace_id")
-    estimated = dated.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_entries"),
-        F.approx_count_distinct("trace_id", rsd).alias("estimate"))
-    small_days = estimated.filter(F.col("estimate") < exact_below).select("day")
-    exact = (dated.join(small_days, "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct("trace_id").alias("exact")))
-    return (estimated.join(exact, "day", "left")
-            .select("day", F.col("n_entries").cast("long"),
-                    F.coalesce("exact", "estimate").cast("long").alias("distinct_traces")))
+    return (entries.filter(F.col("timestamp").isNotNull())
+            .groupBy(F.to_date("timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).cast("long").alias("n_entries"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("trace_id", log_entries))
+                 .cast("long").alias("distinct_traces")))
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

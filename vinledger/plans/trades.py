@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
+from vinledger.functions.columns import ascii_digits
 from vinledger.plans.logs import ENTRY_COLUMNS
 
 ORDER_COLUMNS = ENTRY_COLUMNS + ["action", "sku", "quantity"]
@@ -26,12 +27,13 @@ def order_parse(entries: DataFrame) -> DataFrame:
 
     The first match of '(buy|sell) <sku> <digits>' anywhere in the details
     counts, with Unicode white space and digits; entries without one are
-    dropped (see ``unparsed_orders``).
+    dropped (see ``unparsed_orders``).  A quantity too long for a 64-bit
+    integer is null.
     """
     details = F.col("details")
     parsed = order_entries(entries).filter(details.rlike(patterns.ORDER_DETAILS))
     action = F.regexp_extract(details, patterns.ORDER_DETAILS, 1)
-    qty = F.regexp_extract(details, patterns.ORDER_DETAILS, 3).cast("long")
+    qty = ascii_digits(F.regexp_extract(details, patterns.ORDER_DETAILS, 3)).try_cast("long")
     return parsed.select(
         *ENTRY_COLUMNS,
         action.alias("action"),
