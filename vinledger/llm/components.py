@@ -75,3 +75,19 @@ def deal_blocks(members: DataFrame, block: str, member: str, parts: str) -> Data
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("other", parts)
     )
+
+
+def among(rows: DataFrame, column: str, members: DataFrame, member: str) -> DataFrame:
+    """Rows whose integer ``column`` is among ``members``, before they are shuffled.
+
+    The members are sent as bitmaps, one bit for each number, so Spark can
+    broadcast far more of them than as rows.  They are written first, so that
+    their size is known when the join is planned; beyond its limit Spark joins
+    by shuffling instead.
+    """
+    bitmaps = cut_lineage(members.select(F.bitmap_bucket_number(member).alias("bitmap_no"), F.col(member).alias("value"))
+                          .groupBy("bitmap_no").agg(F.bitmap_construct_agg(F.bitmap_bit_position("value")).alias("bitmap")), "bitmaps")
+    bit = F.bitmap_bit_position(column)
+    byte = F.conv(F.hex(F.substring("bitmap", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10)
+    return (rows.join(bitmaps, F.bitmap_bucket_number(column) == F.col("bitmap_no"))
+            .where(F.getbit(byte.cast("long"), (bit % 8).cast("int")) == 1).drop("bitmap_no", "bitmap"))

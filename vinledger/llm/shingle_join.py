@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.llm.components import connected_components, deal_blocks, local_components
+from vinledger.llm.components import among, connected_components, deal_blocks, local_components
 from vinledger.llm.text_hash import batches_of, mix, shingles
 from vinledger.session import cut_lineage
 
@@ -234,7 +234,8 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80,
         return pd.DataFrame({"first_id": ids, "n": links, "root": roots})
 
     compared = cut_lineage(
-        documents.select(F.col("doc_id").alias("first_id"), "text").join(dealt, "first_id")
+        among(documents.select(F.col("doc_id").alias("first_id"), "text"), "first_id", members, "first_id")
+        .join(dealt, "first_id")
         .dropDuplicates(["first_id", "task", "block", "low", "high"])
         .groupBy("task").applyInPandas(compare, "first_id long, n long, root long"), "compared")
     groups = connected_components(compared.select(F.col("first_id").alias("a"), F.col("root").alias("b")))
