@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +63,26 @@ def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _packed(bucket: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, the first byte of every value first, then the second, ..."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.dtype.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unsqueeze(values: pd.Series, kind: type) -> np.ndarray:
+    """The values of all rows that ``_squeeze`` made; empty rows hold none."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(zstandard.decompress(v), dtype=np.uint8).reshape(size, -1).T.tobytes() for v in values if v]
+    return np.frombuffer(b"".join(parts), dtype=kind)
+
+
+def _packed(bucket: np.ndarray, squeeze: bool = False, **columns: np.ndarray) -> pd.DataFrame:
     """One row per bucket with the bytes of each column's values."""
     order = np.argsort(bucket, kind="stable")
     present, cuts = np.unique(bucket[order], return_index=True)
+    to_bytes = _squeeze if squeeze else np.ndarray.tobytes
     return pd.DataFrame({"bucket": present.astype(np.int64)} | {
-        name: [part.tobytes() for part in np.split(values[order], cuts[1:])] for name, values in columns.items()})
+        name: [to_bytes(part) for part in np.split(values[order], cuts[1:])] for name, values in columns.items()})
 
 
 def _unpacked(values: pd.Series, kind: type) -> np.ndarray:
@@ -95,7 +110,7 @@ def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame
             sent[first] = True
             kind = np.where(known, 1, 0).astype(np.uint8)
             bucket = ((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            yield _packed(bucket[sent], key=key[sent], doc=doc[sent], place=place[sent].astype(np.int32),
+            yield _packed(bucket[sent], squeeze=True, key=key[sent], doc=doc[sent], place=place[sent].astype(np.int32),
                           known=kind[sent]).assign(more_doc=b"", more_place=b"")
             rest = known & ~sent
             if rest.any():
@@ -104,8 +119,8 @@ def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame
                         ["bucket", "key", "doc", "place", "known", "more_doc", "more_place"]]
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        key, doc = _unpacked(rows["key"], np.uint64), _unpacked(rows["doc"], np.int64)
-        place, known = _unpacked(rows["place"], np.int32), _unpacked(rows["known"], np.uint8)
+        key, doc = _unsqueeze(rows["key"], np.uint64), _unsqueeze(rows["doc"], np.int64)
+        place, known = _unsqueeze(rows["place"], np.int32), _unsqueeze(rows["known"], np.uint8)
         order = np.argsort(key)
         key, doc, place, known = key[order], doc[order], place[order], known[order]
         first = _runs(key)
@@ -119,18 +134,25 @@ def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame
         packed = _packed(doc, places=place) if len(doc) else pd.DataFrame({"bucket": [], "places": []})
         return packed.rename(columns={"bucket": "of"})
 
-    return (documents.mapInPandas(find, "bucket long, key binary, doc binary, place binary, known binary, "
+    return (documents.select("doc_id", "text").mapInPandas(find, "bucket long, key binary, doc binary, place binary, known binary, "
                                         "more_doc binary, more_place binary")
             .groupBy("bucket").applyInPandas(match, "of long, places binary"))
 
 
-def repeated_spans(documents: DataFrame, window: int, buckets: int) -> DataFrame:
-    """``of`` (doc_id) and packed ``spans`` (first and last byte) that repeat an earlier document."""
+def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """``of`` (doc_id) and packed ``spans`` (first and last byte) that repeat an earlier document.
+
+    ``texts`` is joined as a left side without a filter, as in
+    ``remove_repeats``, so that Spark shuffles the texts once for both joins.
+    """
     side = window - GRAM
     width = window + side
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[batch["places"].notna()]
+            if batch.empty:
+                continue
             texts, ids, found = batch["text"].tolist(), batch["doc_id"].to_numpy(np.int64), []
             places = [np.frombuffer(b"".join(p), dtype=np.int32) for p in batch["places"]]
             for part in batches_of(texts, CHUNK):
@@ -160,15 +182,26 @@ def repeated_spans(documents: DataFrame, window: int, buckets: int) -> DataFrame
                         anchor=b"", content=b"", doc=b"", span=b"", strings=b"")[COLUMNS]
             anchor, content, doc, low, high, at, strings = (np.concatenate(x) for x in zip(*found, strict=True))
             if len(anchor):
+                # Once more for the whole batch: only the first document's copy is compared with other tasks'.
+                order = np.lexsort((doc, content))
+                first = _runs(content[order])
+                own = doc[order] == np.repeat(doc[order][first], np.diff(first, append=len(order)))
+                keep, gone = order[own], order[~own]
+                if len(gone):
+                    yield _packed(doc[gone] % buckets, more_doc=doc[gone],
+                                  more=np.stack((low, high), axis=1)[gone]).assign(
+                        anchor=b"", content=b"", doc=b"", span=b"", strings=b"")[COLUMNS]
+                anchor, content, doc, low, high, at, strings = (
+                    x[keep] for x in (anchor, content, doc, low, high, at, strings))
                 bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                yield _packed(bucket, anchor=anchor, content=content, doc=doc,
-                              span=np.stack((low, high, at), axis=1), strings=strings).assign(
+                yield _packed(bucket, squeeze=True, anchor=anchor, content=content, doc=doc,
+                              span=np.stack((low, high, at), axis=1).astype(np.int32), strings=strings).assign(
                                   more_doc=b"", more=b"")[COLUMNS]
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        anchor, content = _unpacked(rows["anchor"], np.uint64), _unpacked(rows["content"], np.uint64)
-        doc, span = _unpacked(rows["doc"], np.int64), _unpacked(rows["span"], np.int64).reshape(-1, 3)
-        strings = _unpacked(rows["strings"], np.uint8).reshape(-1, width)
+        anchor, content = _unsqueeze(rows["anchor"], np.uint64), _unsqueeze(rows["content"], np.uint64)
+        doc, span = _unsqueeze(rows["doc"], np.int64), _unsqueeze(rows["span"], np.int32).astype(np.int64).reshape(-1, 3)
+        strings = _unsqueeze(rows["strings"], np.uint8).reshape(-1, width)
         docs, spans = [_unpacked(rows["more_doc"], np.int64)], [_unpacked(rows["more"], np.int64).reshape(-1, 2)]
         if len(anchor):
             order = np.lexsort((doc, content, anchor))
@@ -198,8 +231,9 @@ def repeated_spans(documents: DataFrame, window: int, buckets: int) -> DataFrame
             return pd.DataFrame({"of": [], "spans": []})
         return _by_document(doc, span)
 
-    held = shared_anchors(documents, window, buckets).groupBy("of").agg(F.collect_list("places").alias("places"))
-    return (documents.join(held, F.col("doc_id") == F.col("of")).select("doc_id", "text", "places")
+    known = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window))
+    held = shared_anchors(known, window, buckets).groupBy("of").agg(F.collect_list("places").alias("places"))
+    return (texts.join(held, F.col("doc_id") == F.col("of"), "left")
             .mapInPandas(surroundings, "bucket long, anchor binary, content binary, doc binary, span binary, "
                                        "strings binary, more_doc binary, more binary")
             .groupBy("bucket").applyInPandas(settle, "of long, spans binary"))
@@ -239,10 +273,9 @@ def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...
     document and keep what only they hold.  Rows without an id stay whole.  An
     empty table gives no rows.
     """
-    texts = documents.select("doc_id", "text")
-    known = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window))
-    total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = repeated_spans(known, window, max(64, total // 4_000_000)).groupBy("of").agg(
+    texts = documents.select("doc_id", "text", *carry)
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spans = repeated_spans(texts, window, max(64, total // 4_000_000)).groupBy("of").agg(
         F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,6 +295,6 @@ def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...
 
     kinds = dict(documents.dtypes)
     carried = "".join(f"{name} {kinds[name]}, " for name in carry)
-    return documents.select("doc_id", "text", *carry).join(spans, F.col("doc_id") == F.col("of"), "left").select(
+    return texts.join(spans, F.col("doc_id") == F.col("of"), "left").select(
         "doc_id", "text", "spans", *carry).mapInPandas(
         cut, f"doc_id long, {carried}rest binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
