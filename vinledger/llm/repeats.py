@@ -177,8 +177,8 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
                 found.append((anchor[keep], content[keep], ids[part][text][keep], (low - start)[keep],
                               (high - start)[keep], (at - start)[keep], strings))
                 if len(gone):
-                    spans = np.stack((low - start, high - start), axis=1)[gone].astype(np.int64)
-                    yield _packed(ids[part][text][gone] % buckets, more_doc=ids[part][text][gone], more=spans).assign(
+                    names, spans = merge_spans(ids[part][text][gone], np.stack((low - start, high - start), axis=1)[gone])
+                    yield _packed(names % buckets, more_doc=names, more=spans).assign(
                         anchor=b"", content=b"", doc=b"", span=b"", strings=b"")[COLUMNS]
             anchor, content, doc, low, high, at, strings = (np.concatenate(x) for x in zip(*found, strict=True))
             if len(anchor):
@@ -188,8 +188,8 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
                 own = doc[order] == np.repeat(doc[order][first], np.diff(first, append=len(order)))
                 keep, gone = order[own], order[~own]
                 if len(gone):
-                    yield _packed(doc[gone] % buckets, more_doc=doc[gone],
-                                  more=np.stack((low, high), axis=1)[gone]).assign(
+                    names, spans = merge_spans(doc[gone], np.stack((low, high), axis=1)[gone])
+                    yield _packed(names % buckets, more_doc=names, more=spans).assign(
                         anchor=b"", content=b"", doc=b"", span=b"", strings=b"")[COLUMNS]
                 anchor, content, doc, low, high, at, strings = (
                     x[keep] for x in (anchor, content, doc, low, high, at, strings))
@@ -275,7 +275,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...
     """
     texts = documents.select("doc_id", "text", *carry)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = repeated_spans(texts, window, max(64, total // 4_000_000)).groupBy("of").agg(
+    spans = repeated_spans(texts, window, max(64, total // 1_500_000)).groupBy("of").agg(
         F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
