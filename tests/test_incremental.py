@@ -103,7 +103,8 @@ def test_file_that_arrives_out_of_order_is_not_dropped(spark, small_tables):
     inputs = jobs.Inputs(spark, small_tables)
     engine = IncrementalLedger(spark, work_dir(spark, "test-order"), inputs.catalog, inputs.quotes)
     number = F.regexp_extract("file_name", patterns.FILE_NUMBER, 1).cast("int")
-    one, two, *_, last = sorted(r.n for r in inputs.log_files.select(number.alias("n")).collect())
+    filled = inputs.log_files.filter(F.length("body") > 0)     # empty files add nothing in any order
+    one, two, *_, last = sorted(r.n for r in filled.select(number.alias("n")).collect())
     assert engine.fold(inputs.log_files.filter(number.isin(one, last)))
     assert engine.fold(inputs.log_files.filter(number == one)) is None
     with pytest.raises(ValueError, match="arrived after"):
