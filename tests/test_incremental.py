@@ -13,7 +13,8 @@ from vinledger.session import work_dir
 from vinledger.streaming.incremental import IncrementalLedger
 from vinledger.streaming.quote_history import QuoteHistory
 from vinledger.streaming.resume import published_ledger, run_resumable_ledger
-from vinledger.streaming.streams import hourly_order_flow, order_flow_engine, order_flow_totals
+from vinledger.streaming.streams import (hourly_order_flow, latest_snapshot, order_flow_engine, order_flow_totals,
+                                         read_quote_stream, start_latest_price_stream)
 
 
 def _same(a, b):
@@ -79,8 +80,7 @@ def test_resumable_run_with_stops(spark, small_tables):
 
 def test_hourly_order_flow_totals(spark, small_tables):
     inputs = jobs.Inputs(spark, small_tables)
-    engine = order_flow_engine(spark, work_dir(spark, "test-hourly"), inputs.catalog,
-                               inputs.quotes)
+    engine = order_flow_engine(spark, work_dir(spark, "test-hourly"))
     number = F.regexp_extract("file_name", patterns.FILE_NUMBER, 1).cast("int")
     for n in sorted(r.n for r in inputs.log_files.select(number.alias("n")).collect()):
         engine.fold(inputs.log_files.filter(number == n))
@@ -109,3 +109,33 @@ def test_file_that_arrives_out_of_order_is_not_dropped(spark, small_tables):
     assert engine.fold(inputs.log_files.filter(number == one)) is None
     with pytest.raises(ValueError, match="arrived after"):
         engine.fold(inputs.log_files.filter(number.isin(one, two)))
+
+
+def _unfinished_write(spark, folder):
+    """Leave what Spark leaves behind when it stops while it writes to ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_temporary/0/task_1/part-00000")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path).close()
+
+
+def test_restart_after_a_stop_inside_a_marker(spark, small_tables):
+    inputs = jobs.Inputs(spark, small_tables)
+    root = work_dir(spark, "test-broken-markers")
+    _unfinished_write(spark, f"{root}/staged-marker/stopped")
+    _unfinished_write(spark, f"{root}/commits/batch=0/attempt=stopped")
+    _unfinished_write(spark, f"{root}/published-marker/stopped")
+    assert published_ledger(spark, root) is None
+    assert run_resumable_ledger(spark, inputs.log_files, inputs.catalog, inputs.quotes, root, files_per_batch=2)
+    assert _same(published_ledger(spark, root), inputs.ledger)
+
+
+def test_price_snapshot_of_a_replayed_batch(spark, small_tables):
+    prices = jobs.Inputs(spark, small_tables).market_prices
+    landing, out = work_dir(spark, "test-landing"), work_dir(spark, "test-snapshots")
+    prices.repartition(2).write.parquet(landing)
+    _unfinished_write(spark, f"{out}/batch-000000000000-stopped")
+    for attempt in range(2):      # the second stream, with a new checkpoint, replays batch 0
+        query = start_latest_price_stream(read_quote_stream(spark, landing, 9), out,
+                                          work_dir(spark, f"test-checkpoint-{attempt}"))
+        query.processAllAvailable()
+        query.stop()
+    assert latest_snapshot(spark, out).count() == latest_snapshot(spark, out).select("sku").distinct().count() > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import math
 
 import pytest
@@ -124,32 +125,51 @@ def test_heavy_hitters_meet_error_bounds(inputs):
     assert all(s in reported for s, c in counts.items() if c > kth + 0.002 * total)
 
 
-def test_fifo_margin_matches_unit_matching(inputs):
-    rows = (inputs.ledger.filter(F.col("sku").isNotNull() & F.col("action").isin("buy", "sell"))
+def unit_matching(legs):
+    """Matched units, revenue, cost and unpriced units of one SKU's (action, units, price) legs."""
+    stock, matched, revenue, cost, unpriced = collections.deque(), 0, 0.0, 0.0, 0
+    for action, units, price in legs:
+        if action == "buy":
+            stock.append([units, price])
+            continue
+        while units and stock:
+            taken = min(units, stock[0][0])
+            for side, p in (("revenue", price), ("cost", stock[0][1])):
+                unpriced += taken * (p is None)
+                revenue += taken * (p or 0) * (side == "revenue")
+                cost += taken * (p or 0) * (side == "cost")
+            matched, units, stock[0][0] = matched + taken, units - taken, stock[0][0] - taken
+            if not stock[0][0]:
+                stock.popleft()
+    return matched, revenue, cost, unpriced
+
+
+def check_margins(ledger):
+    rows = (ledger.filter(F.col("sku").isNotNull() & F.col("action").isin("buy", "sell"))
             .select("sku", "action", "timestamp", "trace_id", "quantity", "market_price").collect())
-    got = {r.sku: r for r in positions.fifo_realized_margin(inputs.ledger).collect()}
-    by_sku = collections.defaultdict(lambda: {"buy": [], "sell": []})
+    got = {r.sku: r for r in positions.fifo_realized_margin(ledger).collect()}
+    by_sku = collections.defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.timestamp, r.trace_id, r.quantity)):
-        by_sku[r.sku][r.action].append((abs(r.quantity), r.market_price))
+        by_sku[r.sku].append((r.action, abs(r.quantity), r.market_price))
+    assert got.keys() == by_sku.keys()
     for sku, legs in by_sku.items():
-        bought = sum(u for u, _ in legs["buy"])
-        sold = sum(u for u, _ in legs["sell"])
-        m = min(bought, sold)
-
-        def first_units(side):
-            value, left, unpriced = 0.0, m, 0
-            for units, price in legs[side]:
-                take = min(units, left)
-                left -= take
-                if price is None:
-                    unpriced += take
-                else:
-                    value += take * price
-            return value, unpriced
-
-        revenue, unpriced_sell = first_units("sell")
-        cost, unpriced_buy = first_units("buy")
+        matched, revenue, cost, unpriced = unit_matching(legs)
         r = got[sku]
-        assert (r.bought_units, r.sold_units, r.matched_units) == (bought, sold, m)
+        assert (r.matched_units, r.unpriced_matched_units) == (matched, unpriced)
         assert abs(r.matched_revenue - revenue) < 1e-4 and abs(r.matched_cost - cost) < 1e-4
-        assert r.unpriced_matched_units == unpriced_sell + unpriced_buy
+    return got
+
+
+def test_fifo_margin_matches_unit_matching(inputs):
+    check_margins(inputs.ledger)
+
+
+def test_sell_before_any_buy_stays_unmatched(spark):
+    day = datetime.datetime(2024, 1, 1)
+    legs = [("a", "sell", 0, 5), ("a", "buy", 1, -3), ("a", "sell", 2, 2), ("a", "sell", 3, 2), ("a", "sell", 3, 2),
+            ("a", "buy", 4, -9), ("b", "sell", 0, 4), ("b", "buy", 40, -4), ("c", "buy", 0, -1)]
+    ledger = spark.createDataFrame(
+        [(sku, action, day + datetime.timedelta(days=d), f"t{d}", q, 10.0 + d) for sku, action, d, q in legs],
+        "sku string, action string, timestamp timestamp_ntz, trace_id string, quantity bigint, market_price double")
+    got = check_margins(ledger)
+    assert {sku: r.matched_units for sku, r in got.items()} == {"a": 3, "b": 0, "c": 0}

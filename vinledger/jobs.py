@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
+from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS
 from vinledger.plans import catalog as cat
 from vinledger.plans import ledger as led
 from vinledger.plans import logs
@@ -23,7 +24,7 @@ from vinledger.plans import positions as pos
 from vinledger.plans import quotes as qt
 from vinledger.plans import reports as rep
 from vinledger.plans import trades as tr
-from vinledger.session import cut_lineage, work_dir
+from vinledger.session import cut_lineage, require_checkpoint_root, work_dir
 from vinledger.sources.tables import Tables
 from vinledger.streaming.incremental import IncrementalLedger
 from vinledger.streaming.quote_history import merge_by_delivery_month
@@ -77,6 +78,18 @@ class Inputs(Tables):
         return led.ledger_build(self.trades(), self.catalog, self.quotes)
 
 
+    @cached_property
+    def brand_ledger(self) -> DataFrame:
+        """Ledger rows of the brand ranking's weeks: trades are filtered before they are priced."""
+        return led.ledger_build(rep.brand_window_trades(self.trades()), self.catalog, self.quotes)
+
+    @cached_property
+    def unpriced_ledger(self) -> DataFrame:
+        """The ledger for jobs that use no price: a given bucket width needs no look at the
+        quotes, and Spark drops the as-of join from their plans."""
+        return led.ledger_build(self.trades(), self.catalog, self.quotes, DEFAULT_BUCKET_SECONDS)
+
+
 # --- log jobs -------------------------------------------------------------
 
 def log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,33 +255,33 @@ def quote_age_at_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports --------------------------------------------------------------
 
 def region_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.region_volume(Inputs(spark, tables_dir).ledger)
+    return rep.region_volume(Inputs(spark, tables_dir).unpriced_ledger)
 
 
 def top_region_per_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.top_region_per_sku(rep.region_volume(Inputs(spark, tables_dir).ledger))
+    return rep.top_region_per_sku(rep.region_volume(Inputs(spark, tables_dir).unpriced_ledger))
 
 
 def brand_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.brand_ranking(Inputs(spark, tables_dir).ledger)
+    return rep.brand_ranking(Inputs(spark, tables_dir).brand_ledger)
 
 
 def top_two_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.top_brands(rep.brand_ranking(Inputs(spark, tables_dir).ledger), k=2)
+    return rep.top_brands(rep.brand_ranking(Inputs(spark, tables_dir).brand_ledger), k=2)
 
 
 def brand_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranking = rep.brand_ranking(Inputs(spark, tables_dir).ledger)
+    ranking = rep.brand_ranking(Inputs(spark, tables_dir).brand_ledger)
     return rep.brand_headline(rep.top_brands(ranking, k=2))
 
 
 def ending_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
-    return rep.ending_inventory(inputs.ledger, inputs.watchlist)
+    return rep.ending_inventory(inputs.unpriced_ledger, inputs.watchlist)
 
 
 def ending_inventory_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.ending_inventory_all(Inputs(spark, tables_dir).ledger)
+    return rep.ending_inventory_all(Inputs(spark, tables_dir).unpriced_ledger)
 
 
 def brand_quarter_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,26 +315,26 @@ def country_quarter_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- positions ------------------------------------------------------------
 
 def running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.running_position(Inputs(spark, tables_dir).ledger)
+    return pos.running_position(Inputs(spark, tables_dir).unpriced_ledger)
 
 
 def negative_position_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.negative_position_events(Inputs(spark, tables_dir).ledger)
+    return pos.negative_position_events(Inputs(spark, tables_dir).unpriced_ledger)
 
 
 def monthly_net_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.monthly_net_position(Inputs(spark, tables_dir).ledger)
+    return pos.monthly_net_position(Inputs(spark, tables_dir).unpriced_ledger)
 
 
 def daily_inventory_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     grid = qt.daily_price_grid(inputs.dedup, inputs.catalog)
-    return pos.daily_inventory_value(inputs.ledger, grid)
+    return pos.daily_inventory_value(inputs.unpriced_ledger, grid)
 
 
 def mark_to_market_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
-    return pos.mark_to_market_inventory(inputs.ledger, inputs.quotes)
+    return pos.mark_to_market_inventory(inputs.unpriced_ledger, inputs.quotes)
 
 
 def fifo_realized_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,10 +349,10 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job; outputs go to a fresh folder under the checkpoint folder."""
+    """The whole job; its outputs replace those of earlier runs below the checkpoint folder."""
     inputs = Inputs(spark, tables_dir)
     return pipe.run_ledger_job(spark, inputs.log_files, inputs.skus, inputs.market_prices,
-                               inputs.watchlist, work_dir(spark, "ledger-run"))
+                               inputs.watchlist, f"{require_checkpoint_root(spark)}/vinledger-runs")
 
 
 def ledger_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,20 +33,21 @@ DEFAULT_BUCKET_SECONDS = 86_400
 
 def bucket_seconds_for(df: DataFrame, key: str, time: str, rows_per_bucket: int = 1_000_000,
                        shortest: int = 60, longest: int = 30 * 86_400) -> int:
-    """A bucket width that keeps the densest key's rows per bucket near a target.
+    """A bucket width that keeps the busiest key's rows per bucket near a target.
 
-    One partial aggregate finds, per key, its row count and time span; the
-    densest key's average rate sets the width, clamped to
-    [``shortest``, ``longest``] seconds.  Any width gives the same results;
-    the width only balances the work across tasks.
+    One partial aggregate finds the busiest key's row count and the time span
+    of the whole table; their ratio sets the width, clamped to [``shortest``,
+    ``longest``] seconds.  A burst on a rare key leaves it unchanged.  Any width
+    gives the same results; the width only balances the work across tasks.
     """
-    span = F.greatest(F.timestamp_diff("SECOND", F.min(time), F.max(time)), F.lit(1))
-    rate = (df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-            .groupBy(key).agg((F.count(F.lit(1)) / span).alias("rate"))
-            .agg(F.max("rate")).first()[0])
-    if not rate:
+    most, first, last = (
+        df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
+        .groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("first"), F.max(time).alias("last"))
+        .agg(F.max("n"), F.min("first"), F.max("last")).first())
+    if not most:
         return longest
-    return int(min(max(rows_per_bucket / rate, shortest), longest))
+    span = max((last - first).total_seconds(), 1)
+    return int(min(max(rows_per_bucket * span / most, shortest), longest))
 
 
 def time_bucket(ts: str | Column, bucket_seconds: int) -> Column:

@@ -45,3 +45,22 @@ def running_total(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     extra = [out] + ([prev_out] if prev_out else [])
     return (out_df.filter(F.col("__seed") == 1)
             .select(*[F.col("__r")[c].alias(c) for c in cols], *extra))
+
+
+def highest_before(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str,
+                   bucket: Column, out: str) -> DataFrame:
+    """Add the greatest ``value`` of all earlier rows per ``keys``, NULL for the first row.
+
+    Rows that tie in ``order_cols`` are taken in order of ``value``.  ``bucket``
+    is as in ``running_total``.
+    """
+    staged = df.withColumn("__bucket", bucket)
+    earlier = (Window.partitionBy(*keys).orderBy("__bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    seeds = (staged.groupBy(*keys, "__bucket").agg(F.max(value).alias("__top"))
+             .select(*keys, "__bucket", F.max("__top").over(earlier).alias("__seed")))
+    within = (Window.partitionBy(*keys, "__bucket").orderBy(*order_cols, value)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (staged.join(seeds, [*keys, "__bucket"])
+            .withColumn(out, F.greatest(F.max(value).over(within), "__seed"))
+            .drop("__bucket", "__seed"))

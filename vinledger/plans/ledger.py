@@ -78,8 +78,8 @@ def asof_market_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
-            extra: tuple[str, ...] = ()) -> DataFrame:
-    priced = price_trades(trades.select(*LEDGER_TRADE_COLUMNS, *extra), quotes)
+            extra: tuple[str, ...] = (), bucket_seconds: int | None = None) -> DataFrame:
+    priced = price_trades(trades.select(*LEDGER_TRADE_COLUMNS, *extra), quotes, bucket_seconds)
     cat = catalog_flat.select("sku", *[c for c in LEDGER_CATALOG_COLUMNS if c != "year"])
     enriched = priced.join(cat, "sku", "left")
     derived = enriched.withColumns({
@@ -91,9 +91,13 @@ def _ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
     return derived.select(*LEDGER_COLUMNS, *extra)
 
 
-def ledger_build(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The 29-column priced ledger; trades without a time are left out."""
-    return _ledger(trades, catalog_flat, quotes)
+def ledger_build(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
+                 bucket_seconds: int | None = None) -> DataFrame:
+    """The 29-column priced ledger; trades without a time are left out.
+
+    ``bucket_seconds`` is as in ``price_trades``.
+    """
+    return _ledger(trades, catalog_flat, quotes, bucket_seconds=bucket_seconds)
 
 
 def unknown_sku_trades(trades: DataFrame, skus: DataFrame) -> DataFrame:

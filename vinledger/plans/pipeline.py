@@ -26,6 +26,7 @@ from vinledger.plans import sql_fragments as sqlf
 from vinledger.plans import trades as tr
 from vinledger.session import cut_lineage
 from vinledger.sinks.files import read_csv, read_lines, write_csv, write_lines
+from vinledger.sinks.markers import newest_marker, put_marker
 
 
 
@@ -38,10 +39,11 @@ QUOTES_SCHEMA_DDL = ("quote_id string, timestamp timestamp_ntz, price_usd double
                      "received_at timestamp_ntz, sku string")
 REGION_SCHEMA_DDL = ("sku string, year int, quarter string, region_id bigint, "
                      "region_name string, quantity bigint")
+INVENTORY_SCHEMA_DDL = "position int, sku string, ending_inventory bigint"
 RANKING_SCHEMA_DDL = ("rank int, brand_id bigint, brand_name string, sku string, "
                       "transaction_value double")
 
-_COMMITS = "_commits"
+COMMITS = "finished-runs"
 
 
 @dataclass
@@ -121,12 +123,8 @@ def _new_run_name() -> str:
 
 def latest_run(spark: SparkSession, out_dir: str) -> str | None:
     """Folder of the newest committed run under ``out_dir``, if any."""
-    try:
-        commits = spark.read.text(f"{out_dir.rstrip('/')}/{_COMMITS}")
-    except Exception:
-        return None
-    newest = commits.agg(F.max("value")).first()[0]
-    return f"{out_dir.rstrip('/')}/{newest}" if newest else None
+    newest = newest_marker(spark, f"{out_dir.rstrip('/')}/{COMMITS}")
+    return f"{out_dir.rstrip('/')}/{newest.split()[1]}" if newest else None
 
 
 def run_ledger_job(spark: SparkSession, log_files: DataFrame, skus: DataFrame,
@@ -136,9 +134,9 @@ def run_ledger_job(spark: SparkSession, log_files: DataFrame, skus: DataFrame,
     """Run the whole job and publish its outputs; returns (output, rows).
 
     Outputs: merged_log (text), market_data, ledger, top_region_per_sku,
-    most_profitable_brands, two_most_profitable_brands (CSV), the headline
-    and the ending inventory of the watch list, computed from the ledger CSV
-    as read back.
+    most_profitable_brands, two_most_profitable_brands, headline and
+    ending_inventory (CSV).  The ending inventory of the watch list is computed
+    from the ledger CSV as read back.
     """
     run = f"{out_dir.rstrip('/')}/{_new_run_name()}"
     s = build_stages(log_files, skus, market_prices)
@@ -152,9 +150,10 @@ def run_ledger_job(spark: SparkSession, log_files: DataFrame, skus: DataFrame,
     write_csv(ranking, f"{run}/most_profitable_brands", order_by=["rank"])
     top = rep.top_brands(ranking, k)
     write_csv(top, f"{run}/two_most_profitable_brands", order_by=["rank"])
-    headline = rep.brand_headline(top)
+    write_csv(rep.brand_headline(top), f"{run}/headline")
     ledger_back = read_csv(spark, f"{run}/ledger", led.LEDGER_SCHEMA_DDL)
-    inventory = rep.ending_inventory(ledger_back, watchlist, cutoff)
+    write_csv(rep.ending_inventory(ledger_back, watchlist, cutoff), f"{run}/ending_inventory",
+              order_by=["position"])
 
     counts = [
         ("merged_log", read_lines(spark, f"{run}/merged_log").count()),
@@ -166,12 +165,11 @@ def run_ledger_job(spark: SparkSession, log_files: DataFrame, skus: DataFrame,
                                             RANKING_SCHEMA_DDL).count()),
         ("two_most_profitable_brands", read_csv(spark, f"{run}/two_most_profitable_brands",
                                                 RANKING_SCHEMA_DDL).count()),
-        ("headline", headline.count()),
-        ("ending_inventory", inventory.count()),
+        ("headline", read_csv(spark, f"{run}/headline", "headline string").count()),
+        ("ending_inventory", read_csv(spark, f"{run}/ending_inventory", INVENTORY_SCHEMA_DDL).count()),
     ]
-    # Publish: the commit marker is appended only after every output is written.
-    (spark.createDataFrame([(run.rsplit("/", 1)[1],)], "value string")
-     .coalesce(1).write.mode("append").text(f"{out_dir.rstrip('/')}/{_COMMITS}"))
+    # Publish once every output is written; markers sort by the time of their commit.
+    put_marker(spark, f"{out_dir.rstrip('/')}/{COMMITS}", f"{time.time_ns():020d} {run.rsplit('/', 1)[1]}")
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

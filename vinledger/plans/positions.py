@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.columns import month_start
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, time_bucket
-from vinledger.operators.running import running_total
+from vinledger.operators.running import highest_before, running_total
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.plans.quotes import latest_quote_per_sku
 from vinledger.plans.reports import ending_inventory_all
@@ -93,14 +93,13 @@ def mark_to_market_inventory(ledger: DataFrame, quotes: DataFrame,
 
 def fifo_realized_margin(ledger: DataFrame,
                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Realized margin per SKU, matching sold units to bought units first in, first out.
+    """Realized margin per SKU, matching sold units to earlier bought units first in, first out.
 
-    The k-th unit bought is matched with the k-th unit sold (a sale made
-    before the matching purchase is a short sale the purchase covers), at the
-    market price of each trade.  With M = min(units bought, units sold), the
-    matched revenue is the value of the first M sold units and the matched
-    cost that of the first M bought units, so both come from running unit
-    counts on each side; no buy-sell pairs are ever formed.
+    A sell takes the oldest units bought before it and not yet sold; units
+    sold beyond that stock stay unmatched for good.  Up to any trade, the
+    unmatched units are the most by which sales have ever exceeded purchases,
+    so running totals give each trade's matched units and no buy-sell pairs
+    are ever formed.  The matched cost is that of the first units bought.
 
     Columns: sku, bought_units, sold_units, matched_units, matched_revenue,
     matched_cost, realized_margin (revenue minus cost over priced units),
@@ -109,33 +108,43 @@ def fifo_realized_margin(ledger: DataFrame,
     legs = (ledger.filter(F.col("sku").isNotNull() & F.col("action").isin("buy", "sell"))
             .select("sku", "action", *POSITION_ORDER, "market_price",
                     F.abs("quantity").alias("units")))
-    # The legs feed the running counts and the side totals: computed once.
+    # The legs feed both sides and the side totals: computed once.
     legs = cut_lineage(legs, "fifo-legs")
-    cum = running_total(legs, ["sku", "action"], POSITION_ORDER, "units",
-                        time_bucket("timestamp", bucket_seconds), out="units_through")
-    side_totals = legs.groupBy("sku").agg(
-        F.sum(F.when(F.col("action") == "buy", F.col("units")).otherwise(0)).alias("bought_units"),
-        F.sum(F.when(F.col("action") == "sell", F.col("units")).otherwise(0)).alias("sold_units"))
-    matched = F.least("bought_units", "sold_units")
-    taken = F.greatest(F.least(F.col("units_through"), matched)
-                       - (F.col("units_through") - F.col("units")), F.lit(0))
-    legs_taken = (cum.join(side_totals, "sku")
-                  .withColumn("taken", taken)
-                  .withColumn("taken_value",
-                              (F.col("taken") * F.col("market_price")).cast("decimal(38,6)")))
+    bucket = time_bucket("timestamp", bucket_seconds)
     is_buy, is_sell = F.col("action") == "buy", F.col("action") == "sell"
-    per_sku = legs_taken.groupBy("sku", "bought_units", "sold_units").agg(
-        F.coalesce(F.sum(F.when(is_sell, F.col("taken_value"))), F.lit(0)).alias("revenue"),
-        F.coalesce(F.sum(F.when(is_buy, F.col("taken_value"))), F.lit(0)).alias("cost"),
-        F.sum(F.when(F.col("market_price").isNull(), F.col("taken")).otherwise(0))
-         .alias("unpriced_units"))
-    return per_sku.select(
-        "sku", F.col("bought_units").cast("long"), F.col("sold_units").cast("long"),
-        matched.cast("long").alias("matched_units"),
+
+    def matched_side(rows: DataFrame, value: str, unpriced: str) -> DataFrame:
+        worth = (F.col("taken") * F.col("market_price")).cast("decimal(38,6)")
+        return rows.groupBy("sku").agg(
+            F.sum("taken").alias("matched_units"), F.sum(worth).alias(value),
+            F.sum(F.when(F.col("market_price").isNull(), F.col("taken"))).alias(unpriced))
+
+    oversold = running_total(legs, ["sku"], POSITION_ORDER, "quantity", bucket, out="oversold")
+    most = F.greatest(F.lit(0), "most_oversold")
+    sells = (highest_before(oversold, ["sku"], POSITION_ORDER, "oversold", bucket, "most_oversold")
+             .filter(is_sell)
+             .withColumn("taken", F.col("units") - F.greatest(F.col("oversold") - most, F.lit(0))))
+    sold = cut_lineage(matched_side(sells, "revenue", "unpriced_sold"), "fifo-sold")
+
+    through = F.col("units_through")
+    buys = (running_total(legs.filter(is_buy), ["sku"], POSITION_ORDER, "units", bucket,
+                          out="units_through")
+            .join(sold.select("sku", "matched_units"), "sku")
+            .withColumn("taken", F.greatest(
+                F.least(through, "matched_units") - (through - F.col("units")), F.lit(0))))
+    bought = matched_side(buys, "cost", "unpriced_bought").drop("matched_units")
+
+    totals = legs.groupBy("sku").agg(
+        F.sum(F.when(is_buy, F.col("units")).otherwise(0)).alias("bought_units"),
+        F.sum(F.when(is_sell, F.col("units")).otherwise(0)).alias("sold_units"))
+    both = totals.join(sold, "sku", "left").join(bought, "sku", "left").fillna(
+        0, ["matched_units", "revenue", "cost", "unpriced_sold", "unpriced_bought"])
+    return both.select(
+        "sku", "bought_units", "sold_units", "matched_units",
         F.col("revenue").cast("double").alias("matched_revenue"),
         F.col("cost").cast("double").alias("matched_cost"),
         (F.col("revenue") - F.col("cost")).cast("double").alias("realized_margin"),
-        F.col("unpriced_units").cast("long").alias("unpriced_matched_units"))
+        (F.col("unpriced_sold") + F.col("unpriced_bought")).alias("unpriced_matched_units"))
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

@@ -42,6 +42,13 @@ def _in_brand_window(ledger: DataFrame, year: int, last_week: int, action: str)
             .dropna(subset=["brand_id", "brand_name", "sku"]))
 
 
+def brand_window_trades(trades: DataFrame, year: int = 2024, last_week: int = 21,
+                        action: str = SELL) -> DataFrame:
+    """Trades that ``brand_ranking`` ranks; only these need a price."""
+    return trades.filter((F.year("timestamp") == year) & (iso_week("timestamp") <= last_week)
+                         & (F.col("action") == action))
+
+
 def brand_ranking(ledger: DataFrame, year: int = 2024, last_week: int = 21,
                   action: str = SELL) -> DataFrame:
     """Brand-SKU pairs ranked by sales value within the given weeks.
