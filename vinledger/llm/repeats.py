@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.llm.bwt_merge import END, smallest_holders
-from vinledger.llm.text_hash import Texts, batches_of, mix, span_hash
+from vinledger.llm.text_hash import BASE, BYTE_VALUES, Texts, batches_of, mix, span_hash
 
 GRAM = 24
 CHUNK = 500_000
@@ -66,7 +66,7 @@ def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
 def _squeeze(values: np.ndarray) -> bytes:
     """Compressed bytes of an array, the first byte of every value first, then the second, ..."""
     planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.dtype.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.tobytes(), 3)
 
 
 def _unsqueeze(values: pd.Series, kind: type) -> np.ndarray:
@@ -89,6 +89,14 @@ def _unpacked(values: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values), dtype=kind)
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """Hashes of the rows of a byte matrix, equal for equal rows."""
+    total = np.zeros(len(rows), dtype=np.uint64)
+    for column in range(rows.shape[1]):
+        total = total * np.uint64(BASE) + BYTE_VALUES[rows[:, column]]
+    return mix(total)
+
+
 def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame:
     """``doc_id`` and ``place`` (byte offset) of the anchors that several documents hold."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,11 +150,14 @@ def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame
 def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """``of`` (doc_id) and packed ``spans`` (first and last byte) that repeat an earlier document.
 
+    One row per document; its spans are merged and in order.
+
     ``texts`` is joined as a left side without a filter, as in
     ``remove_repeats``, so that Spark shuffles the texts once for both joins.
     """
     side = window - GRAM
     width = window + side
+    homes = max(8, buckets // 8)      # documents are dealt to these, to gather their spans
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,7 +190,7 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
                 if len(gone):
                     names, spans = merge_spans(ids[part][text][gone], np.stack((low - start, high - start), axis=1)[gone])
                     yield _packed(names % buckets, more_doc=names, more=spans).assign(
-                        anchor=b"", content=b"", doc=b"", span=b"", strings=b"")[COLUMNS]
+                        doc=b"", span=b"", strings=b"")[COLUMNS]
             anchor, content, doc, low, high, at, strings = (np.concatenate(x) for x in zip(*found, strict=True))
             if len(anchor):
                 # Once more for the whole batch: only the first document's copy is compared with other tasks'.
@@ -190,18 +201,19 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
                 if len(gone):
                     names, spans = merge_spans(doc[gone], np.stack((low, high), axis=1)[gone])
                     yield _packed(names % buckets, more_doc=names, more=spans).assign(
-                        anchor=b"", content=b"", doc=b"", span=b"", strings=b"")[COLUMNS]
+                        doc=b"", span=b"", strings=b"")[COLUMNS]
                 anchor, content, doc, low, high, at, strings = (
                     x[keep] for x in (anchor, content, doc, low, high, at, strings))
                 bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                yield _packed(bucket, squeeze=True, anchor=anchor, content=content, doc=doc,
+                # Both hashes can be had from the strings again, so they aren't sent.
+                yield _packed(bucket, squeeze=True, doc=doc,
                               span=np.stack((low, high, at), axis=1).astype(np.int32), strings=strings).assign(
                                   more_doc=b"", more=b"")[COLUMNS]
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        anchor, content = _unsqueeze(rows["anchor"], np.uint64), _unsqueeze(rows["content"], np.uint64)
         doc, span = _unsqueeze(rows["doc"], np.int64), _unsqueeze(rows["span"], np.int32).astype(np.int64).reshape(-1, 3)
         strings = _unsqueeze(rows["strings"], np.uint8).reshape(-1, width)
+        anchor, content = row_hashes(strings[:, side:side + GRAM]), row_hashes(strings)
         docs, spans = [_unpacked(rows["more_doc"], np.int64)], [_unpacked(rows["more"], np.int64).reshape(-1, 2)]
         if len(anchor):
             order = np.lexsort((doc, content, anchor))
@@ -228,18 +240,24 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
                 spans.append(np.stack((start[row, column], start[row, column] + window), axis=1))
         doc, span = np.concatenate(docs), np.concatenate(spans)
         if not len(doc):
-            return pd.DataFrame({"of": [], "spans": []})
-        return _by_document(doc, span)
+            return pd.DataFrame({"home": [], "docs": [], "spans": []})
+        doc, span = merge_spans(doc, span)
+        return _packed(doc % homes, squeeze=True, docs=doc, spans=span).rename(columns={"bucket": "home"})
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, span = merge_spans(_unsqueeze(rows["docs"], np.int64), _unsqueeze(rows["spans"], np.int64).reshape(-1, 2))
+        return _packed(doc, spans=span).rename(columns={"bucket": "of"})
 
     known = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window))
     held = shared_anchors(known, window, buckets).groupBy("of").agg(F.collect_list("places").alias("places"))
     return (texts.join(held, F.col("doc_id") == F.col("of"), "left")
-            .mapInPandas(surroundings, "bucket long, anchor binary, content binary, doc binary, span binary, "
-                                       "strings binary, more_doc binary, more binary")
-            .groupBy("bucket").applyInPandas(settle, "of long, spans binary"))
+            .mapInPandas(surroundings, "bucket long, doc binary, span binary, strings binary, "
+                                       "more_doc binary, more binary")
+            .groupBy("bucket").applyInPandas(settle, "home long, docs binary, spans binary")
+            .groupBy("home").applyInPandas(gather, "of long, spans binary"))
 
 
-COLUMNS = ["bucket", "anchor", "content", "doc", "span", "strings", "more_doc", "more"]
+COLUMNS = ["bucket", "doc", "span", "strings", "more_doc", "more"]
 
 
 def merge_spans(doc: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,11 +272,6 @@ def merge_spans(doc: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return doc[first], np.stack((span[first, 0], (reach - shift)[last]), axis=1)
 
 
-def _by_document(doc: np.ndarray, span: np.ndarray) -> pd.DataFrame:
-    doc, span = merge_spans(doc, span)
-    return _packed(doc, spans=span).rename(columns={"bucket": "of"})
-
-
 def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``window`` bytes that an earlier document holds.
 
@@ -275,8 +288,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...
     """
     texts = documents.select("doc_id", "text", *carry)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = repeated_spans(texts, window, max(64, total // 1_500_000)).groupBy("of").agg(
-        F.collect_list("spans").alias("spans"))
+    spans = repeated_spans(texts, window, max(64, total // 1_500_000))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -284,8 +296,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...
             for text, packed in zip(batch["text"], batch["spans"], strict=True):
                 data, gone = (text or "").encode(), np.zeros((0, 2), dtype=np.int64)
                 if packed is not None:
-                    gone = np.frombuffer(b"".join(packed), dtype=np.int64).reshape(-1, 2)
-                    gone = merge_spans(np.zeros(len(gone), dtype=np.int64), gone)[1]
+                    gone = np.frombuffer(packed, dtype=np.int64).reshape(-1, 2)
                 edges = [0, *gone.ravel().tolist(), len(data)]
                 rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 out.append((rest, len(data), len(data) - len(rest), len(gone), hashlib.sha256(rest).hexdigest()))
