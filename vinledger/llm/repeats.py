@@ -97,8 +97,12 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
-def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame:
-    """``doc_id`` and ``place`` (byte offset) of the anchors that several documents hold."""
+def shared_anchors(documents: DataFrame, window: int, buckets: int, homes: int) -> DataFrame:
+    """``of`` (doc_id) and packed ``places`` (byte offsets) of the anchors that several documents hold.
+
+    One row per document.  ``homes`` is the number of groups of documents in
+    which the places found in all buckets are gathered.
+    """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids, found = batch["text"].tolist(), batch["doc_id"].to_numpy(np.int64), []
@@ -139,12 +143,18 @@ def shared_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame
             doc, place = doc[held], place[held]
         doc = np.concatenate((doc, _unpacked(rows["more_doc"], np.int64)))
         place = np.concatenate((place, _unpacked(rows["more_place"], np.int32)))
-        packed = _packed(doc, places=place) if len(doc) else pd.DataFrame({"bucket": [], "places": []})
-        return packed.rename(columns={"bucket": "of"})
+        if not len(doc):
+            return pd.DataFrame({"home": [], "docs": [], "places": []})
+        return _packed(doc % homes, squeeze=True, docs=doc, places=place).rename(columns={"bucket": "home"})
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, place = _unsqueeze(rows["docs"], np.int64), _unsqueeze(rows["places"], np.int32)
+        return _packed(doc, places=place).rename(columns={"bucket": "of"})
 
     return (documents.select("doc_id", "text").mapInPandas(find, "bucket long, key binary, doc binary, place binary, known binary, "
                                         "more_doc binary, more_place binary")
-            .groupBy("bucket").applyInPandas(match, "of long, places binary"))
+            .groupBy("bucket").applyInPandas(match, "home long, docs binary, places binary")
+            .groupBy("home").applyInPandas(gather, "of long, places binary"))
 
 
 def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -165,7 +175,7 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             if batch.empty:
                 continue
             texts, ids, found = batch["text"].tolist(), batch["doc_id"].to_numpy(np.int64), []
-            places = [np.frombuffer(b"".join(p), dtype=np.int32) for p in batch["places"]]
+            places = [np.frombuffer(p, dtype=np.int32) for p in batch["places"]]
             for part in batches_of(texts, CHUNK):
                 joined = Texts.of(texts[part])
                 counts = [len(p) for p in places[part]]
@@ -249,7 +259,7 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
         return _packed(doc, spans=span).rename(columns={"bucket": "of"})
 
     known = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window))
-    held = shared_anchors(known, window, buckets).groupBy("of").agg(F.collect_list("places").alias("places"))
+    held = shared_anchors(known, window, buckets, homes)
     return (texts.join(held, F.col("doc_id") == F.col("of"), "left")
             .mapInPandas(surroundings, "bucket long, doc binary, span binary, strings binary, "
                                        "more_doc binary, more binary")
