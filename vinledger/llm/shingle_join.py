@@ -3,10 +3,15 @@
 Vertical partitioning: the global order of all shingles is cut into fragments,
 which cut each document's shingle set into segments.
 
-1. Sets are cut into one fragment more than two similar sets can differ by, so
-   similar sets agree on a whole segment.  Documents that share a segment, also
-   by way of others, form a block; most documents share none and drop out.
-2. Within a block, the overlaps of each fragment are counted separately for all
+1. Sets are cut into more fragments than two similar sets can differ by, so
+   similar sets agree on several whole segments.  Each set may therefore leave
+   out its most common segments, such as those of a passage that many documents
+   hold.  Documents that share one of the others, also by way of others, form a
+   block; most documents share none and drop out.
+2. Blocks are divided by small bitmaps that hold the parity of each set's shingles.
+   They differ in no more bits than the sets do in shingles, so sets whose
+   bitmaps differ too much are told apart without their texts.
+3. Within a block, the overlaps of each fragment are counted separately for all
    pairs and summed per pair.
 
 Equal sets are compared once, pairs never leave the task that finds them, and
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.llm.components import among, connected_components, deal_blocks, local_components
@@ -27,6 +32,10 @@ from vinledger.llm.text_hash import batches_of, mix, shingles
 from vinledger.session import cut_lineage
 
 FRAGMENT = 4096
+#: Cells of the table that tells how common segments are.
+CELL_BITS = 18
+#: Bits of a set's parity bitmap.
+PARITY_BITS = 4096
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -37,13 +46,21 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array([*first, first[-1] * 100 // percent + 1])
 
 
-def segment_keys(owner: np.ndarray, value: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def cell_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def segment_keys(owner: np.ndarray, value: np.ndarray, percent: int,
+                 common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the segments of each set; two similar sets have a key in common.
 
     Every set is cut by the scheme of its own size class and by that of the
     class below.  A scheme has more fragments than similar sets can differ in,
-    and some to spare for fragments that are empty in both.  Sets with more
-    empty fragments than that also get the keys of a second cut for each.
+    and some to spare.  Fragments that are empty in both sets use up spare ones;
+    for each one left, a set drops its most common key by the table ``common``
+    (none are dropped without it).  All sets order keys alike, so the rarest key
+    that two similar sets share stays in both.  Sets with more empty fragments
+    than spare ones also get the keys of a second cut for each.
     """
     sizes = np.bincount(owner) if len(owner) else np.zeros(0, dtype=np.int64)
     if not len(sizes):
@@ -51,7 +68,7 @@ def segment_keys(owner: np.ndarray, value: np.ndarray, percent: int) -> tuple[np
     classes = size_classes(percent, int(sizes.max()))
     own = np.searchsorted(classes, np.maximum(sizes, 1), side="right") - 1
     differ = (classes[1:] - 1) * (100 - percent) // percent
-    spare = differ // 16
+    spare = (differ + 1) // 2
     weight = mix(value ^ np.uint64(0xA5A5A5A5A5A5A5A5))
     owners, keys = [], []
     for scheme in (own, own - 1):
@@ -64,10 +81,18 @@ def segment_keys(owner: np.ndarray, value: np.ndarray, percent: int) -> tuple[np
         part = (high * parts[who]) >> np.uint64(32)
         new = np.flatnonzero(np.concatenate(([True], (who[1:] != who[:-1]) | (part[1:] != part[:-1]))))
         label = mix(scheme.astype(np.uint64) + np.uint64(7))
-        owners.append(who[new])
-        keys.append(mix(np.add.reduceat(weight[chosen], new) + mix(part[new] + np.uint64(1)) + label[who[new]]))
-        filled = np.bincount(who[new], minlength=len(sizes))
-        for doc in np.flatnonzero(used & (parts.astype(np.int64) - filled > spare[np.maximum(scheme, 0)])):
+        key = mix(np.add.reduceat(weight[chosen], new) + mix(part[new] + np.uint64(1)) + label[who[new]])
+        who = who[new]
+        filled = np.bincount(who, minlength=len(sizes))
+        left = spare[np.maximum(scheme, 0)] - (parts.astype(np.int64) - filled)
+        if common is not None:
+            order = np.lexsort((key, common[cell_of(key)], who))
+            place = np.arange(len(who)) - (np.cumsum(filled) - filled)[who]
+            order = order[place < (filled - np.maximum(left, 0))[who]]
+            who, key = who[order], key[order]
+        owners.append(who)
+        keys.append(key)
+        for doc in np.flatnonzero(used & (left < 0)):
             first, last = np.searchsorted(owner, (doc, doc + 1))
             n = int(parts[doc])
             empty = np.setdiff1d(np.arange(n), ((value[first:last] >> np.uint64(32)) * parts[doc]) >> np.uint64(32))
@@ -97,7 +122,35 @@ def link_equal_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
     return order[first], names[root != names], root[root != names]
 
 
-def share_segment(documents: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+def shared_cells(keys: np.ndarray) -> bytes:
+    """Cells of the keys that occur more than once, and how often, as pairs of integers."""
+    found, uses = np.unique(keys, return_counts=True)
+    cells = np.bincount(cell_of(found[uses > 1]), weights=uses[uses > 1], minlength=1)
+    present = np.flatnonzero(cells)
+    return np.stack((present, cells[present].astype(np.int64)), axis=1).tobytes()
+
+
+def common_segments(packed: DataFrame) -> np.ndarray:
+    """How common the keys of each cell are, from the ``cells`` that ``shared_cells`` packed.
+
+    The table has a fixed size.  It only orders keys, so keys that meet in a
+    cell change the work, never the result.
+    """
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = np.frombuffer(b"".join(batch["cells"]), dtype=np.int64).reshape(-1, 2)
+            cells = np.bincount(pairs[:, 0], weights=pairs[:, 1], minlength=1)
+            present = np.flatnonzero(cells)
+            yield pd.DataFrame({"cell": present, "uses": cells[present].astype(np.int64)})
+
+    rows = (packed.where("cells IS NOT NULL").select("cells").mapInPandas(unpack, "cell long, uses long")
+            .groupBy("cell").agg(F.sum("uses").alias("uses")).toPandas())
+    table = np.zeros(1 << CELL_BITS, dtype=np.float32)
+    table[rows["cell"].to_numpy(np.int64)] = rows["uses"]
+    return table
+
+
+def share_segment(documents: DataFrame, words: int, percent: int, buckets: int, common: np.ndarray) -> DataFrame:
     """Links ``a``-``b`` between sets (by ``set_id``) that agree on a segment.
 
     A task links the sets of its own documents and sends each key only once,
@@ -110,7 +163,7 @@ def share_segment(documents: DataFrame, words: int, percent: int, buckets: int)
                 owner, value = shingles(texts[part], words)
                 if len(owner):
                     names = set_ids(owner, value)
-                    who, keys = segment_keys(owner, value, percent)
+                    who, keys = segment_keys(owner, value, percent, common)
                     found.append((keys, names[who]))
             if not found:
                 continue
@@ -168,6 +221,59 @@ def compare_block(owner: np.ndarray, value: np.ndarray, size: int, percent: int)
     return similar
 
 
+def deal_tasks(members: DataFrame, weight: Column, most_weight: int, most_documents: int) -> DataFrame:
+    """Deal blocks to tasks: small ones together, large ones in pairs of parts."""
+    weighed = members.withColumn("weight", weight)
+    parts = weighed.groupBy("block").agg(F.ceil(F.greatest(
+        F.count("*") / most_documents, F.sum("weight") / most_weight)).alias("parts"))
+    tasks = max(64, (weighed.agg(F.sum("weight")).first()[0] or 0) // most_weight)
+    alone = members.join(parts, "block").withColumn("alone", F.col("parts") == 1)
+    return (deal_blocks(alone, "block", "first_id", "parts")
+            .withColumn("task", F.when(F.col("alone"), F.pmod("block", F.lit(tasks)))
+                        .otherwise(F.xxhash64("block", "low", "high")))
+            .drop("alone"))
+
+
+def block_edges(rows: pd.DataFrame) -> np.ndarray:
+    """First row of each block, and the end of the last; ``rows`` are sorted by block."""
+    block = rows[["block", "low", "high"]].to_numpy()
+    return np.flatnonzero(np.concatenate((
+        [True], (block[1:] != block[:-1]).any(axis=1), [True])))
+
+
+def divide_blocks(texts: DataFrame, members: DataFrame, words: int, percent: int, most_documents: int) -> DataFrame:
+    """The members whose bitmap is close enough to another's, in blocks of such members."""
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = batch["text"].tolist()
+            for part in batches_of(held):
+                owner, value = shingles(held[part], words)
+                count = part.stop - part.start
+                odd = np.zeros((count, PARITY_BITS), dtype=np.uint8)
+                np.add.at(odd, (owner, (value % np.uint64(PARITY_BITS)).astype(np.int64)), 1)
+                yield pd.DataFrame({"first_id": batch["first_id"].iloc[part],
+                                    "parity": [row.tobytes() for row in np.packbits(odd & 1, axis=1)]})
+
+    def resemble(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["block", "low", "high", "first_id"], kind="stable")
+        ids, sizes = rows["first_id"].to_numpy(), rows["set_size"].to_numpy(np.float64)
+        roots, edges = ids.copy(), block_edges(rows)
+        for first, last in zip(edges[:-1], edges[1:], strict=True):
+            packed = np.frombuffer(b"".join(rows["parity"].iloc[first:last]), dtype=np.uint8)
+            signs = 1 - 2 * np.unpackbits(packed.reshape(last - first, -1), axis=1).astype(np.float32)
+            differ = (PARITY_BITS - (signs @ signs.T).astype(np.float64)) / 2
+            size = sizes[first:last]
+            close = (100 + percent) * differ <= (100 - percent) * (size[:, None] + size)
+            roots[first:last] = ids[first:last][local_components(*np.nonzero(close), last - first)]
+        return pd.DataFrame({"a": ids, "b": roots})
+
+    dealt = deal_tasks(members, F.lit(1), most_documents, most_documents)
+    links = (texts.mapInPandas(draw, "first_id long, parity binary").join(dealt, "first_id")
+             .groupBy("task").applyInPandas(resemble, "a long, b long"))
+    blocks = connected_components(links).select(F.col("node").alias("first_id"), F.col("component").alias("block"))
+    return cut_lineage(members.drop("block").join(blocks, "first_id"), "divided")
+
+
 def link_documents(documents: DataFrame, words: int = 5, percent: int = 80,
                    most_documents: int = 1000, most_shingles: int = 1_000_000) -> DataFrame:
     """Groups of documents whose shingle sets are similar.
@@ -186,55 +292,54 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80,
     """
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, sizes, names = batch["text"].tolist(), [], []
+            texts, sizes, names, keys = batch["text"].tolist(), [], [], []
             for part in batches_of(texts):
                 owner, value = shingles(texts[part], words)
                 count = part.stop - part.start
                 found = set_ids(owner, value) if len(owner) else np.zeros(0, dtype=np.int64)
                 sizes.append(np.bincount(owner, minlength=count))
                 names.append(np.pad(found, (0, count - len(found))))
+                keys.append(segment_keys(owner, value, percent)[1])
+            if not names:
+                continue
+            cells = np.full(len(batch), None, dtype=object)      # of the whole batch, in its first row
+            cells[0] = shared_cells(np.concatenate(keys))
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": np.concatenate(sizes),
-                                "set_id": np.concatenate(names)})
+                                "set_id": np.concatenate(names), "cells": cells})
 
     profiled = cut_lineage(documents.select("doc_id", "text").mapInPandas(
-        profile, "doc_id long, n_shingles long, set_id long"), "shingles")
+        profile, "doc_id long, n_shingles long, set_id long, cells binary"), "shingles")
+    common = common_segments(profiled)
     sets = (profiled.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("set_id")
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
                  F.first("n_shingles").alias("set_size")))
     total = sets.agg(F.sum("set_size")).first()[0] or 0
     buckets = max(64, total * (200 - 2 * percent) // percent // 500_000)
-    blocks = connected_components(share_segment(documents, words, percent, buckets))
+    blocks = connected_components(share_segment(documents, words, percent, buckets, common))
     members = cut_lineage(blocks.join(sets, F.col("node") == F.col("set_id"))
                           .select(F.col("component").alias("block"), "first_id", "copies", "set_size"), "blocks")
-    parts = members.groupBy("block").agg(F.ceil(F.greatest(
-        F.count("*") / most_documents, F.sum("set_size") / most_shingles)).alias("parts"))
-    held = members.agg(F.sum("set_size")).first()[0] or 0
-    tasks = max(64, held // most_shingles)
-    dealt = (
-        deal_blocks(members.join(parts, "block").withColumn("alone", F.col("parts") == 1), "block", "first_id", "parts")
-        .withColumn("task", F.when(F.col("alone"), F.pmod("block", F.lit(tasks)))
-                    .otherwise(F.xxhash64("block", "low", "high")))
-        .drop("alone", "set_size"))
+    texts = documents.select(F.col("doc_id").alias("first_id"), "text")
+    members = divide_blocks(among(texts, "first_id", members, "first_id"), members, words, percent, most_documents)
+    dealt = deal_tasks(members, F.col("set_size"), most_shingles, most_documents).drop("set_size")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["block", "low", "high", "first_id"], kind="stable")
         owner, value = shingles(rows["text"], words)
         ids, copies, part = (rows[c].to_numpy() for c in ("first_id", "copies", "part"))
-        block = rows[["block", "low", "high"]].to_numpy()
-        cuts = np.flatnonzero(np.concatenate(([True], (block[1:] != block[:-1]).any(axis=1), [True])))
+        cuts = block_edges(rows)
         ends = np.searchsorted(owner, cuts)
         links, roots = np.zeros(len(rows), dtype=np.int64), ids.copy()
         for i, (first, last) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             similar = compare_block(owner[ends[i]:ends[i + 1]] - first, value[ends[i]:ends[i + 1]],
                                     last - first, percent)
-            if block[first][1] != block[first][2]:
+            if rows["low"].iloc[first] != rows["high"].iloc[first]:
                 similar &= part[first:last, None] != part[None, first:last]
             links[first:last] = similar @ copies[first:last]
             roots[first:last] = ids[first:last][local_components(*np.nonzero(similar), last - first)]
         return pd.DataFrame({"first_id": ids, "n": links, "root": roots})
 
     compared = cut_lineage(
-        among(documents.select(F.col("doc_id").alias("first_id"), "text"), "first_id", members, "first_id")
+        among(texts, "first_id", members, "first_id")
         .join(dealt, "first_id")
         .dropDuplicates(["first_id", "task", "block", "low", "high"])
         .groupBy("task").applyInPandas(compare, "first_id long, n long, root long"), "compared")
