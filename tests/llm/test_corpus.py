@@ -103,6 +103,16 @@ def test_quality_counts(rows, documents):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_limits_part_labelled_junk_from_clean_documents(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
+    judged = quality.judge_quality(spark.read.parquet(f"{tables}/documents.parquet")).where("not base_failed")
+    kept = {good: [r.kept for r in judged.join(labels, "doc_id").where(f"quality = {good}").collect()]
+            for good in (0, 1)}
+    assert len(kept[0]) > 10 and not any(kept[0])
+    assert len(kept[1]) > 100 and all(kept[1])
+
+
 def test_mix_meets_targets_and_repeats_itself(rows, documents):
     got = mixing.mix_sources(documents).toPandas()
     assert len(got) == len(rows)

@@ -4,7 +4,7 @@ Fixed rules reject documents that are too short or mostly repetition.  The
 other limits are learnt: each measure's quantiles are sketched per language
 and source (KLL sketches, merged from all tasks and again from sources to
 languages), and a document fails where it lies far outside the spread of its
-own group.
+own group.  Only documents that pass the fixed rules are learnt from.
 """
 
 from __future__ import annotations
@@ -20,12 +20,20 @@ from vinledger.session import cut_lineage
 #: Smallest distance above a group's median at which a measure can fail.
 #: It keeps groups of nearly equal documents from rejecting harmless ones.
 LEAST_MARGIN = {
-    "symbols_per_word": 0.5,
-    "marks_per_word": 0.6,
-    "dup_line_share": 0.4,
-    "repeat_share": 0.3,
-    "chars_per_word": 8.0,
+    "symbols_per_word": 0.1,
+    "marks_per_word": 0.1,
+    "dup_line_share": 0.1,
+    "repeat_share": 0.1,
+    "chars_per_word": 1.5,      # the mean of 50 words varies by about this much
 }
+#: Measures that are 0 in most documents but not in all good ones, so that
+#: quartiles don't show their spread.
+RARE = ("dup_line_share", "repeat_share")
+#: Size parameter of the sketches; it puts the 99th percentile within about 0.3 points.
+SKETCH_SIZE = 1000
+#: Fewest documents from which a source gets limits of its own.  In smaller
+#: ones a few bad documents set the quartiles.
+LEAST_DOCUMENTS = 50
 
 
 def repeated_words(words: Column) -> Column:
@@ -101,18 +109,27 @@ def adaptive_limits(measured: DataFrame, spread: float = 4.0) -> DataFrame:
     A limit is the upper quartile plus ``spread`` interquartile ranges, and at
     least the margin above the median.  The looser of the source's and its
     language's limit holds, so a small or uniform source isn't judged by
-    itself alone.
+    itself alone; one with fewer than ``LEAST_DOCUMENTS`` documents has only its
+    language's limit.  For measures in ``RARE``, a language's limit also lies at
+    least three times as far above the median as its 99th percentile.
     """
-    def limit(sketch: str, margin: float) -> Column:
-        low, middle, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return F.greatest(high + spread * (high - low), middle + margin)
+    def limit(measure: str, tail: bool) -> Column:
+        low, middle, high, top = (F.kll_sketch_get_quantile_double(F.col(measure), F.lit(q))
+                                  for q in (0.25, 0.5, 0.75, 0.99))
+        bounds = [high + spread * (high - low), middle + LEAST_MARGIN[measure]]
+        if tail and measure in RARE:
+            bounds.append(middle + 3 * (top - middle))
+        return F.greatest(*bounds)
 
     names = list(LEAST_MARGIN)
     by_source = measured.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(F.col(m)).alias(m) for m in names])
-    by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(F.col(m)).alias(m) for m in names])
-    s = by_source.select("lang", "source", *[limit(m, LEAST_MARGIN[m]).alias(m) for m in names]).alias("s")
-    g = by_lang.select("lang", *[limit(m, LEAST_MARGIN[m]).alias(m) for m in names]).alias("g")
+        *[F.kll_sketch_agg_double(F.col(m), F.lit(SKETCH_SIZE)).alias(m) for m in names])
+    by_lang = by_source.groupBy("lang").agg(
+        *[F.kll_merge_agg_double(F.col(m), F.lit(SKETCH_SIZE)).alias(m) for m in names])
+    s = by_source.select("lang", "source", *[
+        F.when(F.kll_sketch_get_n_double(F.col(m)) >= LEAST_DOCUMENTS, limit(m, tail=False)).alias(m)
+        for m in names]).alias("s")
+    g = by_lang.select("lang", *[limit(m, tail=True).alias(m) for m in names]).alias("g")
     return s.join(g, F.col("s.lang").eqNullSafe(F.col("g.lang"))).select(
         F.col("s.lang").alias("limit_lang"), F.col("s.source").alias("limit_source"),
         *[F.greatest(F.col(f"s.{m}"), F.col(f"g.{m}")).alias(f"limit_{m}") for m in names])
@@ -131,14 +148,14 @@ def judge_quality(documents: DataFrame, min_words: int = 50, max_repeat_percent:
     Null and empty texts have no words and fail.  Null languages and sources
     form groups of their own.  An empty table gives no rows.
     """
-    measured = cut_lineage(measure(documents), "quality")
+    measured = cut_lineage(measure(documents), "quality").withColumn(
+        "base_failed", (F.col("n_words") < min_words)
+        | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     within = reduce(lambda a, b: a & b, [F.col(m) <= F.col(f"limit_{m}") for m in LEAST_MARGIN])
     return (
-        measured.join(adaptive_limits(measured, spread),
+        measured.join(adaptive_limits(measured.where(~F.col("base_failed")), spread),
                       F.col("lang").eqNullSafe(F.col("limit_lang"))
                       & F.col("source").eqNullSafe(F.col("limit_source")), "left")
-        .withColumn("base_failed", (F.col("n_words") < min_words)
-                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"))
     )
