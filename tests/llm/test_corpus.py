@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vinledger.llm import (bwt_merge, html_text, licenses, mixing, packing, quality, repeats, shingle_join,
                            tokens, toxicity, vector_links)
 
@@ -77,6 +78,20 @@ def test_repeats(rows, documents):
     assert {tuple(r) for r in repeats.remove_repeats(documents).drop("rest").collect()} == expected
 
 
+def test_only_long_passages_are_cut_from_later_documents(spark):
+    draw = random.Random(8)
+    def words(n):
+        return " ".join("".join(draw.choices("abcdefghijklmnopé", k=6)) for _ in range(n))
+    sentence, passage, own = words(15), words(60), [words(30) for _ in range(5)]
+    texts = [f"{own[0]} {sentence} {own[1]} {passage} same", f"{own[2]} {sentence} {own[3]}",
+             f"{own[3][:9]}x {passage} sand {own[4]} {sentence}"]
+    df = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                               "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, df, "").collect()}
+    assert got[0] == texts[0] and got[1] == texts[1]
+    assert got[2].split() == texts[2].replace(passage, "").split()
+
+
 def test_merged_transforms_find_the_smallest_holder():
     random_bytes = np.random.default_rng(5)
     strings = random_bytes.integers(97, 99, (40, 12)).astype(np.uint8)

@@ -24,6 +24,7 @@ from vinledger.llm.text_hash import BASE, BYTE_VALUES, Texts, batches_of, mix, s
 
 GRAM = 24
 CHUNK = 500_000
+WHITE_SPACE = b" \t\n\v\f\r"
 
 
 def _slide(values: np.ndarray, width: int, least) -> np.ndarray:
@@ -282,13 +283,32 @@ def merge_spans(doc: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return doc[first], np.stack((span[first, 0], (reach - shift)[last]), axis=1)
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
+def long_runs(data: bytes, spans: np.ndarray, min_words: int) -> np.ndarray:
+    """The whole words within each span, for spans with at least ``min_words`` of them."""
+    runs = []
+    for first, last in spans.tolist():
+        if first and data[first - 1] not in WHITE_SPACE:          # starts within a word
+            while first < last and data[first] not in WHITE_SPACE:
+                first += 1
+        while first < last and data[first] in WHITE_SPACE:        # stays between the words around the cut
+            first += 1
+        if last < len(data) and data[last] not in WHITE_SPACE:    # ends within a word
+            while first < last and data[last - 1] not in WHITE_SPACE:
+                last -= 1
+        if len(data[first:last].split()) >= min_words:
+            runs.append((first, last))
+    return np.array(runs, dtype=np.int64).reshape(-1, 2)
+
+
+def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...] = (),
+                   min_words: int = 0) -> DataFrame:
     """Remove every byte covered by a string of ``window`` bytes that an earlier document holds.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; of the other columns,
     those named in ``carry`` are passed on.  Texts are taken as UTF-8 bytes.  A document is earlier if its
     ``doc_id`` is smaller; strings are judged on the input, so the first
-    document always keeps its copy.
+    document always keeps its copy.  With ``min_words``, only runs of at least
+    so many whole words are removed, and no part of a word is.
 
     Returns one row per input row: ``doc_id``, ``rest`` (remaining bytes),
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256``.
@@ -307,6 +327,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, carry: tuple[str, ...
                 data, gone = (text or "").encode(), np.zeros((0, 2), dtype=np.int64)
                 if packed is not None:
                     gone = np.frombuffer(packed, dtype=np.int64).reshape(-1, 2)
+                    if min_words:
+                        gone = long_runs(data, gone, min_words)
                 edges = [0, *gone.ravel().tolist(), len(data)]
                 rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 out.append((rest, len(data), len(data) - len(rest), len(gone), hashlib.sha256(rest).hexdigest()))
