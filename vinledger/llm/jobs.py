@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder with the Parquet tables ``documents`` (doc_id, text,
 lang, source), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
-embedding) and ``labels`` (doc_id, toxic).
+embedding), ``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from vinledger.llm.mixing import mix_sources
 from vinledger.llm.packing import pack_documents
 from vinledger.llm.quality import judge_quality
 from vinledger.llm.repeats import remove_repeats
+from vinledger.llm.search import rank_documents
 from vinledger.llm.shingle_join import link_documents
 from vinledger.llm.tokens import count_tokens
 from vinledger.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
@@ -96,3 +97,8 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that an earlier one holds."""
     return remove_repeats(table(spark, tables_dir, "documents"), window=50).drop("rest")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), top=50)
