@@ -23,6 +23,8 @@ from vinledger.llm.shingle_join import link_documents
 from vinledger.llm.tokens import count_tokens
 from vinledger.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from vinledger.llm.vector_links import link_vectors
+from vinledger.llm.web_archive import read_archives, write_archives
+from vinledger.session import work_dir
 
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.7
@@ -102,3 +104,10 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), top=50)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written to WARC archives, as read back from them."""
+    path = work_dir(spark, "web-archive")
+    write_archives(table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
