@@ -27,16 +27,21 @@ ROWS, TERMS = 512, 4096
 NO_ID = np.iinfo(np.int64).max
 
 
-def normalised(text: str | None) -> str:
-    """The folded UTF-8 bytes of ``text``, one character each, between two blanks."""
-    return f" {(text or '').encode().translate(FOLD).decode('latin-1')} "
+def folded(text: str | None) -> bytes:
+    """The UTF-8 bytes of ``text`` with blanks between its terms."""
+    return (text or "").encode().translate(FOLD)
+
+
+def guarded(terms: bytes) -> str:
+    """What the automaton reads: one character for each byte, between two blanks."""
+    return f" {terms.decode('latin-1')} "
 
 
 def item_blocks(items: DataFrame, most_characters: int) -> Iterator[list[tuple]]:
     """Items as (id, terms), in blocks whose texts hold about ``most_characters``."""
     block, size = [], 0
     for item_id, text in items.select("item_id", "text").toLocalIterator():
-        terms = sorted(set(normalised(text).split()))
+        terms = sorted(set(folded(text).split()))
         if block and size + len(text or "") > most_characters:
             yield block
             block, size = [], 0
@@ -46,7 +51,7 @@ def item_blocks(items: DataFrame, most_characters: int) -> Iterator[list[tuple]]
         yield block
 
 
-def count_terms(documents: DataFrame, terms: list[str]) -> DataFrame:
+def count_terms(documents: DataFrame, terms: list[bytes]) -> DataFrame:
     """``doc_id``, ``length`` (all terms of the text), and the ``terms`` in it with their ``counts``.
 
     Terms are named by their place in ``terms``.
@@ -54,14 +59,14 @@ def count_terms(documents: DataFrame, terms: list[str]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, term in enumerate(terms):
-            automaton.add_word(f" {term} ", number)
+            automaton.add_word(guarded(term), number)
         automaton.make_automaton()
         for batch in batches:
             lengths, found, counts = [], [], []
             for text in batch["text"]:
-                folded = normalised(text.as_py())
-                lengths.append(len(folded.split()))
-                hits = np.fromiter((number for _, number in automaton.iter(folded)), dtype=np.int32)
+                plain = folded(text.as_py())
+                lengths.append(len(plain.split()))
+                hits = np.fromiter((number for _, number in automaton.iter(guarded(plain))), dtype=np.int32)
                 numbers, times = np.unique(hits, return_counts=True)
                 found.append(numbers)
                 counts.append(times)
