@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,34 +29,54 @@ def _batch_ledger(log_files, skus, prices):
     return ledger.ledger_build(matched, catalog.sku_catalog_flat(skus), quotes.market_quotes(prices))
 
 
-def test_golden_files_one_at_a_time(spark):
+@pytest.mark.parametrize("order", [(1, 2, 10), (10, 2, 1)])
+def test_golden_files_one_at_a_time(spark, order):
     log_files, skus, prices, _ = golden.frames(spark)
     engine = IncrementalLedger(spark, work_dir(spark, "test-fold"), catalog.sku_catalog_flat(skus),
                                quotes.market_quotes(prices))
-    # Each file alone: the header cut between log_1 and log_2 must be rejoined.
-    for name in ["log_1.txt", "log_2.txt", "log_10.txt"]:
-        assert engine.fold(log_files.filter(F.col("file_name") == name)) is not None
-    assert engine.fold(log_files) is None            # folding again changes nothing
-    assert len(engine.commits()) == 3
+    # A header is cut between log_1 and log_2: whichever comes last, it must be rejoined.
+    for number in order:
+        assert engine.fold(log_files.filter(F.col("file_name") == f"log_{number}.txt")) is not None
     assert _same(engine.ledger(), _batch_ledger(log_files, skus, prices))
+    state = engine.state()
+    assert engine.fold(log_files) is None            # folding again changes nothing
+    assert engine.state() == state
+
+
+@pytest.mark.parametrize("seed", [1, 5])
+def test_any_arrival_order_gives_the_batch_ledger(spark, seed):
+    # Made-up log text: records cut twice, a file without any header, a transaction two
+    # files after its order, repeated lines, and a quantity that grows when its rest arrives.
+    text = {"log_1.txt": "2024-01-05 09:00:00 | ORDER | t1 | sell WINE-AAA-001 2\n2024-01-05 09:00:02 | TRANSAC",
+            "log_2.txt": "TION | t1 | 7.00\n2024-01-05 09:00:03 | ORDER | t2 | sell WINE-AAA-001 1",
+            "log_3.txt": "0",
+            "log_4.txt": "5\n2024-01-06 09:00:01 | TRANSACTION | t2 | 10.00\n2024-01-06 09:00:01 | TRANSACTION | t2 | 10.00\n",
+            "log_7.txt": "2024-01-07 10:00:00 | ORDER | t1 | buy WINE-AAA-002 1\n2024-01-07 10:00:01 | TRANSACTION | t1 | 5.00"}
+    _, skus, prices, _ = golden.frames(spark)
+    log_files = spark.createDataFrame(list(text.items()), "file_name string, body string")
+    names = random.Random(seed).sample(sorted(text), len(text))
+    engine = IncrementalLedger(spark, work_dir(spark, "test-order"), catalog.sku_catalog_flat(skus),
+                               quotes.market_quotes(prices))
+    for count in (3, 5):
+        held = log_files.filter(F.col("file_name").isin(names[:count]))
+        engine.fold(held)
+        assert _same(engine.ledger(), _batch_ledger(held, skus, prices)), names
 
 
-def test_late_transaction_and_open_record(spark):
-    # Made-up log text: the TRANSACTION of t1 arrives two files later, and
-    # the last record stays open until the input ends.
-    rows = [("log_1.txt", "2024-01-05 09:00:00 | ORDER | t1 | sell WINE-AAA-001 2\n"),
-            ("log_2.txt", "2024-01-05 09:00:01 | RESULT | t1 | accepted | filled 2\n"),
-            ("log_3.txt", "2024-01-06 09:00:01 | TRANSACTION | t1 | 10.00\n"
-                          "2024-01-07 10:00:00 | ORDER | t2 | buy WINE-AAA-002 1\n"
-                          "2024-01-07 10:00:01 | TRANSACTION | t2 | 5.00")]
-    _, skus, prices, _ = golden.frames(spark)
+def test_a_batch_reads_only_stored_files_with_its_traces(spark):
+    rows = [(f"log_{i}.txt", f"2024-01-05 09:00:00 | ORDER | t{i % 3} | sell WINE-AAA-001 2\n"
+             f"2024-01-05 09:00:01 | TRANSACTION | t{i % 3} | 1.00\n2024-01-05 09:00:02 | RESULT | x | y\n") for i in range(1, 5)]
     log_files = spark.createDataFrame(rows, "file_name string, body string")
-    engine = IncrementalLedger(spark, work_dir(spark, "test-late"), catalog.sku_catalog_flat(skus),
+    _, skus, prices, _ = golden.frames(spark)
+    engine = IncrementalLedger(spark, work_dir(spark, "test-reads"), catalog.sku_catalog_flat(skus),
                                quotes.market_quotes(prices))
-    for name, _ in rows:
+    for name, _ in rows[:3]:
         engine.fold(log_files.filter(F.col("file_name") == name))
-    assert engine.committed_ledger().count() == 1      # t2's transaction is still open
+    traces = spark.createDataFrame([("t1",)], "trace_id string")
+    assert engine._stored_events(engine.state(), traces).count() == 2
+    engine.fold(log_files)
     assert _same(engine.ledger(), _batch_ledger(log_files, skus, prices))
+    assert engine.ledger().count() == 6         # the last file reuses the trace of the first
 
 
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
@@ -99,16 +121,42 @@ def test_quote_history_in_any_order(spark, small_tables):
     assert _same(history.current(), quotes.quote_dedup(inputs.quotes))
 
 
-def test_file_that_arrives_out_of_order_is_not_dropped(spark, small_tables):
-    inputs = jobs.Inputs(spark, small_tables)
-    engine = IncrementalLedger(spark, work_dir(spark, "test-order"), inputs.catalog, inputs.quotes)
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_late_log_file(spark, data_root, table):
+    tables = f"{data_root}/{table}"
+    inputs = jobs.Inputs(spark, tables)
+    changes = jobs.ledger_late_file(spark, tables)
     number = F.regexp_extract("file_name", patterns.FILE_NUMBER, 1).cast("int")
-    filled = inputs.log_files.filter(F.length("body") > 0)     # empty files add nothing in any order
-    one, two, *_, last = sorted(r.n for r in filled.select(number.alias("n")).collect())
-    assert engine.fold(inputs.log_files.filter(number.isin(one, last)))
-    assert engine.fold(inputs.log_files.filter(number == one)) is None
-    with pytest.raises(ValueError, match="arrived after"):
-        engine.fold(inputs.log_files.filter(number.isin(one, two)))
+    late = sorted(r.n for r in inputs.log_files.where("length(body) > 0").select(number.alias("n")).collect())[1]
+    before = _batch_ledger(inputs.log_files.where(number != late), inputs.skus, inputs.market_prices)
+    after = jobs.ledger_build(spark, tables)
+    columns = changes.columns[1:]
+    assert not changes.isEmpty()
+    assert _same(changes.where("change = 'added'").drop("change"), after.exceptAll(before).select(*columns))
+    assert _same(changes.where("change = 'removed'").drop("change"), before.exceptAll(after).select(*columns))
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_late_quotes_and_catalog_entries(spark, data_root, table):
+    tables = f"{data_root}/{table}"
+    inputs, expected = jobs.Inputs(spark, tables), jobs.ledger_build(spark, tables)
+    cutoff = F.col("received_at") >= F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")
+    some = inputs.skus.where("id % 3 != 0")
+    engine = IncrementalLedger(spark, work_dir(spark, "test-reprice"), catalog.sku_catalog_flat(some),
+                               inputs.quotes.where(~cutoff))
+    engine.fold(inputs.log_files)
+    before = engine.ledger()
+    changed = engine.reprice(inputs.quotes.where(cutoff))
+    prices = ["trace_id", "timestamp", "sku", "quantity", "price_time", "market_price"]
+    now = engine.ledger()
+    assert not changed.isEmpty()
+    assert _same(changed.select(*prices), now.exceptAll(before).select(*prices))
+    assert _same(changed.select(*prices[:4], "old_price_time", "old_price"), before.exceptAll(now).select(*prices))
+    state = engine.state()
+    assert engine.reprice(inputs.quotes).isEmpty() and engine.state() == state     # nothing new
+    assert engine.recatalog(catalog.sku_catalog_flat(some), inputs.catalog) is not None
+    assert _same(engine.ledger(), expected)
+    assert engine.recatalog(inputs.catalog, inputs.catalog) is None
 
 
 def _unfinished_write(spark, folder):
@@ -121,7 +169,7 @@ def test_restart_after_a_stop_inside_a_marker(spark, small_tables):
     inputs = jobs.Inputs(spark, small_tables)
     root = work_dir(spark, "test-broken-markers")
     _unfinished_write(spark, f"{root}/staged-marker/stopped")
-    _unfinished_write(spark, f"{root}/commits/batch=0/attempt=stopped")
+    _unfinished_write(spark, f"{root}/states/stopped")
     _unfinished_write(spark, f"{root}/published-marker/stopped")
     assert published_ledger(spark, root) is None
     assert run_resumable_ledger(spark, inputs.log_files, inputs.catalog, inputs.quotes, root, files_per_batch=2)

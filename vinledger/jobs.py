@@ -387,6 +387,55 @@ def ledger_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engine.ledger()
 
 
+def ledger_late_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a ledger without the second log file that holds text, then fold that file in.
+
+    Returns the ledger rows that its arrival adds and removes.  The file is delivered twice.
+    """
+    inputs = Inputs(spark, tables_dir)
+    files = inputs.log_files
+    late = (files.where(F.length("body") > 0).select("file_name", _file_number().alias("n"))
+            .orderBy("n", "file_name").offset(1).limit(1))
+    late_name = F.lit(next((row.file_name for row in late.collect()), None))
+    engine = IncrementalLedger(spark, work_dir(spark, "late-file"), inputs.catalog, inputs.quotes)
+    engine.fold(files.where(~F.col("file_name").eqNullSafe(late_name)))
+    before = engine.state()
+    for _ in range(2):
+        engine.fold(files.where(F.col("file_name") == late_name))
+    return engine.changes(before, engine.state()).select(
+        "change", "trace_id", "timestamp", "action", "sku", "quantity", "price_time", "market_price",
+        "transaction_value")
+
+
+def ledger_reprice(spark: SparkSession, tables_dir: str, cutoff: str = "2025-02-01 00:00:00") -> DataFrame:
+    """Price a ledger with the quotes delivered before ``cutoff``, then fold the later ones in.
+
+    Returns the ledger rows whose price that changes.
+    """
+    inputs = Inputs(spark, tables_dir)
+    late = F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    engine = IncrementalLedger(spark, work_dir(spark, "reprice"), inputs.catalog, inputs.quotes.where(~late))
+    engine.fold(inputs.log_files)
+    return engine.reprice(inputs.quotes.where(late))
+
+
+def ledger_catalog_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a ledger without the newest tenth of the catalog, then fold those entries in.
+
+    Returns the ledger rows that the update adds and removes.
+    """
+    inputs = Inputs(spark, tables_dir)
+    delivered = inputs.skus.select("id").orderBy(F.desc("id")).limit(-(-inputs.skus.count() // 10))
+    before = cat.sku_catalog_flat(inputs.skus.join(delivered, "id", "left_anti"))
+    engine = IncrementalLedger(spark, work_dir(spark, "recatalog"), before, inputs.quotes)
+    engine.fold(inputs.log_files)
+    state = engine.state()
+    engine.recatalog(before, inputs.catalog)
+    return engine.changes(state, engine.state()).select(
+        "change", "trace_id", "timestamp", "sku", "quantity", "product_category_name", "brand_id", "brand_name",
+        "region_id", "region_name", "transaction_value")
+
+
 def ledger_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the resumable job with two planned stops, then to the end."""
     inputs = Inputs(spark, tables_dir)

@@ -77,15 +77,14 @@ def file_edges(files: DataFrame) -> DataFrame:
     return cut_lineage(meta)
 
 
-def file_layout(edges: DataFrame, first_lead_lf: int = 1) -> DataFrame:
+def file_layout(edges: DataFrame) -> DataFrame:
     """The place of each non-empty file in the stitched text.
 
     Columns: file_no, file_name, file_rank (1-based order), ends_lf,
     lead_lf (1 when a line feed is put in front of the file: it is the first
     file, or the file before it ends in a line feed), lf_before (line feeds of
     the stitched text before this file, added ones included), cuts_before
-    (earlier files holding a cut).  ``first_lead_lf`` is 0 when the first
-    file continues text that was stitched before (see ``record_pieces``).
+    (earlier files holding a cut).
     """
     meta = edges.select("file_no", "file_name", "ends_lf", "cut", "n_lf",
                         F.col("ends_lf").cast("int").alias("ends"))
@@ -95,7 +94,7 @@ def file_layout(edges: DataFrame, first_lead_lf: int = 1) -> DataFrame:
     not_first = (F.col("file_rank") > 1).cast("int")
     return scanned.select(
         "file_no", "file_name", "file_rank", "ends_lf", "n_lf",
-        F.coalesce(F.col("prev_ends"), F.lit(first_lead_lf)).alias("lead_lf"),
+        F.coalesce(F.col("prev_ends"), F.lit(1)).alias("lead_lf"),
         (F.col("n_lf_before") + not_first + F.col("ends_before")
          - F.coalesce(F.col("prev_ends"), F.lit(0))).alias("lf_before"),
         F.col("cut_before").alias("cuts_before"))
@@ -131,26 +130,33 @@ def raw_records(log_files: DataFrame) -> DataFrame:
     return pieces.filter(F.col("is_record")).select("raw", "first_file", "last_file", "n_files")
 
 
-def record_pieces(files: DataFrame, first_lead_lf: int = 1) -> DataFrame:
+def record_pieces(files: DataFrame) -> DataFrame:
     """Cut normalised files (file_no, file_name, text) into record pieces.
 
-    Columns: raw, first_file, last_file, n_files, is_record (the piece starts
-    with a header; the only other piece is text before the first header) and
-    is_last (the piece runs to the end of the text, so later files could
-    still extend it).  With ``first_lead_lf`` 0 the first file continues an
-    earlier text instead of starting a new one.
+    Columns: raw, first_file, last_file, n_files and is_record (the piece starts
+    with a header; the only other piece is text before the first header).
     """
-    edges_by_file = file_edges(files)
-    layout = file_layout(edges_by_file, first_lead_lf)
+    edges = file_edges(files)
+    return middle_records(files).unionByName(cut_seams(seam_texts(edges)).drop("seam"))
 
-    whole = (_middle_chunks(files)
-             .select(F.col("chunk").alias("raw"),
-                     F.col("file_name").alias("first_file"),
-                     F.col("file_name").alias("last_file"),
-                     F.lit(1).alias("n_files"),
-                     F.lit(True).alias("is_record"),
-                     F.lit(False).alias("is_last")))
 
+def middle_records(files: DataFrame) -> DataFrame:
+    """The records that lie inside one file, whatever files come before and after it."""
+    return (_middle_chunks(files)
+            .select(F.col("chunk").alias("raw"),
+                    F.col("file_name").alias("first_file"),
+                    F.col("file_name").alias("last_file"),
+                    F.lit(1).alias("n_files"),
+                    F.lit(True).alias("is_record")))
+
+
+def seam_texts(edges_by_file: DataFrame) -> DataFrame:
+    """The text of each seam, glued from the first and last chunks of neighbouring files.
+
+    Columns: seam (number of the file whose last chunk starts it, -1 for the start of
+    the text), text, and ranges (characters [start, stop) of each file in it).
+    """
+    layout = file_layout(edges_by_file)
     sides = F.array(
         F.struct(F.lit(0).alias("pos"), F.col("head").alias("chunk")),
         F.struct(F.lit(1).alias("pos"), F.col("tail").alias("chunk")))
@@ -160,55 +166,53 @@ def record_pieces(files: DataFrame, first_lead_lf: int = 1) -> DataFrame:
              .join(layout.select("file_no", "file_name", "cuts_before", "lead_lf"),
                    ["file_no", "file_name"])
              .select(
-                 (F.col("cuts_before") + F.col("pos")).alias("seam"),
+                 (F.col("cuts_before") + F.col("pos")).alias("place"),
+                 F.when(F.col("pos") == 1, F.col("file_no")).alias("starts"),
                  F.struct(
                      "file_no", "file_name", "pos",
                      F.when((F.col("pos") == 0) & (F.col("lead_lf") == 1), F.lit("\n"))
                       .otherwise(F.lit("")).alias("lead"),
                      "chunk").alias("seg")))
-
-    last_seam = edges.agg(F.max("seam")).scalar()
-    seams = (edges.groupBy("seam")
-             .agg(F.array_sort(F.collect_list("seg")).alias("segs"))
-             .select(
-                 (F.col("seam") == last_seam).alias("last_seam"),
-                 F.array_join(F.transform("segs", lambda s: F.concat(s["lead"], s["chunk"])), "")
-                  .alias("text"),
-                 # Character ranges [start, stop) of each file's text in the seam.
-                 F.expr(f"""aggregate(segs,
-                        named_struct('at', 0, 'out', cast(array() as {_SEG_TYPE})),
-                        (st, s) -> named_struct(
-                            'at', st.at + length(s.lead) + length(s.chunk),
-                            'out', array_append(st.out, named_struct(
-                                'file_name', s.file_name,
-                                'start', st.at + length(s.lead),
-                                'stop', st.at + length(s.lead) + length(s.chunk))))).out""")
-                  .alias("ranges")))
-
-    pieces = seams.select(
-        "last_seam", "ranges", F.split("text", patterns.RECORD_CUT, -1).alias("parts"))
+    return (edges.groupBy("place")
+            .agg(F.coalesce(F.max("starts"), F.lit(-1).cast("decimal(38,0)")).alias("seam"),
+                 F.array_sort(F.collect_list("seg")).alias("segs"))
+            .select(
+                "seam",
+                F.array_join(F.transform("segs", lambda s: F.concat(s["lead"], s["chunk"])), "")
+                 .alias("text"),
+                F.expr(f"""aggregate(segs,
+                       named_struct('at', 0, 'out', cast(array() as {_SEG_TYPE})),
+                       (st, s) -> named_struct(
+                           'at', st.at + length(s.lead) + length(s.chunk),
+                           'out', array_append(st.out, named_struct(
+                               'file_name', s.file_name,
+                               'start', st.at + length(s.lead),
+                               'stop', st.at + length(s.lead) + length(s.chunk))))).out""")
+                 .alias("ranges")))
+
+
+def cut_seams(seams: DataFrame) -> DataFrame:
+    """Record pieces of ``seam_texts``, as in ``record_pieces`` and with their ``seam``."""
+    pieces = seams.select("seam", "ranges", F.split("text", patterns.RECORD_CUT, -1).alias("parts"))
     pieces = pieces.select(
-        "last_seam", "ranges",
+        "seam", "ranges",
         F.expr("""transform(parts, (p, i) -> named_struct(
                     'raw', p,
-                    'last', i = size(parts) - 1,
                     'start', aggregate(slice(parts, 1, i), 0, (acc, q) -> acc + length(q))))""")
          .alias("parts"))
-    pieces = pieces.select("last_seam", "ranges", F.explode("parts").alias("p"))
+    pieces = pieces.select("seam", "ranges", F.explode("parts").alias("p"))
     pieces = pieces.select(
-        F.col("p.raw").alias("raw"),
+        "seam", F.col("p.raw").alias("raw"),
         F.col("p.raw").rlike(patterns.STARTS_WITH_HEADER).alias("is_record"),
-        (F.col("last_seam") & F.col("p.last")).alias("is_last"),
         F.expr("""filter(ranges, r -> r.stop > r.start
                                    and r.start < p.start + length(p.raw)
                                    and r.stop > p.start)""").alias("hit"))
-    glued = pieces.select(
-        "raw",
+    return pieces.select(
+        "seam", "raw",
         F.try_element_at("hit", F.lit(1))["file_name"].alias("first_file"),
         F.try_element_at("hit", F.lit(-1))["file_name"].alias("last_file"),
         F.size("hit").alias("n_files"),
-        "is_record", "is_last")
-    return whole.unionByName(glued)
+        "is_record")
 
 
 def stitched_lines(log_files: DataFrame) -> DataFrame:

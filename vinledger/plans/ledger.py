@@ -50,7 +50,7 @@ def price_trades(trades: DataFrame, quotes: DataFrame,
                  bucket_seconds: int | None = None) -> DataFrame:
     """Trades with a time, each with the latest quote of its SKU at or before it.
 
-    Adds price_time and market_price (both NULL without an earlier quote).
+    Adds price_time, market_price and quote_id (all NULL without an earlier quote).
     Among quotes of equal time the greatest quote_id, then price, wins; a
     picked quote without a price leaves the trade unpriced.  Without a
     ``bucket_seconds``, the time buckets are sized from the quote density
@@ -68,6 +68,7 @@ def price_trades(trades: DataFrame, quotes: DataFrame,
     return joined.withColumns({
         "price_time": F.col("quote.price_time"),
         "market_price": F.col("quote.market_price"),
+        "quote_id": F.col("quote.quote_id"),
     }).drop("quote")
 
 
@@ -78,7 +79,8 @@ def asof_market_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
-            extra: tuple[str, ...] = (), bucket_seconds: int | None = None) -> DataFrame:
+            extra: tuple[str, ...] = (), bucket_seconds: int | None = None,
+            keep_quote: bool = False) -> DataFrame:
     priced = price_trades(trades.select(*LEDGER_TRADE_COLUMNS, *extra), quotes, bucket_seconds)
     cat = catalog_flat.select("sku", *[c for c in LEDGER_CATALOG_COLUMNS if c != "year"])
     enriched = priced.join(cat, "sku", "left")
@@ -88,7 +90,7 @@ def _ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
         "quarter": quarter_label("timestamp"),
         "week": iso_week("timestamp"),
     })
-    return derived.select(*LEDGER_COLUMNS, *extra)
+    return derived.select(*LEDGER_COLUMNS, *extra, *(["quote_id"] if keep_quote else []))
 
 
 def ledger_build(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
@@ -100,6 +102,11 @@ def ledger_build(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
     return _ledger(trades, catalog_flat, quotes, bucket_seconds=bucket_seconds)
 
 
+def stored_ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame) -> DataFrame:
+    """``ledger_build`` with the ID of each row's quote, for ledgers that are corrected later."""
+    return _ledger(trades, catalog_flat, quotes, keep_quote=True)
+
+
 def unknown_sku_trades(trades: DataFrame, skus: DataFrame) -> DataFrame:
     """Matched trades whose SKU equals no catalog code, summed per SKU."""
     codes = skus.select(F.col("code").alias("sku"))

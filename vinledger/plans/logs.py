@@ -30,10 +30,9 @@ def records(log_files: DataFrame) -> DataFrame:
 
 
 def parse_raw(raw: DataFrame) -> DataFrame:
-    """Strip, flatten and split raw record texts (see ``records``)."""
-    cleaned = raw.select(
-        F.translate(strip_unicode("raw"), "\n", " ").alias("record"),
-        "first_file", "last_file", "n_files")
+    """Strip, flatten and split raw record texts (see ``records``); other columns stay."""
+    others = [c for c in raw.columns if c not in ("raw", "is_record")]
+    cleaned = raw.select(F.translate(strip_unicode("raw"), "\n", " ").alias("record"), *others)
     split = cleaned.withColumn("parts", F.split("record", patterns.FIELD_SEPARATOR, 4))
     return split.select(
         "record",
@@ -42,7 +41,7 @@ def parse_raw(raw: DataFrame) -> DataFrame:
         F.get("parts", 1).alias("message_type"),
         F.get("parts", 2).alias("trace_id"),
         F.get("parts", 3).alias("details"),
-        "first_file", "last_file", "n_files")
+        *others)
 
 
 def entries_from_records(recs: DataFrame) -> DataFrame:

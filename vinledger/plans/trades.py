@@ -27,7 +27,7 @@ def order_parse(entries: DataFrame) -> DataFrame:
 
     The first match of '(buy|sell) <sku> <digits>' anywhere in the details
     counts, with Unicode white space and digits; entries without one are
-    dropped (see ``unparsed_orders``).  A quantity too long for a 64-bit
+    dropped (see ``unparsed_orders``).  Further columns of ``entries`` stay.  A quantity too long for a 64-bit
     integer is null.
     """
     details = F.col("details")
@@ -35,7 +35,7 @@ def order_parse(entries: DataFrame) -> DataFrame:
     action = F.regexp_extract(details, patterns.ORDER_DETAILS, 1)
     qty = ascii_digits(F.regexp_extract(details, patterns.ORDER_DETAILS, 3)).try_cast("long")
     return parsed.select(
-        *ENTRY_COLUMNS,
+        *entries.columns,
         action.alias("action"),
         F.regexp_extract(details, patterns.ORDER_DETAILS, 2).alias("sku"),
         F.when(action == "buy", -qty).otherwise(qty).alias("quantity"))
