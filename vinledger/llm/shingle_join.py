@@ -267,7 +267,15 @@ def divide_blocks(texts: DataFrame, members: DataFrame, words: int, percent: int
             roots[first:last] = ids[first:last][local_components(*np.nonzero(close), last - first)]
         return pd.DataFrame({"a": ids, "b": roots})
 
-    dealt = deal_tasks(members, F.lit(1), most_documents, most_documents)
+    # Similar sets are in the same or in adjacent size classes, so a block is compared class by class.
+    largest = members.agg(F.max("set_size")).first()[0] or 0
+    classes = F.array(*[F.lit(int(first)) for first in size_classes(percent, int(largest))])
+    size_class = F.size(F.filter(classes, lambda first: first <= F.col("set_size")))
+    sized = (members.withColumn("window", F.explode(F.array(size_class - 1, size_class)))
+             .withColumn("block", F.xxhash64("block", "window")))
+    shared = sized.groupBy("block").count().where("count > 1").select("block")
+    dealt = deal_tasks(cut_lineage(sized.join(shared, "block").drop("window"), "sized"),
+                       F.lit(1), most_documents, most_documents)
     links = (texts.mapInPandas(draw, "first_id long, parity binary").join(dealt, "first_id")
              .groupBy("task").applyInPandas(resemble, "a long, b long"))
     blocks = connected_components(links).select(F.col("node").alias("first_id"), F.col("component").alias("block"))
@@ -324,14 +332,12 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80,
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["block", "low", "high", "first_id"], kind="stable")
-        owner, value = shingles(rows["text"], words)
         ids, copies, part = (rows[c].to_numpy() for c in ("first_id", "copies", "part"))
         cuts = block_edges(rows)
-        ends = np.searchsorted(owner, cuts)
         links, roots = np.zeros(len(rows), dtype=np.int64), ids.copy()
-        for i, (first, last) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-            similar = compare_block(owner[ends[i]:ends[i + 1]] - first, value[ends[i]:ends[i + 1]],
-                                    last - first, percent)
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            owner, value = shingles(rows["text"].iloc[first:last], words)
+            similar = compare_block(owner, value, last - first, percent)
             if rows["low"].iloc[first] != rows["high"].iloc[first]:
                 similar &= part[first:last, None] != part[None, first:last]
             links[first:last] = similar @ copies[first:last]

@@ -62,7 +62,7 @@ def span_hash(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
     return mix((sums[last] - sums[first]) * _powers(INVERSE, size)[first] + (last - first).astype(np.uint64))
 
 
-def batches_of(texts: list[str | None], most_bytes: int = 4_000_000) -> Iterator[slice]:
+def batches_of(texts: list[str | None], most_bytes: int = 1_000_000) -> Iterator[slice]:
     """Slices of ``texts`` with about ``most_bytes`` characters each, or one longer text."""
     first = size = 0
     for i, text in enumerate(texts):
