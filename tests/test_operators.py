@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import bisect
+import collections
 import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from vinledger.operators.asof import asof_join, bucket_seconds_for, time_bucket
+from vinledger.operators.asof import asof_join, bucket_seconds_for, time_borders, time_bucket
 from vinledger.operators.ordered import ordered_scan
 from vinledger.operators.running import running_total
 
@@ -65,6 +67,56 @@ def test_asof_matches_brute_force(spark, seed, strict, bucket):
         assert (None if m is None else (m.rt, m.qid, m.price)) == expected[r.id], r.id
 
 
+def _burst_case():
+    """Key A has most rows within a few minutes of a year; B and C are rare."""
+    rnd = random.Random(23)
+    def when(key):
+        seconds = rnd.randrange(0, 300) if key == "A" and rnd.random() < 0.8 else rnd.randrange(0, 365 * 86_400)
+        return BASE + dt.timedelta(seconds=seconds)
+    keys = rnd.choices("ABC", weights=[20, 1, 1], k=900)
+    left = [(i, k, when(k)) for i, k in enumerate(keys[:300])]
+    right = [(k, when(k), f"{rnd.randrange(50)}", rnd.choice([None, 1.0, 2.0])) for k in keys[300:]]
+    return left, right
+
+
+def test_borders_follow_bursts_and_keep_the_result(spark):
+    left, right = _burst_case()
+    ldf = spark.createDataFrame(left, "id int, key string, t timestamp_ntz")
+    rdf = spark.createDataFrame(right, "key string, rt timestamp_ntz, qid string, price double")
+    borders = time_borders([(ldf, "t"), (rdf, "rt")], "key", rows_per_bucket=50)
+    cuts = {r["__key"]: r["__borders"] for r in borders.collect()}
+    assert "A" in cuts and cuts["A"] == sorted(cuts["A"])
+    times = sorted((t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+                   for k, t in [(r[1], r[2]) for r in left] + [(r[0], r[1]) for r in right] if k == "A")
+    held = collections.Counter(bisect.bisect_right(cuts["A"], t) for t in times)
+    assert max(held.values()) <= 100 and len(held) > 10
+    assert time_borders([(ldf, "t"), (rdf, "rt")], "key") is None       # no key fills a bucket
+    expected = _expected(left, right, False)
+    for cut in (borders, None):
+        for r in asof_join(ldf, rdf, "key", "t", "rt", ["price"], tie_cols=["qid", "price"], borders=cut,
+                           bucket_seconds=None).collect():
+            assert (None if r.match is None else (r.match.rt, r.match.qid, r.match.price)) == expected[r.id]
+
+
+def test_rows_count_from_when_they_are_known(spark):
+    left, right = _burst_case()
+    rnd = random.Random(3)      # deliveries come early, at once, or up to 20 days late, some twice
+    right = [(*r, r[1] + dt.timedelta(seconds=rnd.choice([-60, 0, 5, 1_700_000]))) for r in right]
+    right += [(*r[:4], r[4] + dt.timedelta(days=3)) for r in right[:100]]
+    ldf = spark.createDataFrame(left, "id int, key string, t timestamp_ntz")
+    rdf = spark.createDataFrame([(*r, max(r[1], r[4])) for r in right],
+                                "key string, rt timestamp_ntz, qid string, price double, got timestamp_ntz, known timestamp_ntz")
+    borders = time_borders([(ldf, "t"), (rdf, "known")], "key", rows_per_bucket=50)
+    for cut, seconds in ((borders, None), (None, 86_400), (None, None)):
+        got = asof_join(ldf, rdf, "key", "t", "rt", ["price"], tie_cols=["qid", "price"], borders=cut,
+                        bucket_seconds=seconds, known_from="known").collect()
+        for r in got:
+            usable = [(q[1], q[2], q[3] is not None, q[3]) for q in right if q[0] == r.key and max(q[1], q[4]) <= r.t]
+            best = max(usable, default=None)
+            assert (None if r.match is None else (r.match.rt, r.match.qid, r.match.price)) == (
+                None if best is None else (best[0], best[1], best[3]))
+
+
 def test_asof_plan_has_no_nested_loop_or_python(spark):
     left, right = _random_case(7, 10, 10)
     ldf = spark.createDataFrame(left, "id int, key string, t timestamp_ntz")

@@ -156,6 +156,10 @@ def multi_match_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.multi_match_traces(inputs.orders, inputs.trade_entries)
 
 
+def order_result_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.order_result_check(cut_lineage(Inputs(spark, tables_dir).entries, "entries"))
+
+
 def heavy_hitter_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.heavy_hitter_skus(Inputs(spark, tables_dir).orders)
 
@@ -225,6 +229,11 @@ def asof_market_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return led.asof_market_price(inputs.trades(), inputs.quotes)
 
 
+def price_known_at_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return led.price_known_at_trade(inputs.trades(), inputs.quotes)
+
+
 def ledger_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).ledger
 
@@ -284,6 +293,10 @@ def ending_inventory_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.ending_inventory_all(Inputs(spark, tables_dir).unpriced_ledger)
 
 
+def inventory_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.inventory_ageing(Inputs(spark, tables_dir).unpriced_ledger)
+
+
 def brand_quarter_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.brand_quarter_sales(Inputs(spark, tables_dir).ledger)
 

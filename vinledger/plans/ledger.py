@@ -16,9 +16,10 @@ from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import (iso_week, quarter_label, seconds_between,
                                          strip_unicode)
-from vinledger.operators.asof import asof_join, bucket_seconds_for
+from vinledger.operators.asof import asof_join, time_borders
 from vinledger.plans.catalog import LEDGER_CATALOG_COLUMNS
 from vinledger.plans.quotes import priceable_quotes
+from vinledger.session import cut_lineage
 
 LEDGER_TRADE_COLUMNS = ["timestamp", "message_type", "trace_id", "action", "sku", "quantity"]
 LEDGER_COLUMNS = (LEDGER_TRADE_COLUMNS + LEDGER_CATALOG_COLUMNS
@@ -46,6 +47,16 @@ def attach_catalog(trades: DataFrame, catalog_flat: DataFrame) -> DataFrame:
                     "brand_name", "region_id", "region_name", "vintage"))
 
 
+def _quotes_for_pricing(quotes: DataFrame) -> DataFrame:
+    return priceable_quotes(quotes).select(
+        "sku", F.col("timestamp").alias("price_time"), "quote_id",
+        F.col("price_usd").alias("market_price"), "received_at")
+
+
+def _traded(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    return quotes.join(trades.select("sku").distinct(), "sku", "left_semi")
+
+
 def price_trades(trades: DataFrame, quotes: DataFrame,
                  bucket_seconds: int | None = None) -> DataFrame:
     """Trades with a time, each with the latest quote of its SKU at or before it.
@@ -53,18 +64,15 @@ def price_trades(trades: DataFrame, quotes: DataFrame,
     Adds price_time, market_price and quote_id (all NULL without an earlier quote).
     Among quotes of equal time the greatest quote_id, then price, wins; a
     picked quote without a price leaves the trade unpriced.  Without a
-    ``bucket_seconds``, the time buckets are sized from the quote density
-    of the busiest SKU.
+    ``bucket_seconds``, busy SKUs are cut where their own trades and quotes are
+    dense.  Only quotes of traded SKUs are sorted.
     """
     timed = trades.filter(F.col("timestamp").isNotNull())
-    q = priceable_quotes(quotes).select(
-        "sku", F.col("timestamp").alias("price_time"), "quote_id",
-        F.col("price_usd").alias("market_price"))
-    if bucket_seconds is None:
-        bucket_seconds = bucket_seconds_for(q, "sku", "price_time")
+    q = _traded(_quotes_for_pricing(quotes), timed)
+    borders = time_borders([(timed, "timestamp"), (q, "price_time")], "sku") if bucket_seconds is None else None
     joined = asof_join(timed, q, "sku", "timestamp", "price_time", ["market_price"],
-                       tie_cols=["quote_id", "market_price"], bucket_seconds=bucket_seconds,
-                       out="quote")
+                       tie_cols=["quote_id", "market_price"], borders=borders,
+                       bucket_seconds=bucket_seconds, out="quote")
     return joined.withColumns({
         "price_time": F.col("quote.price_time"),
         "market_price": F.col("quote.market_price"),
@@ -78,6 +86,27 @@ def asof_market_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         "trace_id", "timestamp", "sku", "quantity", "price_time", "market_price")
 
 
+def price_known_at_trade(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each timed trade with the price known at the time beside the price known today.
+
+    A quote is known from its first delivery, and usable from then or from its own time,
+    whichever is later.  ``restated`` marks trades whose price later deliveries changed.
+    """
+    priced = cut_lineage(asof_market_price(trades, quotes), "priced-trades")
+    usable = _traded(_quotes_for_pricing(quotes), priced).withColumn(
+        "usable", F.greatest("price_time", "received_at"))
+    borders = time_borders([(priced, "timestamp"), (usable, "usable")], "sku")
+    known = asof_join(priced, usable, "sku", "timestamp", "price_time", ["market_price"],
+                      tie_cols=["quote_id", "market_price"], borders=borders, bucket_seconds=None,
+                      known_from="usable", out="known")
+    known_time, known_price = F.col("known.price_time"), F.col("known.market_price")
+    return known.select(
+        "trace_id", "timestamp", "sku", "quantity", known_time.alias("known_price_time"),
+        known_price.alias("known_price"), "price_time", "market_price",
+        (~(known_time.eqNullSafe(F.col("price_time")) & known_price.eqNullSafe(F.col("market_price"))))
+        .alias("restated"))
+
+
 def _ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
             extra: tuple[str, ...] = (), bucket_seconds: int | None = None,
             keep_quote: bool = False) -> DataFrame:
@@ -190,6 +219,18 @@ FROM trades t
 WHERE NOT EXISTS (SELECT 1 FROM skus s WHERE s.code = t.sku)
 GROUP BY sku""")
 
+PRICE_KNOWN_AT_TRADE_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+numbered AS (SELECT *, row_number() OVER () AS row_no FROM priced),
+known AS (
+    SELECT t.row_no, arg_max({'t': q.timestamp, 'p': q.price_usd},
+                             {'t': q.timestamp, 'i': q.quote_id, 'n': q.price_usd IS NOT NULL, 'p': q.price_usd}) AS k
+    FROM numbered t JOIN quotes q
+      ON q.sku = t.sku AND q.timestamp <= t.timestamp AND q.received_at <= t.timestamp
+    GROUP BY t.row_no)
+SELECT trace_id, timestamp, sku, quantity, k.t AS known_price_time, k.p AS known_price, price_time, market_price,
+       k.t IS DISTINCT FROM price_time OR k.p IS DISTINCT FROM market_price AS restated
+FROM numbered LEFT JOIN known USING (row_no)""")
+
 UNPRICED_TRADES_SQL = ("WITH" + sqlf.LEDGER_CTES + """
 SELECT trace_id, timestamp, sku, quantity,
        CASE WHEN price_time IS NULL THEN 'no_quote' ELSE 'null_price' END AS reason

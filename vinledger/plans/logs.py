@@ -9,7 +9,7 @@ details).  A header with an impossible date gives a NULL timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
@@ -96,6 +96,11 @@ def merged_log_text(log_files: DataFrame) -> DataFrame:
     return stitched_lines(log_files)
 
 
+def result_status(details: Column) -> Column:
+    """Outcome of a RESULT: its details before the first ' | ', trimmed and lower-cased."""
+    return F.lower(strip_unicode(F.split(details, patterns.FIELD_SEPARATOR, 2)[0]))
+
+
 def result_status_counts(entries: DataFrame) -> DataFrame:
     """RESULT records per month and outcome status.
 
@@ -104,7 +109,7 @@ def result_status_counts(entries: DataFrame) -> DataFrame:
     month group.
     """
     results = entries.filter(F.col("message_type") == "RESULT")
-    status = F.lower(strip_unicode(F.split("details", patterns.FIELD_SEPARATOR, 2)[0]))
+    status = result_status(F.col("details"))
     return (results
             .select(F.trunc(F.to_date("timestamp"), "month").alias("month"),
                     status.alias("status"), "trace_id")

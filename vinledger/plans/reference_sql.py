@@ -56,4 +56,7 @@ REFERENCE_SQL = {
     "daily_inventory_value": positions.DAILY_INVENTORY_VALUE_SQL,
     "mark_to_market_inventory": positions.MARK_TO_MARKET_INVENTORY_SQL,
     "run_audit": pipeline.RUN_AUDIT_SQL,
+    "price_known_at_trade": ledger.PRICE_KNOWN_AT_TRADE_SQL,
+    "inventory_ageing": reports.INVENTORY_AGEING_SQL,
+    "order_result_check": trades.ORDER_RESULT_CHECK_SQL,
 }

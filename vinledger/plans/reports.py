@@ -105,6 +105,22 @@ def ending_inventory_all(ledger: DataFrame, cutoff: str = "2025-02-01 00:00:00")
                                 F.count(F.lit(1)).alias("n_rows")))
 
 
+def inventory_ageing(ledger: DataFrame, cutoff: str = "2025-02-01 00:00:00") -> DataFrame:
+    """Net stock at ``cutoff`` per SKU and the day it came in, oldest stock leaving first.
+
+    What is left are the units that came in last.  So each day keeps what the days after
+    it don't account for.  The window runs over one row per SKU and day.
+    """
+    end = F.lit(cutoff).cast("timestamp_ntz")
+    days = (ledger.filter((F.col("timestamp") < end) & F.col("sku").isNotNull())
+            .groupBy("sku", F.to_date("timestamp").alias("day"))
+            .agg(F.sum(F.greatest("quantity", F.lit(0))).alias("came_in"), F.sum("quantity").alias("net")))
+    later = Window.partitionBy("sku").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.sum("net").over(Window.partitionBy("sku")) - F.coalesce(F.sum("came_in").over(later), F.lit(0))
+    return (days.withColumn("quantity", F.least("came_in", left)).filter("quantity > 0")
+            .select("sku", "day", "quantity", F.date_diff(F.to_date(end), "day").alias("age_days")))
+
+
 def brand_quarter_sales(ledger: DataFrame) -> DataFrame:
     """Sales value, quantity and trade counts per brand and quarter."""
     sells = ledger.filter(F.col("action") == SELL).dropna(subset=["brand_id", "brand_name"])
@@ -264,6 +280,20 @@ FROM ledger
 WHERE timestamp < TIMESTAMP '2025-02-01 00:00:00' AND sku IS NOT NULL
 GROUP BY sku""")
 
+INVENTORY_AGEING_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
+days AS (
+    SELECT sku, CAST(timestamp AS DATE) AS day, sum(greatest(quantity, 0)) AS came_in, sum(quantity) AS net
+    FROM ledger WHERE timestamp < TIMESTAMP '2025-02-01 00:00:00' AND sku IS NOT NULL AND quantity IS NOT NULL
+    GROUP BY 1, 2),
+rest AS (
+    SELECT d.sku, d.day, d.came_in,
+           (SELECT sum(net) FROM days a WHERE a.sku = d.sku)
+           - coalesce((SELECT sum(came_in) FROM days l WHERE l.sku = d.sku AND l.day > d.day), 0) AS remaining
+    FROM days d)
+SELECT sku, day, CAST(least(came_in, remaining) AS BIGINT) AS quantity,
+       CAST(DATE '2025-02-01' - day AS INTEGER) AS age_days
+FROM rest WHERE came_in > 0 AND remaining > 0""")
+
 BRAND_HEADLINE_SQL = ("WITH" + _BRAND_RANKING_CTES + """
 SELECT 'The top two most profitable brands are '
        || coalesce(string_agg(brand_name, ' and ' ORDER BY rank), '')

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import ascii_digits
-from vinledger.plans.logs import ENTRY_COLUMNS
+from vinledger.plans.logs import ENTRY_COLUMNS, result_status
 
 ORDER_COLUMNS = ENTRY_COLUMNS + ["action", "sku", "quantity"]
 TRADE_COLUMNS = ORDER_COLUMNS + ["transaction_amount"]
@@ -91,6 +91,37 @@ def multi_match_traces(orders: DataFrame, entries: DataFrame) -> DataFrame:
                     (F.col("n_distinct") == 1).alias("identical_transactions")))
 
 
+def order_result_check(entries: DataFrame) -> DataFrame:
+    """Traces whose booked trades disagree with the service's RESULT messages.
+
+    Problems: ``rejected_but_booked`` (rejected, never accepted, yet with a TRANSACTION),
+    ``filled_not_booked`` (accepted without a TRANSACTION) and ``other_quantity`` (filled
+    and ordered quantities differ).  One aggregate per trace finds all three.
+    """
+    orders = order_parse(entries).select("trace_id", F.abs("quantity").alias("ordered"), F.lit(1).alias("is_order"),
+                                         F.lit(None).cast("long").alias("filled"),
+                                         *[F.lit(None).cast("int").alias(c) for c in ("n_rejected", "n_transactions")])
+    status, kind = result_status(F.col("details")), F.col("message_type")
+    others = entries.select(
+        "trace_id", F.lit(None).cast("long").alias("ordered"), F.lit(0).alias("is_order"),
+        F.when((kind == "RESULT") & (status == "accepted"),
+               F.coalesce(F.regexp_extract("details", "[0-9]+", 0).try_cast("long"), F.lit(0))).alias("filled"),
+        F.when((kind == "RESULT") & (status == "rejected"), 1).alias("n_rejected"),
+        F.when(kind == "TRANSACTION", 1).alias("n_transactions"))
+    traces = (orders.unionByName(others.filter("filled is not null or n_rejected = 1 or n_transactions = 1"))
+              .groupBy("trace_id").agg(
+                  F.sum("ordered").alias("ordered"), F.sum("filled").alias("filled"), F.max("is_order").alias("is_order"),
+                  F.count("n_rejected").alias("n_rejected"), F.count("n_transactions").alias("n_transactions"))
+              .filter("is_order = 1"))
+    problems = F.array_compact(F.array(
+        F.when((F.col("n_rejected") > 0) & (F.col("n_transactions") > 0) & F.col("filled").isNull(),
+               F.lit("rejected_but_booked")),
+        F.when(F.col("filled").isNotNull() & (F.col("n_transactions") == 0), F.lit("filled_not_booked")),
+        F.when(F.col("filled").isNotNull() & ~F.col("filled").eqNullSafe(F.col("ordered")), F.lit("other_quantity"))))
+    return traces.select("trace_id", F.explode(problems).alias("problem"), "ordered", "filled", "n_rejected",
+                         "n_transactions")
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 ORDER_PARSE_SQL = "WITH" + sqlf.ORDER_CTES + "\nSELECT * FROM orders"
 
@@ -100,6 +131,26 @@ WHERE message_type = 'ORDER' AND NOT regexp_matches(details, '{sqlf.ORDER_RE}')"
 
 TRADE_MATCH_SQL = "WITH" + sqlf.ORDER_CTES + "\nSELECT * FROM trades"
 
+ORDER_RESULT_CHECK_SQL = ("WITH" + sqlf.ORDER_CTES + f""",
+results AS (
+    SELECT trace_id, details,
+           lower(regexp_replace(split_part(details, ' | ', 1), '^[{sqlf.WS}]+|[{sqlf.WS}]+$', '', 'g')) AS status
+    FROM entries WHERE message_type = 'RESULT'),
+traces AS (
+    SELECT trace_id, sum(abs(quantity)) AS ordered,
+           (SELECT sum(coalesce(TRY_CAST(regexp_extract(details, '[0-9]+') AS BIGINT), 0))
+            FROM results r WHERE r.trace_id = o.trace_id AND status = 'accepted') AS filled,
+           (SELECT count(*) FROM results r WHERE r.trace_id = o.trace_id AND status = 'rejected') AS n_rejected,
+           (SELECT count(*) FROM transactions t WHERE t.trace_id = o.trace_id) AS n_transactions
+    FROM orders o GROUP BY trace_id)
+SELECT trace_id, unnest(list_filter([
+           CASE WHEN n_rejected > 0 AND n_transactions > 0 AND filled IS NULL THEN 'rejected_but_booked' END,
+           CASE WHEN filled IS NOT NULL AND n_transactions = 0 THEN 'filled_not_booked' END,
+           CASE WHEN filled IS NOT NULL AND filled IS DISTINCT FROM ordered THEN 'other_quantity' END],
+           lambda p: p IS NOT NULL)) AS problem, CAST(ordered AS BIGINT) AS ordered, CAST(filled AS BIGINT) AS filled,
+       n_rejected, n_transactions
+FROM traces""")
+
 UNMATCHED_ORDERS_SQL = ("WITH" + sqlf.ORDER_CTES + """
 SELECT * FROM orders o
 WHERE NOT EXISTS (SELECT 1 FROM transactions t WHERE t.trace_id = o.trace_id)""")
