@@ -201,6 +201,16 @@ def set_ids(owner: np.ndarray, value: np.ndarray) -> np.ndarray:
     return out
 
 
+def block_shingles(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``shingles`` of a whole block, hashed a few texts at a time."""
+    owners, values = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+    for part in batches_of(texts):
+        owner, value = shingles(texts[part], words)
+        owners.append(owner + part.start)
+        values.append(value)
+    return np.concatenate(owners), np.concatenate(values)
+
+
 def compare_block(owner: np.ndarray, value: np.ndarray, size: int, percent: int) -> np.ndarray:
     """Which of ``size`` sets are similar: a symmetric matrix, the diagonal excluded."""
     sizes = np.bincount(owner, minlength=size).astype(np.float64)
@@ -336,8 +346,7 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80,
         cuts = block_edges(rows)
         links, roots = np.zeros(len(rows), dtype=np.int64), ids.copy()
         for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-            owner, value = shingles(rows["text"].iloc[first:last], words)
-            similar = compare_block(owner, value, last - first, percent)
+            similar = compare_block(*block_shingles(rows["text"].iloc[first:last].tolist(), words), last - first, percent)
             if rows["low"].iloc[first] != rows["high"].iloc[first]:
                 similar &= part[first:last, None] != part[None, first:last]
             links[first:last] = similar @ copies[first:last]
