@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import golden
-from vinledger.plans import logs, trades
+from vinledger.plans import catalog, logs, quotes, trades
+from vinledger.session import work_dir
 
 
 def _df(spark, rows):
@@ -88,10 +89,21 @@ def test_rejects_plus_entries_equal_records(spark, small_tables):
 
 def test_quarantine_and_clean_entries_cover_records(spark, small_tables):
     df = spark.read.parquet(f"{small_tables}/log_files.parquet")
-    quarantined = logs.log_quarantine(df)
+    clean, quarantined = logs.log_quarantine(df, work_dir(spark, "test-quarantine"))
     assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {
         "short_record", "bad_timestamp"}
-    assert quarantined.count() + logs.clean_entries(df).count() == logs.records(df).count()
+    assert quarantined.count() + clean.count() == logs.records(df).count()
+    assert clean.exceptAll(logs.log_entries(df).where("timestamp is not null")).isEmpty()
+
+
+def test_clean_and_bad_quotes_and_products_make_up_the_input(spark, odd_tables):
+    prices, skus = (spark.read.parquet(f"{odd_tables}/{t}.parquet") for t in ("market_prices", "skus"))
+    clean, bad = quotes.quote_quarantine(prices, work_dir(spark, "test-quarantine"))
+    assert clean.count() > 0 and bad.count() > 0 and clean.count() + bad.count() == prices.count()
+    assert clean.where("sku is null or timestamp is null or price_usd is null").isEmpty()
+    clean, problems = catalog.catalog_validation(skus, work_dir(spark, "test-quarantine"))
+    assert clean.count() + problems.select("id").distinct().count() == skus.count()
+    assert clean.join(problems, "id").isEmpty()
 
 
 def test_order_details_rules(spark):

@@ -101,7 +101,7 @@ def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.log_quarantine(Inputs(spark, tables_dir).log_files)
+    return logs.log_quarantine(Inputs(spark, tables_dir).log_files, work_dir(spark, "log-quarantine"))[1]
 
 
 def log_cross_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def sku_catalog_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.catalog_validation(Inputs(spark, tables_dir).skus)
+    return cat.catalog_validation(Inputs(spark, tables_dir).skus, work_dir(spark, "catalog-check"))[1]
 
 
 # --- quotes ---------------------------------------------------------------
@@ -181,7 +181,7 @@ def market_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qt.quote_quarantine(Inputs(spark, tables_dir).market_prices)
+    return qt.quote_quarantine(Inputs(spark, tables_dir).market_prices, work_dir(spark, "quote-quarantine"))[1]
 
 
 def quote_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +234,11 @@ def price_known_at_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return led.price_known_at_trade(inputs.trades(), inputs.quotes)
 
 
+def quarter_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return led.quarter_close_restatement(inputs.ledger, inputs.quotes)
+
+
 def ledger_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).ledger
 
@@ -350,6 +355,12 @@ def mark_to_market_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.mark_to_market_inventory(inputs.unpriced_ledger, inputs.quotes)
 
 
+def inventory_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    grid = cut_lineage(qt.daily_price_grid(inputs.dedup, inputs.catalog), "price-grid")
+    return pos.inventory_value_at_risk(rep.ending_inventory_all(inputs.unpriced_ledger), grid)
+
+
 def fifo_realized_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.fifo_realized_margin(Inputs(spark, tables_dir).ledger)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
+from vinledger.sinks.parts import part_clean_and_bad
 
 # Flat catalog columns and the nested field each comes from.
 CATALOG_COLUMNS = [
@@ -37,32 +37,15 @@ CATALOG_COLUMNS = [
 LEDGER_CATALOG_COLUMNS = [name for name, _ in CATALOG_COLUMNS if name not in ("id", "sku")]
 
 
-def flatten_struct(df: DataFrame, sep: str = "_") -> DataFrame:
-    """Flatten every nested struct into top-level columns joined by ``sep``.
-
-    Works for any struct schema; a NULL parent gives NULL leaves.
-    """
-    def leaves(dtype: T.StructType, prefix: list[str]) -> list[Column]:
-        out = []
-        for field in dtype.fields:
-            path = prefix + [field.name]
-            if isinstance(field.dataType, T.StructType):
-                out += leaves(field.dataType, path)
-            else:
-                out.append(F.col("`" + "`.`".join(path) + "`").alias(sep.join(path)))
-        return out
-    return df.select(*leaves(df.schema, []))
-
-
 def sku_catalog_flat(skus: DataFrame) -> DataFrame:
     """One row per catalog entry, nested fields flattened into 20 named columns."""
     return skus.select(*[F.col(src).alias(name) for name, src in CATALOG_COLUMNS])
 
 
-def catalog_validation(skus: DataFrame) -> DataFrame:
-    """One row per (product id, problem) that holds.
+def catalog_validation(skus: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean and flagged products below ``folder``; returns the clean ones and the problems.
 
-    Problems: duplicate_code, blank_edges, bad_code_form, category_mismatch,
+    The second has one row per (product id, problem) that holds.  Problems: duplicate_code, blank_edges, bad_code_form, category_mismatch,
     missing_attribute.  The duplicate check is a grouped count on the code;
     the others are row-level predicates.
     """
@@ -83,13 +66,9 @@ def catalog_validation(skus: DataFrame) -> DataFrame:
     problems = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
         lambda p: p.isNotNull())
-    return (skus.join(counts, "code", "left")
-            .select("id", "code", F.explode(problems).alias("problem")))
-
-
-def clean_catalog(skus: DataFrame) -> DataFrame:
-    """Catalog entries with no problem."""
-    return skus.join(catalog_validation(skus).select("id").distinct(), "id", "left_anti")
+    checked = skus.join(counts, "code", "left").select(*skus.columns, problems.alias("problems"))
+    clean, bad = part_clean_and_bad(checked, folder, F.size("problems") > 0)
+    return clean.select(*skus.columns), bad.select("id", "code", F.explode("problems").alias("problem"))
 
 
 # Reference SQL (DuckDB) stating what ``sku_catalog_flat`` returns.

@@ -9,13 +9,13 @@ falls back to a sort-merge join beyond that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
-from vinledger.functions.columns import (iso_week, quarter_label, seconds_between,
-                                         strip_unicode)
+from vinledger.functions.columns import (iso_week, quarter_label, seconds_between, strip_unicode,
+                                         sum_or_zero)
 from vinledger.operators.asof import asof_join, time_borders
 from vinledger.plans.catalog import LEDGER_CATALOG_COLUMNS
 from vinledger.plans.quotes import priceable_quotes
@@ -47,10 +47,10 @@ def attach_catalog(trades: DataFrame, catalog_flat: DataFrame) -> DataFrame:
                     "brand_name", "region_id", "region_name", "vintage"))
 
 
-def _quotes_for_pricing(quotes: DataFrame) -> DataFrame:
+def _quotes_for_pricing(quotes: DataFrame, *more: str) -> DataFrame:
     return priceable_quotes(quotes).select(
         "sku", F.col("timestamp").alias("price_time"), "quote_id",
-        F.col("price_usd").alias("market_price"), "received_at")
+        F.col("price_usd").alias("market_price"), *more)
 
 
 def _traded(quotes: DataFrame, trades: DataFrame) -> DataFrame:
@@ -86,19 +86,27 @@ def asof_market_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         "trace_id", "timestamp", "sku", "quantity", "price_time", "market_price")
 
 
+def _price_as_known(rows: DataFrame, quotes: DataFrame, usable: Column) -> DataFrame:
+    """Timed ``rows`` with ``known``: the quote that prices them, had only usable ones existed.
+
+    ``usable`` gives the time from which a quote (price_time, received_at) counts.  One
+    delivered twice counts from its first delivery.
+    """
+    q = _traded(_quotes_for_pricing(quotes, "received_at"), rows).withColumn("usable", usable)
+    borders = time_borders([(rows, "timestamp"), (q, "usable")], "sku")
+    return asof_join(rows, q, "sku", "timestamp", "price_time", ["market_price"],
+                     tie_cols=["quote_id", "market_price"], borders=borders, bucket_seconds=None,
+                     known_from="usable", out="known")
+
+
 def price_known_at_trade(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each timed trade with the price known at the time beside the price known today.
 
-    A quote is known from its first delivery, and usable from then or from its own time,
-    whichever is later.  ``restated`` marks trades whose price later deliveries changed.
+    A quote is usable from its delivery or from its own time, whichever is later.
+    ``restated`` marks trades whose price later deliveries changed.
     """
     priced = cut_lineage(asof_market_price(trades, quotes), "priced-trades")
-    usable = _traded(_quotes_for_pricing(quotes), priced).withColumn(
-        "usable", F.greatest("price_time", "received_at"))
-    borders = time_borders([(priced, "timestamp"), (usable, "usable")], "sku")
-    known = asof_join(priced, usable, "sku", "timestamp", "price_time", ["market_price"],
-                      tie_cols=["quote_id", "market_price"], borders=borders, bucket_seconds=None,
-                      known_from="usable", out="known")
+    known = _price_as_known(priced, quotes, F.greatest("price_time", "received_at"))
     known_time, known_price = F.col("known.price_time"), F.col("known.market_price")
     return known.select(
         "trace_id", "timestamp", "sku", "quantity", known_time.alias("known_price_time"),
@@ -107,6 +115,26 @@ def price_known_at_trade(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         .alias("restated"))
 
 
+def quarter_close_restatement(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Brand sales per quarter as reported at its end, against today's value.
+
+    A report at quarter end knows the quotes delivered until then.  So a quote delivered in
+    a later quarter than its own counts from the start of that later quarter on.
+    """
+    sold = cut_lineage(ledger.filter(F.col("action") == "sell").dropna(subset=["brand_id", "brand_name"])
+                       .select("brand_id", "brand_name", "year", "quarter", "timestamp", "sku", "quantity",
+                               "market_price", "transaction_value"), "sold")
+    delivered = F.date_trunc("quarter", "received_at").cast("timestamp_ntz")
+    own = F.date_trunc("quarter", "price_time").cast("timestamp_ntz")
+    closed = _price_as_known(sold.withColumnRenamed("market_price", "price_now"), quotes,
+                             F.when(delivered > own, delivered).otherwise(F.col("price_time")))
+    price = F.col("known.market_price")
+    return closed.groupBy("brand_id", "brand_name", "year", "quarter").agg(
+        sum_or_zero(F.col("quantity") * price).alias("closed_value"),
+        sum_or_zero("transaction_value").alias("current_value"),
+        F.count_if(~price.eqNullSafe(F.col("price_now"))).alias("restated_trades"))
+
+
 def _ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
             extra: tuple[str, ...] = (), bucket_seconds: int | None = None,
             keep_quote: bool = False) -> DataFrame:
@@ -231,6 +259,21 @@ SELECT trace_id, timestamp, sku, quantity, k.t AS known_price_time, k.p AS known
        k.t IS DISTINCT FROM price_time OR k.p IS DISTINCT FROM market_price AS restated
 FROM numbered LEFT JOIN known USING (row_no)""")
 
+QUARTER_CLOSE_RESTATEMENT_SQL = ("WITH" + sqlf.LEDGER_CTES + f""",
+sold AS (
+    SELECT *, row_number() OVER () AS row_no, date_trunc('quarter', timestamp) + INTERVAL 3 MONTH AS closes
+    FROM ledger WHERE action = 'sell' AND brand_id IS NOT NULL AND brand_name IS NOT NULL),
+closing AS (
+    SELECT s.row_no, arg_max({{'p': q.price_usd}}, {{'t': q.timestamp, 'i': q.quote_id, 'n': q.price_usd IS NOT NULL,
+                                                     'p': q.price_usd}}).p AS price
+    FROM sold s JOIN quotes q ON q.sku = s.sku AND q.timestamp <= s.timestamp AND q.received_at < s.closes
+    GROUP BY s.row_no)
+SELECT brand_id, brand_name, year, quarter, {sqlf.money_sum('quantity * price')} AS closed_value,
+       {sqlf.money_sum('transaction_value')} AS current_value,
+       count(*) FILTER (WHERE price IS DISTINCT FROM market_price) AS restated_trades
+FROM sold LEFT JOIN closing USING (row_no)
+GROUP BY brand_id, brand_name, year, quarter""")
+
 UNPRICED_TRADES_SQL = ("WITH" + sqlf.LEDGER_CTES + """
 SELECT trace_id, timestamp, sku, quantity,
        CASE WHEN price_time IS NULL THEN 'no_quote' ELSE 'null_price' END AS reason

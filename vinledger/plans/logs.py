@@ -16,6 +16,7 @@ from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import strip_unicode
 from vinledger.operators.stitch import raw_records, stitched_lines
+from vinledger.sinks.parts import part_clean_and_bad
 
 ENTRY_COLUMNS = ["timestamp", "message_type", "trace_id", "details"]
 
@@ -63,25 +64,19 @@ def log_rejects(log_files: DataFrame) -> DataFrame:
     return rejects_from_records(records(log_files))
 
 
-def quarantine_from_records(recs: DataFrame) -> DataFrame:
-    reason = (F.when(F.col("n_parts") < 4, F.lit("short_record"))
-              .when(F.col("timestamp").isNull(), F.lit("bad_timestamp")))
-    return (recs.withColumn("reason", reason)
-            .filter(F.col("reason").isNotNull())
-            .select("reason", "record", F.col("first_file").alias("file_name")))
+def with_reason(recs: DataFrame) -> DataFrame:
+    """Records with why they are bad: 'short_record', 'bad_timestamp', or NULL for clean entries."""
+    return recs.withColumn("reason", F.when(F.col("n_parts") < 4, F.lit("short_record"))
+                           .when(F.col("timestamp").isNull(), F.lit("bad_timestamp")))
 
 
-def log_quarantine(log_files: DataFrame) -> DataFrame:
-    """Bad records with a reason: 'short_record' or 'bad_timestamp'.
+def log_quarantine(log_files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean entries and bad records below ``folder``, parsed once; returns both.
 
-    Clean entries are the ``log_entries`` rows with a timestamp; together
-    with this table they account for every record found.
+    Together they account for every record found.
     """
-    return quarantine_from_records(records(log_files))
-
-
-def clean_entries(log_files: DataFrame) -> DataFrame:
-    return log_entries(log_files).filter(F.col("timestamp").isNotNull())
+    clean, bad = part_clean_and_bad(with_reason(records(log_files)), folder, F.col("reason").isNotNull())
+    return clean.select(*ENTRY_COLUMNS), bad.select("reason", "record", F.col("first_file").alias("file_name"))
 
 
 def log_cross_file_records(log_files: DataFrame) -> DataFrame:

@@ -124,9 +124,13 @@ def demand_forecast(ledger: DataFrame, holdout_weeks: int = 12) -> DataFrame:
     trailing means, all strictly before the week.  A linear regression is fit
     on all but the last ``holdout_weeks`` weeks and applied to those.
     Columns: sku, week_start, net_quantity (actual), forecast,
-    baseline (last week's quantity), is_holdout.
+    baseline (last week's quantity), is_holdout.  The last row of each SKU
+    forecasts the coming week, whose actual quantity is NULL.
     """
-    weekly = weekly_net_quantity(ledger)
+    past = weekly_net_quantity(ledger)
+    last = past.agg(F.max("week_start")).scalar()
+    weekly = past.union(past.select("sku").distinct().select(
+        "sku", F.date_add(F.lit(last), 7), F.lit(None).cast("long")))
     w = Window.partitionBy("sku").orderBy("week_start")
     feats = weekly.withColumns({
         **{f"lag{k}": F.coalesce(F.lag("net_quantity", k).over(w), F.lit(0)).cast("double")
@@ -134,14 +138,13 @@ def demand_forecast(ledger: DataFrame, holdout_weeks: int = 12) -> DataFrame:
         "mean4": F.coalesce(F.avg("net_quantity").over(w.rowsBetween(-4, -1)), F.lit(0.0)),
         "mean12": F.coalesce(F.avg("net_quantity").over(w.rowsBetween(-12, -1)), F.lit(0.0)),
     })
-    last = feats.agg(F.max("week_start")).scalar()
     split = F.date_sub(F.lit(last), 7 * (holdout_weeks - 1))
-    feats = feats.withColumn("is_holdout", F.col("week_start") >= split)
+    feats = feats.withColumn("is_holdout", (F.col("week_start") >= split) & F.col("net_quantity").isNotNull())
     cols = ["lag1", "lag2", "lag3", "lag4", "mean4", "mean12"]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     model = LinearRegression(featuresCol="features", labelCol="net_quantity",
                              regParam=0.1, elasticNetParam=0.0) \
-        .fit(assembled.filter(~F.col("is_holdout")))
+        .fit(assembled.filter(~F.col("is_holdout") & F.col("net_quantity").isNotNull()))
     scored = model.transform(assembled)
     return scored.select("sku", "week_start", "net_quantity",
                          F.col("prediction").alias("forecast"),

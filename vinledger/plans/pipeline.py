@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
+from vinledger.functions.columns import sum_or_zero
 from vinledger.plans import catalog as cat
 from vinledger.plans import ledger as led
 from vinledger.plans import logs
@@ -27,6 +28,7 @@ from vinledger.plans import trades as tr
 from vinledger.session import cut_lineage
 from vinledger.sinks.files import read_csv, read_lines, write_csv, write_lines
 from vinledger.sinks.markers import newest_marker, put_marker
+from vinledger.sources.files import read_catalog_json, read_log_dir, read_quote_files
 
 
 
@@ -141,36 +143,72 @@ def run_ledger_job(spark: SparkSession, log_files: DataFrame, skus: DataFrame,
     run = f"{out_dir.rstrip('/')}/{_new_run_name()}"
     s = build_stages(log_files, skus, market_prices)
 
-    write_lines(logs.merged_log_text(log_files), f"{run}/merged_log")
-    write_csv(s.quotes, f"{run}/market_data")
-    write_csv(s.ledger, f"{run}/ledger", order_by=ledger_order())
-    region = rep.top_region_per_sku(rep.region_volume(s.ledger))
-    write_csv(region, f"{run}/top_region_per_sku", order_by=["sku", "year", "quarter"])
+    counts = {"merged_log": write_lines(logs.merged_log_text(log_files), f"{run}/merged_log")}
+
+    def write(output: str, rows: DataFrame, order_by=()) -> None:
+        counts[output] = write_csv(rows, f"{run}/{output}", order_by=order_by)
+
+    write("market_data", s.quotes)
+    write("ledger", s.ledger, ledger_order())
+    write("top_region_per_sku", rep.top_region_per_sku(rep.region_volume(s.ledger)), ["sku", "year", "quarter"])
     ranking = cut_lineage(rep.brand_ranking(s.ledger, year, last_week))
-    write_csv(ranking, f"{run}/most_profitable_brands", order_by=["rank"])
+    write("most_profitable_brands", ranking, ["rank"])
     top = rep.top_brands(ranking, k)
-    write_csv(top, f"{run}/two_most_profitable_brands", order_by=["rank"])
-    write_csv(rep.brand_headline(top), f"{run}/headline")
+    write("two_most_profitable_brands", top, ["rank"])
+    write("headline", rep.brand_headline(top))
     ledger_back = read_csv(spark, f"{run}/ledger", led.LEDGER_SCHEMA_DDL)
-    write_csv(rep.ending_inventory(ledger_back, watchlist, cutoff), f"{run}/ending_inventory",
-              order_by=["position"])
-
-    counts = [
-        ("merged_log", read_lines(spark, f"{run}/merged_log").count()),
-        ("market_data", read_csv(spark, f"{run}/market_data", QUOTES_SCHEMA_DDL).count()),
-        ("ledger", ledger_back.count()),
-        ("top_region_per_sku", read_csv(spark, f"{run}/top_region_per_sku",
-                                        REGION_SCHEMA_DDL).count()),
-        ("most_profitable_brands", read_csv(spark, f"{run}/most_profitable_brands",
-                                            RANKING_SCHEMA_DDL).count()),
-        ("two_most_profitable_brands", read_csv(spark, f"{run}/two_most_profitable_brands",
-                                                RANKING_SCHEMA_DDL).count()),
-        ("headline", read_csv(spark, f"{run}/headline", "headline string").count()),
-        ("ending_inventory", read_csv(spark, f"{run}/ending_inventory", INVENTORY_SCHEMA_DDL).count()),
-    ]
+    write("ending_inventory", rep.ending_inventory(ledger_back, watchlist, cutoff), ["position"])
+
     # Publish once every output is written; markers sort by the time of their commit.
     put_marker(spark, f"{out_dir.rstrip('/')}/{COMMITS}", f"{time.time_ns():020d} {run.rsplit('/', 1)[1]}")
-    return spark.createDataFrame(counts, "output string, rows bigint")
+    return spark.createDataFrame(list(counts.items()), "output string, rows bigint")
+
+
+def run_folders_job(spark: SparkSession, log_dir: str, catalog_path: str, quote_dir: str,
+                    watchlist: DataFrame, out_dir: str) -> DataFrame:
+    """``run_ledger_job`` from raw files; returns (output, rows, total) as read back.
+
+    ``log_dir`` holds ``log_<n>.txt`` files, ``catalog_path`` is a JSON array of products and
+    ``quote_dir`` holds ``market_prices_*.parquet``.  Files with other names are ignored; an
+    input that is missing or can't be read fails the run.
+    """
+    # The quotes' files aren't read again for each output made of them.
+    quotes = cut_lineage(read_quote_files(spark, quote_dir), "raw-quotes")
+    run_ledger_job(spark, cut_lineage(read_log_dir(spark, log_dir), "raw-logs"),
+                   cut_lineage(read_catalog_json(spark, catalog_path), "raw-catalog"), quotes, watchlist, out_dir)
+    return run_totals(spark, latest_run(spark, out_dir))
+
+
+#: Schema of each CSV output.
+OUTPUTS = {
+    "market_data": QUOTES_SCHEMA_DDL,
+    "ledger": led.LEDGER_SCHEMA_DDL,
+    "top_region_per_sku": REGION_SCHEMA_DDL,
+    "most_profitable_brands": RANKING_SCHEMA_DDL,
+    "two_most_profitable_brands": RANKING_SCHEMA_DDL,
+    "headline": "headline string",
+    "ending_inventory": INVENTORY_SCHEMA_DDL,
+}
+#: What the total of an output sums up; of texts, it counts the characters.
+TOTALS = {"market_data": "price_usd", "ledger": "transaction_value", "top_region_per_sku": "quantity",
+          "most_profitable_brands": "transaction_value", "two_most_profitable_brands": "transaction_value",
+          "ending_inventory": "ending_inventory"}
+
+
+def table_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """``output``, ``rows`` and ``total`` of named outputs."""
+    out = None
+    for name, rows in tables.items():
+        value = F.col(TOTALS[name]) if name in TOTALS else F.length(rows.columns[0])
+        row = rows.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"), sum_or_zero(value).alias("total"))
+        out = row if out is None else out.union(row)
+    return out
+
+
+def run_totals(spark: SparkSession, run: str) -> DataFrame:
+    """Rows and total of each output of a finished run, as read back."""
+    return table_totals({"merged_log": read_lines(spark, f"{run}/merged_log")} | {
+        name: read_csv(spark, f"{run}/{name}", schema) for name, schema in OUTPUTS.items()})
 
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str, schema: str,

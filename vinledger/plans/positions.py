@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinledger.functions.columns import month_start
+from vinledger.functions.columns import month_start, sum_or_zero
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, time_bucket
 from vinledger.operators.running import highest_before, running_total
 from vinledger.plans import sql_fragments as sqlf
@@ -147,6 +147,32 @@ def fifo_realized_margin(ledger: DataFrame,
         (F.col("unpriced_sold") + F.col("unpriced_bought")).alias("unpriced_matched_units"))
 
 
+def inventory_value_at_risk(inventory: DataFrame, price_grid: DataFrame,
+                            cutoff: str = "2025-02-01", days: int = 366) -> DataFrame:
+    """What the stock held at ``cutoff`` would gain if each past day's price moves came again.
+
+    ``inventory`` has a SKU's ``ending_inventory`` and ``price_grid`` its daily ``price``.
+    Days are ranked from the greatest loss on; ``tail_mean`` is the mean of a day and all
+    worse ones.  The windows run over one row per SKU and day, then over the ``days``.
+    """
+    last = F.date_sub(F.lit(cutoff).cast("date"), 1)
+    grid = price_grid.where(F.col("day").between(F.date_sub(last, days), last))
+    held = (inventory.join(grid.where(F.col("day") == last), "sku").where("price is not null")
+            .select("sku", (F.col("ending_inventory") * F.col("price")).alias("holding")))
+    before = F.lag("price").over(Window.partitionBy("sku").orderBy("day"))
+    moves = (grid.withColumn("before", before)
+             .select("sku", "day", F.coalesce(F.when(F.col("before") != 0, F.col("price") / F.col("before") - 1),
+                                              F.lit(0.0)).alias("move")))
+    pnl = (held.join(moves, "sku").groupBy("day")
+           .agg(sum_or_zero(F.col("holding") * F.col("move")).alias("pnl")))
+    calendar = price_grid.sparkSession.range(1).select(
+        F.explode(F.sequence(F.date_sub(last, days - 1), last)).alias("day"))
+    order = Window.orderBy("pnl", "day")        # one row per day
+    return (calendar.join(pnl, "day", "left").select("day", F.coalesce("pnl", F.lit(0.0)).alias("pnl"))
+            .select("day", "pnl", F.row_number().over(order).alias("rank"),
+                    F.avg("pnl").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("tail_mean")))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 _RUNNING_CTES = sqlf.LEDGER_CTES + """,
 running AS (
@@ -198,6 +224,25 @@ day_prices AS (
 SELECT s.sku, s.day, s.position, p.price, s.position * p.price AS value
 FROM positions s LEFT JOIN day_prices p ON s.sku = p.sku AND s.day = p.day""")
 
+INVENTORY_VALUE_AT_RISK_SQL = ("WITH" + sqlf.LEDGER_CTES + f""",
+grid AS (
+    SELECT s.sku, CAST(d.day AS DATE) AS day, q.price_usd AS price
+    FROM (SELECT DISTINCT sku FROM catalog WHERE sku IS NOT NULL) s
+    CROSS JOIN generate_series(DATE '2024-01-31', DATE '2025-01-31', INTERVAL 1 DAY) d(day)
+    ASOF LEFT JOIN dedup q ON s.sku = q.sku AND CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY > q.timestamp),
+held AS (
+    SELECT l.sku, sum(quantity) * any_value(g.price) AS holding
+    FROM ledger l JOIN grid g ON g.sku = l.sku AND g.day = DATE '2025-01-31' AND g.price IS NOT NULL
+    WHERE l.timestamp < TIMESTAMP '2025-02-01 00:00:00'
+    GROUP BY l.sku),
+moves AS (SELECT *, lag(price) OVER (PARTITION BY sku ORDER BY day) AS before FROM grid),
+days AS (
+    SELECT day, {sqlf.money_sum('holding * CASE WHEN before <> 0 THEN coalesce(price / before - 1, 0) ELSE 0 END')} AS pnl
+    FROM moves LEFT JOIN held USING (sku) WHERE day > DATE '2024-01-31' GROUP BY day)
+SELECT day, pnl, CAST(row_number() OVER (ORDER BY pnl, day) AS INTEGER) AS rank,
+       avg(pnl) OVER (ORDER BY pnl, day ROWS UNBOUNDED PRECEDING) AS tail_mean
+FROM days""")
+
 MARK_TO_MARKET_INVENTORY_SQL = ("WITH" + sqlf.LEDGER_CTES + """,
 inv AS (
     SELECT sku, sum(quantity) AS ending_inventory FROM ledger

@@ -11,6 +11,7 @@ from vinledger.functions.columns import (month_start, nan_to_null, quarter_label
                                          seconds_between)
 from vinledger.operators.asof import DEFAULT_BUCKET_SECONDS, asof_join
 from vinledger.session import cut_lineage
+from vinledger.sinks.parts import part_clean_and_bad
 
 QUOTE_COLUMNS = ["quote_id", "timestamp", "price_usd", "venue", "received_at", "sku"]
 
@@ -38,14 +39,17 @@ def priceable_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.filter(F.col("sku").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def quote_quarantine(market_prices: DataFrame) -> DataFrame:
-    """Quotes that cannot price a trade, with the first failing reason."""
-    q = market_quotes(market_prices)
+def quote_quarantine(market_prices: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write quotes that can price a trade and the others below ``folder``; returns both.
+
+    The others come with their first failing reason.
+    """
     reason = (F.when(F.col("sku").isNull(), F.lit("no_sku"))
               .when(F.col("timestamp").isNull(), F.lit("null_time"))
               .when(F.col("price_usd").isNull(), F.lit("null_price")))
-    return (q.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("quote_id", "timestamp", "price_usd", "reason"))
+    clean, bad = part_clean_and_bad(market_quotes(market_prices).withColumn("reason", reason), folder,
+                                    F.col("reason").isNotNull())
+    return clean.select(*QUOTE_COLUMNS), bad.select("quote_id", "timestamp", "price_usd", "reason")
 
 
 def quote_dedup(quotes: DataFrame) -> DataFrame:

@@ -57,6 +57,8 @@ REFERENCE_SQL = {
     "mark_to_market_inventory": positions.MARK_TO_MARKET_INVENTORY_SQL,
     "run_audit": pipeline.RUN_AUDIT_SQL,
     "price_known_at_trade": ledger.PRICE_KNOWN_AT_TRADE_SQL,
+    "quarter_close_restatement": ledger.QUARTER_CLOSE_RESTATEMENT_SQL,
+    "inventory_value_at_risk": positions.INVENTORY_VALUE_AT_RISK_SQL,
     "inventory_ageing": reports.INVENTORY_AGEING_SQL,
     "order_result_check": trades.ORDER_RESULT_CHECK_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import patterns
@@ -31,14 +31,16 @@ def order_parse(entries: DataFrame) -> DataFrame:
     integer is null.
     """
     details = F.col("details")
-    parsed = order_entries(entries).filter(details.rlike(patterns.ORDER_DETAILS))
-    action = F.regexp_extract(details, patterns.ORDER_DETAILS, 1)
-    qty = ascii_digits(F.regexp_extract(details, patterns.ORDER_DETAILS, 3)).try_cast("long")
-    return parsed.select(
-        *entries.columns,
-        action.alias("action"),
-        F.regexp_extract(details, patterns.ORDER_DETAILS, 2).alias("sku"),
-        F.when(action == "buy", -qty).otherwise(qty).alias("quantity"))
+
+    def group(number: int) -> Column:
+        return F.regexp_extract(details, patterns.ORDER_DETAILS, number)
+
+    # The groups are columns of their own, so each is matched once however often it is used.
+    parsed = (order_entries(entries).filter(details.rlike(patterns.ORDER_DETAILS))
+              .select("*", group(1).alias("action"), group(2).alias("sku"), group(3).alias("digits")))
+    sign = F.when(F.col("action") == "buy", F.lit(-1)).otherwise(F.lit(1))
+    return parsed.select(*entries.columns, "action", "sku",
+                         (sign * ascii_digits(F.col("digits")).try_cast("long")).alias("quantity"))
 
 
 def unparsed_orders(entries: DataFrame) -> DataFrame:
