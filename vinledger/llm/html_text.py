@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -44,40 +45,65 @@ IMPLIED_END = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
                "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+#: What may stand in a page's head; any other block ends it.
+IN_HEAD = frozenset(("html", "head", "title"))
+#: Marks of what readers wrote: never the article, however long.
+READERS = frozenset("comment comments disqus reply replies respond".split())
+#: Share of a page's text that makes a marked element its content after all.
+MOST = 0.8
+
+
+class Block(NamedTuple):
+    """A run of text between the starts and ends of block elements."""
+    text: str
+    element: str
+    tags: int
+    linked: int                 # characters in links
+    around: tuple[int, ...]     # numbers of the containers that hold it
+    marked: tuple[int, ...]     # numbers of the forms and marked elements that hold it
+    boilerplate: bool
+
+
+class Element(NamedTuple):
+    name: str
+    around: tuple[int, ...]
+    marked: tuple[int, ...] = ()
+    boilerplate: bool = False
+    muted: bool = False         # an element within a line whose text doesn't count
+
+
 class BlockParser(HTMLParser):
-    """Turns parser events into blocks.
+    """Turns parser events into ``blocks``, in page order.
 
-    ``blocks`` holds (text, tags, link characters, numbers of the containers
-    around it, boilerplate) for each block with text, in page order.
     ``articles`` holds the numbers of article elements.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, tuple[int, ...], bool]] = []
+        self.blocks: list[Block] = []
         self.articles: set[int] = set()
-        self._open: list[tuple[str, int, bool, tuple[int, ...]]] = [("", 0, False, (0,))]
+        self._open = [Element("", (0,))]
         self._text: list[str] = []
         self._tags = self._linked = self._links = self._count = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((text, self._tags, self._linked,
-                                self._open[-1][3], self._open[-1][2]))
+            inner = next(element for element in reversed(self._open) if not element.muted)
+            self.blocks.append(Block(text, inner.name, self._tags, self._linked, inner.around, inner.marked,
+                                     inner.boilerplate))
         self._text.clear()
         self._tags = self._linked = 0
 
-    def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if self._open[-1][2] or tag in SKIPPED:
-            return True
-        if tag == "header":
-            return not any(name in ARTICLES for name, *_ in self._open)
+    def _judge(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether an element is boilerplate for certain, and whether it is marked as such."""
+        names = {name for key, value in attrs if key in ("class", "id", "role") and value
+                 for name in NAME.findall(value.lower())}
         if tag in ARTICLES or tag in ("html", "body"):
-            return any(name == "class" and value and "comment" in NAME.findall(value.lower())
-                       for name, value in attrs)
-        return any(key in ("class", "id", "role") and value and not MARKS.isdisjoint(NAME.findall(value.lower()))
-                   for key, value in attrs) or any(key in ("hidden",) for key, _ in attrs)
+            return "comment" in names, False
+        outer = tag == "header" and not any(element.name in ARTICLES for element in self._open)
+        certain = outer or (tag in SKIPPED and tag != "form") or not READERS.isdisjoint(names)
+        return certain or any(key == "hidden" for key, _ in attrs), tag == "form" or not MARKS.isdisjoint(names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
@@ -87,32 +113,40 @@ class BlockParser(HTMLParser):
             self._text.append(" ")
         if tag in VOID and tag != "hr":
             return
-        if tag in BLOCKS:
+        outer = self._open[-1]
+        if tag in SKIPPED and tag not in BLOCKS:
+            self._open.append(outer._replace(name=tag, muted=True))
+        elif tag in BLOCKS:
             self._end_block()
-            while len(self._open) > 1 and tag in IMPLIED_END.get(self._open[-1][0], ()):
+            names = [element.name for element in self._open]
+            if "head" in names and tag not in IN_HEAD:      # its end tag was left out
+                del self._open[names.index("head"):]
+            while len(self._open) > 1 and tag in IMPLIED_END.get(self._open[-1].name, ()):
                 self._open.pop()
-        if tag in BLOCKS and tag != "hr" or tag in SKIPPED:
-            if tag in SKIPPED and tag not in BLOCKS and not self._open[-1][2]:
-                self._end_block()
-            boilerplate, around = self._boilerplate(tag, attrs), self._open[-1][3]
-            if tag in CONTAINERS:
-                self._count += 1
-                around += (self._count,)
-                if tag in ARTICLES:
-                    self.articles.add(self._count)
-            self._open.append((tag, self._count, boilerplate, around))
+            if tag == "hr":
+                return
+            outer = self._open[-1]
+            boilerplate, marked = self._judge(tag, attrs)
+            self._count += 1
+            if tag in ARTICLES:
+                self.articles.add(self._count)
+            self._open.append(Element(tag, outer.around + (self._count,) * (tag in CONTAINERS),
+                                      outer.marked + (self._count,) * marked, outer.boilerplate or boilerplate))
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         if tag == "a":
             self._links = max(0, self._links - 1)
         for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                self._end_block()
+            if self._open[depth].name == tag:
+                if not self._open[depth].muted:
+                    self._end_block()
                 del self._open[depth:]
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1].muted:
+            return
         self._text.append(data)
         if self._links:
             self._linked += len(data)
@@ -121,6 +155,19 @@ class BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
+    def content(self) -> list[bool]:
+        """Which blocks may be content.
+
+        A form or a class name doesn't rule out an element that holds most of the page's text.
+        """
+        sizes: dict[int, int] = {}
+        total = sum(len(block.text) for block in self.blocks if not block.boilerplate)
+        for block in self.blocks:
+            for number in block.marked if not block.boilerplate else ():
+                sizes[number] = sizes.get(number, 0) + len(block.text)
+        return [not block.boilerplate and all(sizes[number] >= MOST * total for number in block.marked)
+                for block in self.blocks]
+
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian smoothing; the ends repeat their last value."""
@@ -149,21 +196,25 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
-    blocks = parser.blocks
-    plain = np.array([0 if block[4] else len(block[0]) - min(block[2], len(block[0])) for block in blocks], float)
+    blocks, content = parser.blocks, parser.content()
+    plain = np.array([max(len(block.text) - block.linked, 0) * good for block, good in zip(blocks, content, strict=True)], float)
     if not plain.any():
         return ""
-    ratios = smooth(plain / np.array([1 + block[1] for block in blocks]), sigma)
+    ratios = smooth(plain / np.array([1 + block.tags for block in blocks]), sigma)
     chosen = np.flatnonzero((ratios >= threshold(ratios)) & (plain > 0))
     if not len(chosen):
         chosen = np.flatnonzero(plain)
     held: dict[int, float] = {}
     for i in chosen:
-        for number in blocks[i][3]:
+        for number in blocks[i].around:
             held[number] = held.get(number, 0.0) + plain[i]
     most = [number for number, size in held.items() if size >= 0.6 * plain[chosen].sum()]
     region = max([number for number in most if number in parser.articles] or most)   # numbers rise with depth
-    return "\n\n".join(text for text, _, _, path, boilerplate in blocks if region in path and not boilerplate)
+    inside = [i for i, block in enumerate(blocks) if content[i] and region in block.around]
+    above = next((i for i in range(inside[0] - 1, -1, -1) if content[i]), None)
+    if above is not None and blocks[above].element == "h1":
+        inside.insert(0, above)
+    return "\n\n".join(blocks[i].text for i in inside)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
