@@ -110,8 +110,8 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = 0.95, trees: int = 5
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest ``vec_id`` reachable) and
     ``kept`` (is that smallest one).  Vectors that are null, empty, zero or
-    hold null or non-finite numbers link with nothing, nor do vectors of
-    another length than most.  An empty table gives no rows.
+    hold null or non-finite numbers link with nothing; others link with vectors
+    of their own length.  An empty table gives no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     sound = ((F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -119,27 +119,29 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = 0.95, trees: int = 5
     rows = embeddings.select("vec_id", F.when(F.coalesce(sound, F.lit(False)), F.col("embedding")).alias("embedding"))
     grouped = cut_lineage(rows.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull()).groupBy("embedding")
                           .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    widths = grouped.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    grouped = grouped.where(F.size("embedding") == widths["width"])
-    total = widths["count"]
-    share = min(1.0, sample_rows / total)
+    widths = {row["width"]: row["count"] for row in grouped.groupBy(F.size("embedding").alias("width")).count().collect()}
+    share = min(1.0, sample_rows / max(1, sum(widths.values())))
     sample = grouped.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = unit_vectors(sample.select("embedding").toPandas()["embedding"])
-    depth = max(0, int(np.ceil(np.log2(min(total / leaf_size, len(sample) / 4 + 1)))))
-    forest = grow_forest(sample, depth, trees, min_cosine, seed)
+    sample = sample.select("embedding").toPandas()["embedding"]
+    # Vectors of each length have a forest of their own; leaves are numbered across all of them.
+    forests, first_leaf = {}, 0
+    for width, total in sorted(widths.items()):
+        known = unit_vectors(sample[sample.map(len) == width]) if (sample.map(len) == width).any() else np.zeros((0, width))
+        depth = max(0, int(np.ceil(np.log2(min(total / leaf_size, len(known) / 4 + 1)))))
+        forests[width] = (first_leaf, depth, grow_forest(known, depth, trees, min_cosine, seed))
+        first_leaf += trees << depth
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            vectors = unit_vectors(batch["embedding"])
-            found = [(row, leaf + (number << depth)) for number, tree in enumerate(forest)
-                     for row, leaf in [tree.leaves(vectors)]]
-            row, leaf = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((leaf, row))
-            cuts = np.searchsorted(row[order], np.arange(1, len(batch)))
-            yield batch.assign(leaves=np.split(leaf[order], cuts))
+        for whole in batches:
+            for width, batch in whole.groupby(whole["embedding"].map(len)):
+                start, depth, forest = forests[width]
+                vectors = unit_vectors(batch["embedding"])
+                found = [(row, leaf + (number << depth) + start) for number, tree in enumerate(forest)
+                         for row, leaf in [tree.leaves(vectors)]]
+                row, leaf = (np.concatenate(x) for x in zip(*found, strict=True))
+                order = np.lexsort((leaf, row))
+                cuts = np.searchsorted(row[order], np.arange(1, len(batch)))
+                yield batch.assign(leaves=np.split(leaf[order], cuts))
 
     routed = grouped.mapInPandas(route, "embedding array<double>, vec_id long, copies long, leaves array<long>")
     placed = routed.withColumn("leaf", F.explode("leaves"))
