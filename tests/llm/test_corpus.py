@@ -169,6 +169,15 @@ def test_vector_links(spark):
     assert all(got[i].component_id == root[i] and got[i].kept == (root[i] == i) for i in [*range(180), *range(300, 305)])
 
 
+def test_vectors_of_every_length_link(spark):
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(50, 8)).tolist() + [[1.0, 2.0], [2.0, 4.0], [2.0, -1.0], [3.0], [5.0], [-3.0]]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(df).collect()}
+    assert [got[i] for i in range(50, 56)] == [(1, 50), (1, 50), (0, 52), (1, 53), (1, 53), (0, 55)]
+    assert vector_links.link_vectors(df.where("false")).count() == 0
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var x = "</p>"</script></head><body><header>Site</header>
         <nav><a href=a>Home</a></nav><article><h1>Fish &amp; chips</h1><p>First  long
@@ -178,6 +187,23 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+LONG = "<p>" + "A long paragraph of the article that goes on and on. " * 6 + "</p>"
+LONG_TEXT = LONG[3:-5]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><body><h1>Top</h1>{}", "Top\n\n{}"),                 # the head's end is left out
+    ("<body><nav>Menu</nav><form action=x>{}</form>", "{}"),                             # one form around the page
+    ("<body><div class='no-sidebar'>{}</div>", "{}"),
+    ("<body><div class='sidebar'><p>Links and news.</div>{}", "{}"),
+    ("<body><nav>Menu</nav><h1>Title</h1><div>{}</div><footer>End</footer>", "Title\n\n{}"),
+    ("<body><article>{}<p>One <script>f()</script>two <button>Go</button>three.</article>", "{}\n\nOne two three."),
+    ("<body><article>{}</article><div class=comments>{}{}{}{}{}</div>", "{}"),           # comments outweigh it
+])
+def test_content_survives_odd_markup(page, text):
+    assert html_text.main_text(page.replace("{}", LONG)) == text.replace("{}", LONG_TEXT.strip())
+
+
 def test_toxicity_learns_and_sees_through_disguise(spark):
     # Made-up labels: documents with the invented insult are toxic.
     draw = random.Random(1)
@@ -204,6 +230,16 @@ def test_licenses(spark):
                    5: (4, 1, 1, 1, "gpl", "gpl")}
 
 
+def test_wrapped_and_neighbouring_licence_notices(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided"
+    three = "Released under the MIT license. Licensed under the Apache License, Version 2.0. Licensed under CC BY-NC 4.0."
+    df = spark.createDataFrame([(1, bsd), (2, three), (3, three.replace(". ", ".\n")), (4, "Licensed under CC BY 4.0"),
+                                (5, "no licence\n\nat all"), (6, f"x\n{bsd}\n{three}")], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(df).collect()}
+    assert got == {1: "bsd", 2: "apache,cc-by-nc,mit", 3: "apache,cc-by-nc,mit", 4: "cc-by", 5: "",
+                   6: "apache,bsd,cc-by-nc,mit"}
+
+
 def test_tokens_count_where_they_start():
     starts = tokens.section_starts("ab\ncdé\n".encode())
     assert starts.tolist() == [0, 3]

@@ -4,10 +4,10 @@ Two searches run over every whole text:
 
 * fixed phrases ("mit license", ...) at any place where their words follow each
   other;
-* lines that contain most words of a template notice.  This is an exact
+* neighbouring lines that contain most words of a template notice.  This is an exact
   containment join with prefix, length and positional filters: with a
-  template's words ordered from the rarest in the corpus to the commonest, a
-  line that holds the needed share must hold one of the first few.
+  template's words ordered from the rarest in the corpus to the commonest,
+  lines that hold the needed share must hold one of the first few.
 """
 
 from __future__ import annotations
@@ -93,9 +93,9 @@ def template_table(documents: DataFrame) -> DataFrame:
 
 def match_templates(blocks: DataFrame, templates: DataFrame, frequency: DataFrame,
                     containment: float) -> DataFrame:
-    """The template that each text block contains, to at least ``containment``.
+    """The templates that each text block contains, to at least ``containment``.
 
-    Of several, the one that shares most words counts.
+    One whose words in the block all belong to another counts only if it fits better.
 
     ``blocks``: ``block`` (id) and ``terms`` (its distinct words among those of
     all templates); ``frequency``: ``term`` and ``uses``.  Returns ``block``,
@@ -111,15 +111,23 @@ def match_templates(blocks: DataFrame, templates: DataFrame, frequency: DataFram
         .select("*", F.posexplode(F.slice("wanted", F.lit(1), F.size("wanted") - F.col("least") + 1)))
         .withColumnsRenamed({"pos": "place", "col": "term"})
     )
-    shared = F.size(F.array_intersect("wanted", "terms"))
+    shared = F.array_intersect("wanted", "terms")
+    rank = F.struct(F.size("shared").alias("size"), (F.size("shared") / F.size("wanted")).alias("score"), "label", "shared")
+
+    def stands(notice: Column) -> Column:
+        better = F.filter("notices", lambda other: (
+            (F.struct(other["size"], other["score"]) > F.struct(notice["size"], notice["score"]))
+            & (F.size(F.array_except(notice["shared"], other["shared"])) == 0)))
+        return F.size(better) == 0
+
     return (
         blocks.withColumn("term", F.explode("terms")).join(ranked, "term")
         .where(F.size("terms") >= F.col("least"))                    # length filter
         .where(F.size("wanted") - F.col("place") >= F.col("least"))  # positional filter
-        .withColumn("shared", shared).where(F.col("shared") >= F.col("least"))
-        .groupBy("block")
-        .agg(F.max(F.struct("shared", F.col("shared") / F.size("wanted"), "label")).alias("best"))
-        .select("block", F.col("best.label").alias("label"), F.col("best.col2").alias("score"))
+        .withColumn("shared", shared).where(F.size("shared") >= F.col("least"))
+        .groupBy("block").agg(F.collect_set(rank).alias("notices"))     # at most one for each template
+        .select("block", F.explode(F.filter("notices", stands)).alias("notice"))
+        .select("block", "notice.label", "notice.score")
     )
 
 
@@ -129,8 +137,8 @@ def scan_licenses(documents: DataFrame, containment: float = 0.8) -> DataFrame:
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_base``,
     ``first_word``, ``last_word``, ``base_labels``, ``labels`` (sorted and
-    comma-joined) and ``score``, the best share of a template found in one
-    line (0 if none reaches ``containment``).
+    comma-joined) and ``score``, the best share of a template found in two
+    neighbouring lines (0 if none reaches ``containment``).
 
     Null and empty texts have no words and no labels.  Rows are told apart by
     their content, so repeated rows and ids keep a row each.  An empty table
@@ -142,7 +150,12 @@ def scan_licenses(documents: DataFrame, containment: float = 0.8) -> DataFrame:
     signs = "|".join(sorted({sign for _, text in TEMPLATES for sign in _signs(text, containment)}))
 
     def line_terms(line: Column) -> Column:
-        return F.sort_array(F.array_intersect(F.regexp_extract_all(line, F.lit(TERM), F.lit(0)), known))
+        return F.array_intersect(F.regexp_extract_all(line, F.lit(TERM), F.lit(0)), known)
+
+    def blocks_of(text: Column) -> Column:
+        """Template words of each line together with the next one, as notices may be wrapped."""
+        return bind(F.transform(F.split(text, "\n"), line_terms), lambda lines: F.transform(
+            lines, lambda line, i: F.sort_array(F.array_union(line, F.coalesce(F.get(lines, i + 1), F.array().cast("array<string>"))))))
 
     text, words = F.col("text"), F.col("words")
     found = cut_lineage(
@@ -153,7 +166,7 @@ def scan_licenses(documents: DataFrame, containment: float = 0.8) -> DataFrame:
             F.when(text.contains("license"), phrase_places(words)).alias("places"),
             F.array_intersect(words, known).alias("terms"),
             F.when(text.rlike(signs), F.array_distinct(F.filter(
-                F.transform(F.split(text, "\n"), line_terms), lambda t: F.size(t) >= fewest))).alias("lines")),
+                blocks_of(text), lambda t: F.size(t) >= fewest))).alias("lines")),
         "licenses")
     frequency = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
     # Equal lines are matched once, whatever number of documents hold them.
