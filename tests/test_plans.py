@@ -12,7 +12,8 @@ from vinledger import jobs
 # Jobs that write files or fold state while they are built; their plans are
 # covered through the jobs they are made of.
 WRITERS = {"trade_ledger_run", "report_csv_roundtrip", "ledger_csv_roundtrip",
-           "ledger_incremental_merge", "ledger_restart_resume", "quote_history_merge"}
+           "ledger_incremental_merge", "ledger_restart_resume", "quote_history_merge",
+           "ledger_late_file", "ledger_reprice", "ledger_catalog_update"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in WRITERS)
 FORBIDDEN = ("EvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
