@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vinledger.operators.asof import asof_join, bucket_seconds_for, time_borders, time_bucket
 from vinledger.operators.ordered import ordered_scan
 from vinledger.operators.running import running_total
+from vinledger.operators.spread import spread
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -171,3 +172,18 @@ def test_bucket_width_follows_the_densest_key(spark):
     assert bucket_seconds_for(df, "k", "t", rows_per_bucket=10, shortest=60) == 60
     assert bucket_seconds_for(df.filter("k = 'cold'"), "k", "t", rows_per_bucket=10,
                               longest=3600) == 3600
+
+
+def test_spread_deals_out_a_row_group_that_one_task_would_read(spark, tmp_path):
+    path = str(tmp_path / "one-row-group")
+    spark.range(4000).coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        table = spark.read.parquet(path)
+        assert table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert max(table.rdd.glom().map(len).collect()) == 4000
+        dealt = spread(table)
+        assert max(dealt.rdd.glom().map(len).collect()) <= 2 * 4000 / spark.sparkContext.defaultParallelism
+        assert sorted(row.id for row in dealt.collect()) == list(range(4000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -20,7 +20,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_unicode(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), patterns.EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(patterns.WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

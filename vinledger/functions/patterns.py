@@ -15,6 +15,9 @@ HEADER = (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} \| (?:"
 # with the text before it).
 RECORD_CUT = r"(?U)(?<=\n)(?=" + HEADER + ")"
 
+# The line feed in front of such a header.
+HEADER_BREAK = r"(?U)\n(?=" + HEADER + ")"
+
 # True when a text starts with a header.
 STARTS_WITH_HEADER = r"(?U)^" + HEADER
 
@@ -27,11 +30,9 @@ FIELD_SEPARATOR = r" \| "
 # Order details: action, SKU and quantity; the first match anywhere counts.
 ORDER_DETAILS = r"(?U)(buy|sell)\s+(\S+)\s+(\d+)"
 
-# Quote IDs are <sku>-<digits>; the SKU is everything before this final suffix.
-QUOTE_SUFFIX = r"-\d+\z"
-
-# Leading or trailing Unicode white space.
-EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# The characters of Unicode white space, those that ``(?U)\\s`` matches.
+WHITE_SPACE = ("\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # Catalog codes: category, three capital letters, digits.
 CATALOG_CODE = r"^(WINE|WHKY|BRBN)-[A-Z]{3}-[0-9]+\z"

@@ -47,7 +47,7 @@ def normalized_files(log_files: DataFrame) -> DataFrame:
                     F.concat(F.lit("log file name without a number: "), F.col("file_name"))))
                  .otherwise(number.cast("decimal(38,0)")).alias("file_no"),
                 "file_name",
-                F.regexp_replace("body", r"\r\n?", "\n").alias("text"),
+                F.replace(F.replace("body", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n")).alias("text"),
                 F.length("body").alias("body_length"))
             # Line-feed normalisation never empties a body, so the cheap
             # length test on the raw body is the same filter.
@@ -71,7 +71,7 @@ def file_edges(files: DataFrame) -> DataFrame:
         "file_no", "file_name",
         F.col("text").endswith("\n").alias("ends_lf"),
         cut.cast("int").alias("cut"),
-        (F.length("text") - F.length(F.translate("text", "\n", ""))).alias("n_lf"),
+        (F.length("text") - F.length(F.replace("text", F.lit("\n")))).alias("n_lf"),
         F.when(cut, F.regexp_extract("text", first_cut, 1)).otherwise(F.col("text")).alias("head"),
         F.when(cut, F.regexp_extract("text", last_cut, 1)).alias("tail"))
     return cut_lineage(meta)
@@ -106,8 +106,10 @@ def _middle_chunks(files: DataFrame) -> DataFrame:
     The middle of the chunk array is sliced off before it is exploded, so
     the generator consumes the array and no generated row carries a copy of
     it (keeping the array beside each row would cost quadratic copying).
+    The text is split at the line feeds themselves, which are quicker to find
+    than places between characters; each middle chunk gets its own one back.
     """
-    parts = files.select("file_name", F.split("text", patterns.RECORD_CUT, -1).alias("parts"))
+    parts = files.select("file_name", F.split("text", patterns.HEADER_BREAK, -1).alias("parts"))
     middle = parts.select(
         "file_name",
         F.slice("parts", 2, F.greatest(F.size("parts") - 2, F.lit(0))).alias("middle"))
@@ -115,7 +117,8 @@ def _middle_chunks(files: DataFrame) -> DataFrame:
     # array and push it below the spread, into the scan task.  Chunks are
     # never NULL, so dropping NULL rows afterwards is exact.
     return (middle.select("file_name", F.explode_outer("middle").alias("chunk"))
-            .filter(F.col("chunk").isNotNull()))
+            .filter(F.col("chunk").isNotNull())
+            .select("file_name", F.concat("chunk", F.lit("\n")).alias("chunk")))
 
 
 def raw_records(log_files: DataFrame) -> DataFrame:

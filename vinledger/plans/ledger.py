@@ -68,8 +68,11 @@ def price_trades(trades: DataFrame, quotes: DataFrame,
     dense.  Only quotes of traded SKUs are sorted.
     """
     timed = trades.filter(F.col("timestamp").isNotNull())
-    q = _traded(_quotes_for_pricing(quotes), timed)
-    borders = time_borders([(timed, "timestamp"), (q, "price_time")], "sku") if bucket_seconds is None else None
+    q, borders = _traded(_quotes_for_pricing(quotes), timed), None
+    if bucket_seconds is None:
+        # Counted, cut and joined: cleaned once.
+        q = cut_lineage(q, "traded-quotes")
+        borders = time_borders([(timed, "timestamp"), (q, "price_time")], "sku")
     joined = asof_join(timed, q, "sku", "timestamp", "price_time", ["market_price"],
                        tie_cols=["quote_id", "market_price"], borders=borders,
                        bucket_seconds=bucket_seconds, out="quote")
@@ -92,7 +95,8 @@ def _price_as_known(rows: DataFrame, quotes: DataFrame, usable: Column) -> DataF
     ``usable`` gives the time from which a quote (price_time, received_at) counts.  One
     delivered twice counts from its first delivery.
     """
-    q = _traded(_quotes_for_pricing(quotes, "received_at"), rows).withColumn("usable", usable)
+    q = cut_lineage(_traded(_quotes_for_pricing(quotes, "received_at"), rows).withColumn("usable", usable),
+                    "usable-quotes")
     borders = time_borders([(rows, "timestamp"), (q, "usable")], "sku")
     return asof_join(rows, q, "sku", "timestamp", "price_time", ["market_price"],
                      tie_cols=["quote_id", "market_price"], borders=borders, bucket_seconds=None,

@@ -33,7 +33,7 @@ def records(log_files: DataFrame) -> DataFrame:
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Strip, flatten and split raw record texts (see ``records``); other columns stay."""
     others = [c for c in raw.columns if c not in ("raw", "is_record")]
-    cleaned = raw.select(F.translate(strip_unicode("raw"), "\n", " ").alias("record"), *others)
+    cleaned = raw.select(F.replace(strip_unicode("raw"), F.lit("\n"), F.lit(" ")).alias("record"), *others)
     split = cleaned.withColumn("parts", F.split("record", patterns.FIELD_SEPARATOR, 4))
     return split.select(
         "record",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import (month_start, nan_to_null, quarter_label,
                                          seconds_between)
@@ -19,12 +18,14 @@ QUOTE_COLUMNS = ["quote_id", "timestamp", "price_usd", "venue", "received_at", "
 def quote_sku(quote_id: str = "quote_id"):
     """SKU of a quote: its ID without the final '-<digits>'; NULL without one.
 
-    One regex pass: the suffix is removed, and the ID only had one when the
-    result got shorter (an ID of just '-<digits>' gives an empty SKU).
+    The ID had such a suffix if it loses characters and ends in '-' once its last
+    digits are gone (an ID of just '-<digits>' gives an empty SKU).  Spark repeats this
+    expression wherever a plan uses the SKU, so it does without a regular expression.
     """
     c = F.col(quote_id)
-    stripped = F.regexp_replace(c, patterns.QUOTE_SUFFIX, "")
-    return F.when(F.length(stripped) < F.length(c), stripped)
+    stripped = F.rtrim(c, F.lit("0123456789"))
+    return F.when(stripped.endswith("-") & (F.length(stripped) < F.length(c)),
+                  F.substring(stripped, F.lit(1), F.length(stripped) - 1))
 
 
 def market_quotes(market_prices: DataFrame) -> DataFrame:
