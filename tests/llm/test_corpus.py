@@ -254,3 +254,18 @@ def test_empty_tables_and_missing_ids(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
     odd = [(None, "some words " * 40, None, None, None)] * 2 + [(5, None, None, None, None)]
     assert job(spark.createDataFrame(odd, SCHEMA)).count() == 3
+
+
+def test_batches_hold_whole_groups_of_bounded_size():
+    keys = np.repeat([1, 2, 3, 4, 5, 6], [2, 3, 9, 1, 1, 4])
+    ranges = list(repeats.batches_of_groups(keys, 5))
+    assert ranges == [(0, 5), (5, 14), (14, 16), (16, 20)]      # the third group alone is larger
+    assert list(repeats.batches_of_groups(keys[:0], 5)) == []
+
+
+def test_only_surroundings_that_agree_beside_the_anchor_are_compared():
+    side, anchor = 26, b"a" * repeats.GRAM
+    texts = [b"l" * 8 + b"m" * 18 + anchor + b"r" * 26, b"x" * 8 + b"m" * 18 + anchor + b"r" * 8 + b"s" * 18,
+             b"y" * 26 + anchor + b"t" * 26, b"z" * 26 + anchor + b"t" * 13 + b"u" * 13, b"o" * 26 + anchor + b"o" * 26]
+    rows = np.array([list(t) for t in texts], dtype=np.uint8)
+    assert repeats.may_share(rows, side).tolist() == [True, True, False, False, False]

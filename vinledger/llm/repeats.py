@@ -24,6 +24,8 @@ from vinledger.llm.text_hash import BASE, BYTE_VALUES, Texts, batches_of, mix, s
 
 GRAM = 24
 CHUNK = 500_000
+#: Surroundings whose transforms are merged at once; each takes some kilobytes meanwhile.
+MOST_STRINGS = 4_000
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
@@ -64,6 +66,16 @@ def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def batches_of_groups(sorted_keys: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole groups of equal keys with up to ``most`` rows, or one larger group."""
+    starts, low = np.append(_runs(sorted_keys), len(sorted_keys)), 0
+    while low < len(sorted_keys):
+        fitting = np.searchsorted(starts, low + most, side="right") - 1
+        high = int(starts[max(fitting, np.searchsorted(starts, low) + 1)])
+        yield low, high
+        low = high
+
+
 def _squeeze(values: np.ndarray) -> bytes:
     """Compressed bytes of an array, the first byte of every value first, then the second, ..."""
     planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.dtype.itemsize).T
@@ -98,6 +110,21 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
+def may_share(rows: np.ndarray, side: int, together: int = 8) -> np.ndarray:
+    """Which surroundings can hold a string that another row holds at the same place.
+
+    Strings have ``side`` bytes beside the anchor.  Those that start at some neighbouring
+    bytes have all but a few bytes in common, and a row that agrees with no other on these
+    holds none of them.
+    """
+    able = np.zeros(len(rows), dtype=bool)
+    for first in range(0, side + 1, together):
+        last = min(first + together - 1, side)
+        _, kind, count = np.unique(row_hashes(rows[:, last:first + side + GRAM]), return_inverse=True, return_counts=True)
+        able |= count[kind] > 1
+    return able
+
+
 def shared_anchors(documents: DataFrame, window: int, buckets: int, homes: int) -> DataFrame:
     """``of`` (doc_id) and packed ``places`` (byte offsets) of the anchors that several documents hold.
 
@@ -238,17 +265,25 @@ def repeated_spans(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             groups = _runs(anchor[first])
             several = np.repeat(np.diff(groups, append=len(first)) > 1, np.diff(groups, append=len(first)))
             chosen = np.flatnonzero(several)
-            if len(chosen):
-                holders = smallest_holders(strings[order[first[chosen]]], doc[first[chosen]], side + 1, window)
-                number = np.full(len(first), -1)
-                number[chosen] = np.arange(len(chosen))
-                rest = np.flatnonzero(~later & several[run])
-                start = span[rest, 2:] - side + np.arange(side + 1)
-                repeated = ((holders[number[run[rest]]] < doc[rest, None])
-                            & (start >= span[rest, :1]) & (start + window <= span[rest, 1:2]))
+            chosen = chosen[may_share(strings[order[first[chosen]]], side)]
+            number = np.full(len(first), -1)
+            number[chosen] = np.arange(len(chosen))
+            rest = np.flatnonzero(~later & (number[run] >= 0))
+            held = number[run[rest]]
+            # Equal strings share their anchor, so some anchors at a time are enough.
+            for low, high in batches_of_groups(anchor[first[chosen]], MOST_STRINGS):
+                part = first[chosen[low:high]]
+                holders = smallest_holders(strings[order[part]], doc[part], side + 1, window)
+                rows_of = slice(*np.searchsorted(held, (low, high)))
+                own, at = rest[rows_of], held[rows_of] - low
+                start = span[own, 2:] - side + np.arange(side + 1)
+                repeated = ((holders[at] < doc[own, None])
+                            & (start >= span[own, :1]) & (start + window <= span[own, 1:2]))
                 row, column = np.nonzero(repeated)
-                docs.append(doc[rest][row])
-                spans.append(np.stack((start[row, column], start[row, column] + window), axis=1))
+                if len(row):
+                    found = merge_spans(doc[own][row], np.stack((start[row, column], start[row, column] + window), axis=1))
+                    docs.append(found[0])
+                    spans.append(found[1])
         doc, span = np.concatenate(docs), np.concatenate(spans)
         if not len(doc):
             return pd.DataFrame({"home": [], "docs": [], "spans": []})
