@@ -25,5 +25,4 @@ def spread(df: DataFrame) -> DataFrame:
                          .agg(F.max("n"), F.sum("n")).first())
         if not rows or largest * parallelism <= MOST_SHARES * rows:
             return df
-    # Tasks of few rows each, so that large rows are dealt evenly too.
     return df.repartition(max(parallelism, partitions))

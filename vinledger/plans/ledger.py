@@ -58,20 +58,22 @@ def _traded(quotes: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def price_trades(trades: DataFrame, quotes: DataFrame,
-                 bucket_seconds: int | None = None) -> DataFrame:
+                 bucket_seconds: int | None = None, store_quotes: bool = True) -> DataFrame:
     """Trades with a time, each with the latest quote of its SKU at or before it.
 
     Adds price_time, market_price and quote_id (all NULL without an earlier quote).
     Among quotes of equal time the greatest quote_id, then price, wins; a
     picked quote without a price leaves the trade unpriced.  Without a
     ``bucket_seconds``, busy SKUs are cut where their own trades and quotes are
-    dense.  Only quotes of traded SKUs are sorted.
+    dense.  Only quotes of traded SKUs are sorted.  They are written once and read
+    from there, unless ``store_quotes`` is false: ledgers that grow by small batches
+    would leave a copy of the quotes with each.
     """
     timed = trades.filter(F.col("timestamp").isNotNull())
     q, borders = _traded(_quotes_for_pricing(quotes), timed), None
     if bucket_seconds is None:
-        # Counted, cut and joined: cleaned once.
-        q = cut_lineage(q, "traded-quotes")
+        if store_quotes:
+            q = cut_lineage(q, "traded-quotes")
         borders = time_borders([(timed, "timestamp"), (q, "price_time")], "sku")
     joined = asof_join(timed, q, "sku", "timestamp", "price_time", ["market_price"],
                        tie_cols=["quote_id", "market_price"], borders=borders,
@@ -142,7 +144,8 @@ def quarter_close_restatement(ledger: DataFrame, quotes: DataFrame) -> DataFrame
 def _ledger(trades: DataFrame, catalog_flat: DataFrame, quotes: DataFrame,
             extra: tuple[str, ...] = (), bucket_seconds: int | None = None,
             keep_quote: bool = False) -> DataFrame:
-    priced = price_trades(trades.select(*LEDGER_TRADE_COLUMNS, *extra), quotes, bucket_seconds)
+    priced = price_trades(trades.select(*LEDGER_TRADE_COLUMNS, *extra), quotes, bucket_seconds,
+                          store_quotes=not keep_quote)
     cat = catalog_flat.select("sku", *[c for c in LEDGER_CATALOG_COLUMNS if c != "year"])
     enriched = priced.join(cat, "sku", "left")
     derived = enriched.withColumns({
