@@ -123,3 +123,11 @@ def test_order_details_rules(spark):
                       "g": ("sell", 15), "h": ("sell", None)}
     unparsed = sorted(r.trace_id for r in trades.unparsed_orders(entries).collect())
     assert unparsed == ["c", "d", "f"]
+
+
+def test_a_filter_on_the_fields_does_not_repeat_the_clean_up(spark):
+    raw = spark.createDataFrame([("2024-01-05 09:00:00 | ORDER | t1 | sell WINE-AAA-001 2\n",)], "raw string")
+    orders = logs.parse_raw(raw).where("n_parts = 4 and message_type in ('ORDER', 'TRANSACTION')")
+    assert orders._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 1
+    assert [tuple(row)[2:] for row in orders.select("record", "n_parts", "message_type", "trace_id", "details").collect()] \
+        == [("ORDER", "t1", "sell WINE-AAA-001 2")]

@@ -30,6 +30,9 @@ FIELD_SEPARATOR = r" \| "
 # Order details: action, SKU and quantity; the first match anywhere counts.
 ORDER_DETAILS = r"(?U)(buy|sell)\s+(\S+)\s+(\d+)"
 
+# The white space between these.
+SPACES = r"(?U)\s+"
+
 # The characters of Unicode white space, those that ``(?U)\s`` matches.
 WHITE_SPACE = ("\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
                + "\u2028\u2029\u202f\u205f\u3000")

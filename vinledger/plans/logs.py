@@ -34,7 +34,9 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     """Strip, flatten and split raw record texts (see ``records``); other columns stay."""
     others = [c for c in raw.columns if c not in ("raw", "is_record")]
     cleaned = raw.select(F.replace(strip_unicode("raw"), F.lit("\n"), F.lit(" ")).alias("record"), *others)
-    split = cleaned.withColumn("parts", F.split("record", patterns.FIELD_SEPARATOR, 4))
+    # A generator's rows hold the fields, so that a filter on them can't move below it: Spark
+    # would clean and split each record again for every field the filter names.
+    split = cleaned.select("*", F.explode(F.array(F.split("record", patterns.FIELD_SEPARATOR, 4))).alias("parts"))
     return split.select(
         "record",
         F.size("parts").alias("n_parts"),

@@ -18,14 +18,15 @@ QUOTE_COLUMNS = ["quote_id", "timestamp", "price_usd", "venue", "received_at", "
 def quote_sku(quote_id: str = "quote_id"):
     """SKU of a quote: its ID without the final '-<digits>'; NULL without one.
 
-    The ID had such a suffix if it loses characters and ends in '-' once its last
-    digits are gone (an ID of just '-<digits>' gives an empty SKU).  Spark repeats this
-    expression wherever a plan uses the SKU, so it does without a regular expression.
+    The ID has such a suffix if there is text after its last '-', all of it digits (an ID
+    of just '-<digits>' gives an empty SKU).  Spark repeats this expression wherever a plan
+    uses the SKU, so it does without a regular expression and trims only that short text.
     """
     c = F.col(quote_id)
-    stripped = F.rtrim(c, F.lit("0123456789"))
-    return F.when(stripped.endswith("-") & (F.length(stripped) < F.length(c)),
-                  F.substring(stripped, F.lit(1), F.length(stripped) - 1))
+    last = F.substring_index(c, "-", -1)
+    return F.when((F.length(last) > 0) & (F.length(last) < F.length(c))
+                  & (F.rtrim(last, F.lit("0123456789")) == ""),
+                  F.substring(c, F.lit(1), F.length(c) - F.length(last) - 1))
 
 
 def market_quotes(market_prices: DataFrame) -> DataFrame:

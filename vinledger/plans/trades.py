@@ -30,14 +30,13 @@ def order_parse(entries: DataFrame) -> DataFrame:
     dropped (see ``unparsed_orders``).  Further columns of ``entries`` stay.  A quantity too long for a 64-bit
     integer is null.
     """
-    details = F.col("details")
-
-    def group(number: int) -> Column:
-        return F.regexp_extract(details, patterns.ORDER_DETAILS, number)
-
-    # The groups are columns of their own, so each is matched once however often it is used.
-    parsed = (order_entries(entries).filter(details.rlike(patterns.ORDER_DETAILS))
-              .select("*", group(1).alias("action"), group(2).alias("sku"), group(3).alias("digits")))
+    # Details are matched once: white space parts the three groups of a match, and none of
+    # them holds any.  (The generator keeps Spark from repeating the match in the filter.)
+    found = F.regexp_substr("details", F.lit(patterns.ORDER_DETAILS))
+    groups = [F.get("groups", i).alias(name) for i, name in enumerate(("action", "sku", "digits"))]
+    parsed = (order_entries(entries)
+              .select("*", F.explode(F.array(F.split(found, patterns.SPACES, 3))).alias("groups"))
+              .filter(F.col("groups").isNotNull()).select(*entries.columns, *groups))
     sign = F.when(F.col("action") == "buy", F.lit(-1)).otherwise(F.lit(1))
     return parsed.select(*entries.columns, "action", "sku",
                          (sign * ascii_digits(F.col("digits")).try_cast("long")).alias("quantity"))
