@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vinledger import jobs
 from vinledger.plans import ledger as led
 from vinledger.plans import positions, quotes, reports
+from vinledger.session import cut_lineage
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -173,3 +174,15 @@ def test_sell_before_any_buy_stays_unmatched(spark):
         "sku string, action string, timestamp timestamp_ntz, trace_id string, quantity bigint, market_price double")
     got = check_margins(ledger)
     assert {sku: r.matched_units for sku, r in got.items()} == {"a": 3, "b": 0, "c": 0}
+
+
+def test_both_prices_of_a_trade_use_one_copy_of_the_quotes(spark, small_tables, monkeypatch):
+    stored = []
+
+    def noted(df, name="stage"):
+        stored.append(name)
+        return cut_lineage(df, name)
+
+    monkeypatch.setattr(led, "cut_lineage", noted)
+    assert jobs.price_known_at_trade(spark, small_tables).count() > 0
+    assert [name for name in stored if "quotes" in name] == ["traded-quotes"]

@@ -22,6 +22,7 @@ from vinledger.plans.quotes import priceable_quotes
 from vinledger.session import cut_lineage
 
 LEDGER_TRADE_COLUMNS = ["timestamp", "message_type", "trace_id", "action", "sku", "quantity"]
+PRICED_COLUMNS = ["trace_id", "timestamp", "sku", "quantity", "price_time", "market_price"]
 LEDGER_COLUMNS = (LEDGER_TRADE_COLUMNS + LEDGER_CATALOG_COLUMNS
                   + ["price_time", "market_price", "transaction_value", "quarter", "week"])
 
@@ -87,18 +88,24 @@ def price_trades(trades: DataFrame, quotes: DataFrame,
 
 def asof_market_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each timed trade with the price in force at order time."""
-    return price_trades(trades, quotes).select(
-        "trace_id", "timestamp", "sku", "quantity", "price_time", "market_price")
+    return price_trades(trades, quotes).select(*PRICED_COLUMNS)
 
 
-def _price_as_known(rows: DataFrame, quotes: DataFrame, usable: Column) -> DataFrame:
+def _stored_quotes(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """Quotes of traded SKUs, written once for all lookups among them."""
+    return cut_lineage(_traded(priceable_quotes(quotes), trades)
+                       .select("sku", "timestamp", "quote_id", "price_usd", "received_at"), "traded-quotes")
+
+
+def _price_as_known(rows: DataFrame, stored: DataFrame, usable: Column) -> DataFrame:
     """Timed ``rows`` with ``known``: the quote that prices them, had only usable ones existed.
 
+    ``stored`` holds the quotes of their SKUs (see ``_stored_quotes``).
+
     ``usable`` gives the time from which a quote (price_time, received_at) counts.  One
     delivered twice counts from its first delivery.
     """
-    q = cut_lineage(_traded(_quotes_for_pricing(quotes, "received_at"), rows).withColumn("usable", usable),
-                    "usable-quotes")
+    q = _quotes_for_pricing(stored, "received_at").withColumn("usable", usable)
     borders = time_borders([(rows, "timestamp"), (q, "usable")], "sku")
     return asof_join(rows, q, "sku", "timestamp", "price_time", ["market_price"],
                      tie_cols=["quote_id", "market_price"], borders=borders, bucket_seconds=None,
@@ -111,8 +118,9 @@ def price_known_at_trade(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     A quote is usable from its delivery or from its own time, whichever is later.
     ``restated`` marks trades whose price later deliveries changed.
     """
-    priced = cut_lineage(asof_market_price(trades, quotes), "priced-trades")
-    known = _price_as_known(priced, quotes, F.greatest("price_time", "received_at"))
+    stored = _stored_quotes(quotes, trades)
+    priced = cut_lineage(price_trades(trades, stored, store_quotes=False).select(*PRICED_COLUMNS), "priced-trades")
+    known = _price_as_known(priced, stored, F.greatest("price_time", "received_at"))
     known_time, known_price = F.col("known.price_time"), F.col("known.market_price")
     return known.select(
         "trace_id", "timestamp", "sku", "quantity", known_time.alias("known_price_time"),
@@ -132,7 +140,7 @@ def quarter_close_restatement(ledger: DataFrame, quotes: DataFrame) -> DataFrame
                                "market_price", "transaction_value"), "sold")
     delivered = F.date_trunc("quarter", "received_at").cast("timestamp_ntz")
     own = F.date_trunc("quarter", "price_time").cast("timestamp_ntz")
-    closed = _price_as_known(sold.withColumnRenamed("market_price", "price_now"), quotes,
+    closed = _price_as_known(sold.withColumnRenamed("market_price", "price_now"), _stored_quotes(quotes, sold),
                              F.when(delivered > own, delivered).otherwise(F.col("price_time")))
     price = F.col("known.market_price")
     return closed.groupBy("brand_id", "brand_name", "year", "quarter").agg(
