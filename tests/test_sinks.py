@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from vinledger.plans.pipeline import same_rows
 from vinledger.session import work_dir
 from vinledger.sinks.files import read_csv, read_lines, write_csv, write_lines
 
@@ -50,3 +53,18 @@ def test_csv_keeps_text_that_looks_like_null(spark, tmp_path):
     write_csv(df, str(tmp_path / "out"))
     got = {r.text for r in read_csv(spark, str(tmp_path / "out"), "text string").collect()}
     assert got == {r[0] for r in rows}
+
+
+def test_comparing_tables_reads_each_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value: int) -> int:
+        seen.add(1)
+        return value
+
+    rows = spark.range(100).select(F.udf(counted, "long")("id").alias("id"))
+    assert same_rows(rows, spark.range(100))
+    assert seen.value == 100
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, t string")
+    assert same_rows(a, a.orderBy("n"))
+    assert not same_rows(a, a.distinct()) and not same_rows(a.distinct(), a)

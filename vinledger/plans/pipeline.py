@@ -219,8 +219,13 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str, schema: str,
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` hold the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when ``a`` and ``b`` hold the same multiset of rows.
+
+    Rows of ``a`` count 1 and those of ``b`` -1, so one shuffle of both finds any difference.
+    """
+    columns = [f"c{i}" for i in range(len(a.columns))]
+    both = (a.toDF(*columns).withColumn("n", F.lit(1)).union(b.toDF(*columns).withColumn("n", F.lit(-1))))
+    return both.groupBy(*columns).agg(F.sum("n").alias("n")).where("n != 0").isEmpty()
 
 
 def report_csv_roundtrip(spark: SparkSession, stages: Stages, work: str,
