@@ -187,3 +187,23 @@ def test_price_snapshot_of_a_replayed_batch(spark, small_tables):
         query.processAllAvailable()
         query.stop()
     assert latest_snapshot(spark, out).count() == latest_snapshot(spark, out).select("sku").distinct().count() > 0
+
+
+def test_late_quotes_leave_the_stored_history_as_it_is(spark, monkeypatch):
+    monkeypatch.setattr("vinledger.streaming.quote_history.MOST_FOLDERS", 2)
+    # Made-up quotes: the later deliveries repeat, replace and add to those of January.
+    deliveries = [[("A-1", "2024-01-05", 1.0), ("B-1", "2024-02-05", 2.0)], [("A-2", "2024-01-05", 3.0)],
+                  [("A-1", "2024-01-05", 1.0), ("A-3", "2024-01-06", None)]]
+    batches = [spark.createDataFrame(rows, "quote_id string, day string, price_usd double").selectExpr(
+        "quote_id", "cast(day as timestamp_ntz) timestamp", "price_usd", "'X' venue",
+        "cast(day as timestamp_ntz) received_at") for rows in deliveries]
+    history = QuoteHistory(spark, work_dir(spark, "test-late-quotes"))
+    folders = []
+    for number, batch in enumerate(batches):
+        history.merge(str(number), batch)
+        folders.append(history.state()["months"])
+    assert set(folders[0]["202401"]) < set(folders[1]["202401"])
+    assert len(folders[2]["202401"]) == 1           # a third folder: the month is combined
+    assert folders[2]["202402"] == folders[0]["202402"]
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    assert _same(history.current(), quotes.quote_dedup(quotes.market_quotes(everything)))
