@@ -13,6 +13,7 @@ from vinledger.functions import patterns
 from vinledger.plans import catalog, ledger, logs, quotes, trades
 from vinledger.session import work_dir
 from vinledger.streaming.incremental import IncrementalLedger
+from vinledger.streaming.price_book import PriceBook
 from vinledger.streaming.quote_history import QuoteHistory
 from vinledger.streaming.resume import published_ledger, run_resumable_ledger
 from vinledger.streaming.streams import (hourly_order_flow, latest_snapshot, order_flow_engine, order_flow_totals,
@@ -207,3 +208,25 @@ def test_late_quotes_leave_the_stored_history_as_it_is(spark, monkeypatch):
     assert folders[2]["202402"] == folders[0]["202402"]
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     assert _same(history.current(), quotes.quote_dedup(quotes.market_quotes(everything)))
+
+
+def test_later_batches_read_only_quotes_of_their_months(spark):
+    # Made-up quotes: two months before the trades, their own month, and a later one.
+    days = [("A-1", "2024-01-05", 1.0), ("A-2", "2024-02-05", 2.0), ("A-3", "2024-03-05", 3.0), ("A-4", "2024-03-07", None),
+            ("A-5", "2024-04-05", 5.0), ("B-1", "2024-01-09", 6.0), ("C-1", "2024-03-01", 7.0)]
+    prices = spark.createDataFrame(days, "quote_id string, day string, price_usd double").selectExpr(
+        "quote_id", "cast(day as timestamp_ntz) timestamp", "price_usd", "'X' venue", "cast(day as timestamp_ntz) received_at")
+    traded = spark.createDataFrame([("A", "2024-03-06"), ("B", "2024-03-06"), ("D", "2024-03-06"), ("A", None)],
+                                   "sku string, day string").selectExpr("sku", "cast(day as timestamp_ntz) timestamp")
+    near = PriceBook(quotes.market_quotes(prices), work_dir(spark, "test-book")).near(traded)
+    assert sorted(row.quote_id for row in near.collect()) == ["A-2", "A-3", "A-4", "B-1"]
+
+    _, skus, _, _ = golden.frames(spark)
+    rows = [(f"log_{i}.txt", f"2024-0{month}-06 09:00:00 | ORDER | t{i} | sell {sku} 2\n"
+             f"2024-0{month}-06 09:00:01 | TRANSACTION | t{i} | 1.00\n2024-0{month}-06 09:00:02 | RESULT | x | y\n")
+            for i, (month, sku) in enumerate([(1, "A"), (3, "A"), (3, "B"), (5, "A"), (2, "C")], 1)]
+    log_files = spark.createDataFrame(rows, "file_name string, body string")
+    engine = IncrementalLedger(spark, work_dir(spark, "test-months"), catalog.sku_catalog_flat(skus), quotes.market_quotes(prices))
+    for name, _ in rows:
+        engine.fold(log_files.filter(F.col("file_name") == name))
+    assert _same(engine.ledger(), _batch_ledger(log_files, skus, prices))
