@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import golden
+from vinledger.operators.stitch import inside_and_edges, normalized_files
 from vinledger.plans import catalog, logs, quotes, trades
 from vinledger.session import work_dir
 
@@ -131,3 +132,13 @@ def test_a_filter_on_the_fields_does_not_repeat_the_clean_up(spark):
     assert orders._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 1
     assert [tuple(row)[2:] for row in orders.select("record", "n_parts", "message_type", "trace_id", "details").collect()] \
         == [("ORDER", "t1", "sell WINE-AAA-001 2")]
+
+
+def test_stored_entries_take_one_pass_over_the_files(spark):
+    files = _df(spark, golden.LOG_FILES).coalesce(1)
+    rows = inside_and_edges(normalized_files(files), logs.parse_raw)
+    rows.collect()
+    assert "ReusedExchange" in rows._jdf.queryExecution().executedPlan().toString()
+    stored = logs.stored_entries(files, "ORDER", "TRANSACTION").collect()
+    assert collections.Counter(stored) == collections.Counter(
+        logs.log_entries(files).where("message_type in ('ORDER', 'TRANSACTION')").collect())

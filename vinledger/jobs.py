@@ -47,8 +47,7 @@ class Inputs(Tables):
     @cached_property
     def trade_entries(self) -> DataFrame:
         """ORDER and TRANSACTION entries, the only ones trades are made of."""
-        return cut_lineage(self.entries.filter(F.col("message_type").isin("ORDER", "TRANSACTION")),
-                           "trade-entries")
+        return logs.stored_entries(self.log_files, "ORDER", "TRANSACTION")
 
     @property
     def orders(self) -> DataFrame:

@@ -20,6 +20,8 @@ Each file must fit in one task's memory, which suits rotated logs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +148,32 @@ def record_pieces(files: DataFrame) -> DataFrame:
     return middle_records(files).unionByName(cut_seams(seam_texts(edges)).drop("seam"))
 
 
+def inside_and_edges(files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What one pass over the files can tell: the records inside them, parsed, and ``edge_rows``.
+
+    The latter are structs in the column ``edge``, which is null for records.  Both sides start
+    from the same spread scan, so a query that holds them together reads the files once.
+    """
+    edges = edge_rows(files).select(F.struct("*").alias("edge"))
+    return parse(middle_records(files)).unionByName(edges, allowMissingColumns=True)
+
+
+def edges_among(rows: DataFrame) -> DataFrame:
+    """The edge rows of ``inside_and_edges``, once it is written."""
+    return rows.where("edge.file_name is not null").select("edge.*")
+
+
+def stored_records(log_files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The records of ``raw_records`` as ``parse`` returns them, written once.
+
+    ``parse`` works on each record alone and may leave some out.  Jobs that read their
+    records several times use this: it takes one pass over the files, not two.
+    """
+    rows = cut_lineage(inside_and_edges(normalized_files(log_files), parse), "records")
+    seams = cut_seams(seam_texts(cut_lineage(edges_among(rows), "edges"))).where("is_record").drop("seam")
+    return rows.where("edge is null").drop("edge").unionByName(cut_lineage(parse(seams), "seam-records"))
+
+
 def middle_records(files: DataFrame) -> DataFrame:
     """The records that lie inside one file, whatever files come before and after it."""
     return (_middle_chunks(files)

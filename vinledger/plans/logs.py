@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vinledger.functions import patterns
 from vinledger.plans import sql_fragments as sqlf
 from vinledger.functions.columns import strip_unicode
-from vinledger.operators.stitch import raw_records, stitched_lines
+from vinledger.operators.stitch import raw_records, stitched_lines, stored_records
 from vinledger.sinks.parts import part_clean_and_bad
 
 ENTRY_COLUMNS = ["timestamp", "message_type", "trace_id", "details"]
@@ -56,6 +56,12 @@ def log_entries(log_files: DataFrame) -> DataFrame:
     return entries_from_records(records(log_files))
 
 
+def stored_entries(log_files: DataFrame, *message_types: str) -> DataFrame:
+    """``log_entries`` of some message types, written once for jobs that read them several times."""
+    return stored_records(log_files, lambda raw: entries_from_records(parse_raw(raw))
+                          .where(F.col("message_type").isin(*message_types)))
+
+
 def rejects_from_records(recs: DataFrame) -> DataFrame:
     return recs.filter(F.col("n_parts") < 4).select(
         F.substring("record", 1, 50).alias("excerpt"))

@@ -62,7 +62,7 @@ class Stages:
 
 def build_stages(log_files: DataFrame, skus: DataFrame, market_prices: DataFrame) -> Stages:
     """Parse, match and price once; later steps read the materialised tables."""
-    records = cut_lineage(logs.records(log_files))
+    records = logs.stored_records(log_files, logs.parse_raw)
     entries = logs.entries_from_records(records)
     orders = tr.order_parse(entries)
     trades = cut_lineage(tr.trade_match(orders, entries))
